@@ -3,7 +3,7 @@ on the regular tables and on the copy with nulls, repeated rows and keys."""
 
 import pytest
 
-from clicktide.plans import ingest, rollups
+from clicktide.plans import accounts, ingest, reports, rollups
 from conftest import data_root
 from oracle import assert_same
 
@@ -48,3 +48,60 @@ def test_regular_tables(spark, duck_sf001, module, job, drop):
 def test_odd_tables(spark, duck_odd, module, job, drop):
     df = getattr(module, job)(spark, data_root("odd"))
     assert_same(df, duck_odd, _sql(module, job), drop)
+
+
+REPORT_CASES = [
+    (reports, "list_owner_links", ()),
+    (reports, "top_links_per_owner", ()),
+    (reports, "recent_daily_stats", ()),
+    (reports, "event_history_pages", ()),
+    (reports, "owner_totals", ()),
+    (reports, "inactive_public_links", ()),
+    (reports, "owner_dashboards", ()),
+    (reports, "public_profiles", ()),
+    (reports, "api_history_pages", ()),
+]
+
+
+@pytest.mark.parametrize("module,job,drop", REPORT_CASES, ids=[c[1] for c in REPORT_CASES])
+def test_reports_regular(spark, duck_sf001, module, job, drop):
+    df = getattr(module, job)(spark, data_root("sf0.01"))
+    assert_same(df, duck_sf001, _sql(module, job), drop)
+
+
+@pytest.mark.parametrize("module,job,drop", REPORT_CASES, ids=[c[1] for c in REPORT_CASES])
+def test_reports_odd(spark, duck_odd, module, job, drop):
+    df = getattr(module, job)(spark, data_root("odd"))
+    assert_same(df, duck_odd, _sql(module, job), drop)
+
+
+ACCOUNT_CASES = [
+    (accounts, "register_accounts", ()),
+    (accounts, "signup_rejections", ()),
+    (accounts, "apply_profile_edits", ()),
+    (accounts, "create_links", ()),
+    (accounts, "normalize_link_urls", ()),
+    (accounts, "match_logins_by_email", ()),
+    (accounts, "open_login_sessions", ()),
+    (accounts, "revoke_sessions", ()),
+    (accounts, "resolve_sessions", ()),
+    (accounts, "active_sessions_per_account", ()),
+    (accounts, "email_case_collisions", ()),
+    (accounts, "idle_accounts", ()),
+    (accounts, "link_position_conflicts", ()),
+    (accounts, "account_initials", ()),
+    (accounts, "slugify_usernames", ()),
+    (accounts, "routable_slugs", ()),
+]
+
+
+@pytest.mark.parametrize("module,job,drop", ACCOUNT_CASES, ids=[c[1] for c in ACCOUNT_CASES])
+def test_accounts_regular(spark, duck_sf001, module, job, drop):
+    df = getattr(module, job)(spark, data_root("sf0.01"))
+    assert_same(df, duck_sf001, _sql(module, job), drop)
+
+
+@pytest.mark.parametrize("module,job,drop", ACCOUNT_CASES, ids=[c[1] for c in ACCOUNT_CASES])
+def test_accounts_odd(spark, duck_odd, module, job, drop):
+    df = getattr(module, job)(spark, data_root("odd"))
+    assert_same(df, duck_odd, _sql(module, job), drop)
