@@ -3,7 +3,7 @@ on the regular tables and on the copy with nulls, repeated rows and keys."""
 
 import pytest
 
-from clicktide.plans import accounts, ingest, reports, rollups
+from clicktide.plans import accounts, analytics, ingest, metrics, recovery, reports, rollups
 from conftest import data_root
 from oracle import assert_same
 
@@ -105,3 +105,41 @@ def test_accounts_regular(spark, duck_sf001, module, job, drop):
 def test_accounts_odd(spark, duck_odd, module, job, drop):
     df = getattr(module, job)(spark, data_root("odd"))
     assert_same(df, duck_odd, _sql(module, job), drop)
+
+
+MORE_CASES = [
+    (metrics, "metric_counters", ()),
+    (metrics, "metric_gauges", ()),
+    (metrics, "metric_trailing_mean", ()),
+    (metrics, "metrics_report", ()),
+    (recovery, "upsert_daily_stats", ("updated_at",)),
+    (recovery, "rollup_run_audit", ("started_at", "finished_at")),
+    (recovery, "retention_sweep", ()),
+    (recovery, "rebuild_rollups_range", ("updated_at",)),
+    (recovery, "snapshot_backlog", ()),
+    (recovery, "reconcile_link_counters", ()),
+    (recovery, "daily_stats_drift", ()),
+    (analytics, "device_browser_daily", ()),
+    (analytics, "country_daily", ()),
+    (analytics, "referrer_hosts_top", ()),
+    (analytics, "hour_of_day_profile", ()),
+    (analytics, "returning_visitors", ()),
+    (analytics, "late_ingest_daily", ()),
+    (analytics, "hot_link_hours", ()),
+    (analytics, "rolling_7day_clicks", ()),
+    (analytics, "traffic_spike_flags", ()),
+    (analytics, "week_over_week_owner", ()),
+    (analytics, "approx_top_referrer_hosts", ()),
+]
+
+
+@pytest.mark.parametrize("module,job,drop", MORE_CASES, ids=[c[1] for c in MORE_CASES])
+def test_more_regular(spark, duck_sf001, module, job, drop):
+    df = getattr(module, job)(spark, data_root("sf0.01"))
+    assert_same(df, duck_sf001, _sql(module, job), drop)
+
+
+@pytest.mark.parametrize("module,job,drop", MORE_CASES, ids=[c[1] for c in MORE_CASES])
+def test_more_odd(spark, duck_odd, module, job, drop):
+    df = getattr(module, job)(spark, data_root("odd"))
+    assert_same(df, duck_odd, _sql(module, job), drop)
