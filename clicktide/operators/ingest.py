@@ -99,13 +99,20 @@ def logged_keys(log: DataFrame, batch_keys: DataFrame) -> DataFrame:
     return log.select("idempotency_key").join(batch_keys, "idempotency_key", "left_semi")
 
 
-def new_events(enriched: DataFrame, log: DataFrame) -> DataFrame:
+def new_events(enriched: DataFrame, log: DataFrame, probe_with_batch_keys: bool = False) -> DataFrame:
     """Events to append: first arrival per key, for keys found in no log row.
 
     ``id`` is the request id; ``ingested_at`` is the time of writing.
+    A whole table of requests is anti-joined with the log's keys directly (AQE
+    broadcasts the log side when it is small, else both sides shuffle once).
+    A small, cached micro-batch instead probes the log with its own keys
+    (``probe_with_batch_keys``), so the large log is only scanned, not shuffled.
     """
     firsts = first_arrival_per_key(enriched)
-    seen = logged_keys(log, firsts.select("idempotency_key"))
+    if probe_with_batch_keys:
+        seen = logged_keys(log, firsts.select("idempotency_key"))
+    else:
+        seen = log.select("idempotency_key")
     fresh = firsts.join(seen, "idempotency_key", "left_anti")
     return fresh.select(
         F.col("request_id").alias("id"), *EVENT_COLUMNS, F.current_timestamp().alias("ingested_at")

@@ -52,7 +52,7 @@ class ClickIngestStream:
         enriched = ops.enriched_requests(batch, self.links).persist()
         try:
             known = self.stored_keys.unionByName(self.events.before(batch_id).select("idempotency_key"))
-            fresh = ops.new_events(enriched, known).withColumn("event_date", F.to_date("event_time"))
+            fresh = ops.new_events(enriched, known, probe_with_batch_keys=True).withColumn("event_date", F.to_date("event_time"))
             self.events.write(fresh, batch_id)
             written = self.events.of(batch_id)
             self.deltas.write(written.groupBy("link_id").agg(F.count("*").alias("added")), batch_id)
