@@ -24,3 +24,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_partitioned(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Scan a folder written by this library's sinks; partition columns are discovered."""
     return spark.read.option("mergeSchema", "false").parquet(path).select(*TABLES[name].fieldNames())
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict[str, str],
+    split_column: str | None = None,
+    lower: int | None = None,
+    upper: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Read table ``name`` from a JDBC source with its declared schema.
+
+    With ``split_column`` (a numeric key such as ``id``) and bounds, Spark issues
+    ``partitions`` range queries in parallel instead of one query in one task.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if split_column:
+        reader = (
+            reader.option("partitionColumn", split_column)
+            .option("lowerBound", str(lower))
+            .option("upperBound", str(upper))
+            .option("numPartitions", str(partitions or spark.sparkContext.defaultParallelism))
+        )
+    df = reader.load()
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name].fields])
