@@ -17,7 +17,7 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.request_fields import (
@@ -119,6 +119,52 @@ def new_events(enriched: DataFrame, log: DataFrame, probe_with_batch_keys: bool
     )
 
 
+def outcomes_by(enriched: DataFrame, log: DataFrame, by) -> DataFrame:
+    """Admitted and ingested request counts per value of ``by`` in one pass over the requests.
+
+    Requests are grouped by (key, ``by``): each group knows its distinct requests
+    and its smallest request id. A window over each key's groups (one row per
+    hour or link, not per request) finds the key's first request; that request
+    is ingested when the key is in no log row. Nothing re-reads the requests.
+    """
+    per = enriched.groupBy("idempotency_key", by.alias("by")).agg(
+        F.count_distinct("request_id").alias("n"), F.min("request_id").alias("first_here")
+    )
+    first = F.min("first_here").over(Window.partitionBy("idempotency_key"))
+    logged = log.select("idempotency_key").withColumn("_logged", F.lit(True))
+    marked = per.withColumn("_first", first).join(logged, "idempotency_key", "left")
+    took = (F.col("first_here") == F.col("_first")) & F.col("_logged").isNull()
+    return marked.groupBy("by").agg(F.sum("n").alias("admitted"), F.count_if(took).alias("ingested"))
+
+
+def ingest_outcome_counts(enriched: DataFrame, log: DataFrame) -> DataFrame:
+    """Per UTC hour of request time: admitted requests split into ingested and deduplicated."""
+    per = outcomes_by(enriched, log, F.date_trunc("hour", "event_time"))
+    return per.select(
+        F.col("by").alias("hour"), "ingested", (F.col("admitted") - F.col("ingested")).alias("deduplicated")
+    )
+
+
+def link_duplicate_rates(enriched: DataFrame, log: DataFrame) -> DataFrame:
+    per = outcomes_by(enriched, log, F.col("link_id"))
+    dup = F.col("admitted") - F.col("ingested")
+    return per.select(F.col("by").alias("link_id"), "admitted", dup.alias("deduplicated"), (dup / F.col("admitted")).alias("rate"))
+
+
+def counters_after_batch(links: DataFrame, enriched: DataFrame, log: DataFrame) -> DataFrame:
+    """Every link with its lifetime counter plus the batch's new events (one pass over requests)."""
+    added = outcomes_by(enriched, log, F.col("link_id")).select(F.col("by").alias("link_id"), F.col("ingested").alias("added"))
+    joined = links.join(added, links["id"] == added["link_id"], "left")
+    return joined.select(
+        *[
+            (F.col("click_count") + F.coalesce("added", F.lit(0))).alias("click_count")
+            if c == "click_count"
+            else links[c]
+            for c in links.columns
+        ]
+    )
+
+
 def ingest_outcomes(enriched: DataFrame, fresh: DataFrame) -> DataFrame:
     """Per UTC hour of request time: admitted requests split into ingested and deduplicated."""
     admitted = enriched.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(

@@ -49,11 +49,16 @@ def recent_daily(daily: DataFrame, n: int = 14) -> DataFrame:
     return latest.withColumn("top_link_id", F.coalesce("top_link_id", F.lit(0).cast("long")))
 
 
-def owner_totals(accounts: DataFrame, log: DataFrame) -> DataFrame:
-    """Clicks and exact distinct visitor IPs per account; 0 and 0 without events."""
-    per_owner = log.groupBy("user_id").agg(
+def totals_per_owner(log: DataFrame) -> DataFrame:
+    """Clicks and exact distinct visitor IPs per owner with events."""
+    return log.groupBy("user_id").agg(
         F.count("*").alias("total_clicks"), F.count_distinct("ip_address").alias("unique_visitors")
     )
+
+
+def owner_totals(accounts: DataFrame, log: DataFrame) -> DataFrame:
+    """Clicks and exact distinct visitor IPs per account; 0 and 0 without events."""
+    per_owner = totals_per_owner(log)
     return accounts.select(F.col("id").alias("user_id")).join(per_owner, "user_id", "left").select(
         "user_id",
         F.coalesce("total_clicks", F.lit(0)).alias("total_clicks"),
@@ -85,7 +90,7 @@ def owner_dashboards(accounts: DataFrame, links: DataFrame, log: DataFrame, dail
     first_links = _ordered_list(list_links(links, limit=100), "user_id", "rank", LINK_FIELDS, "links")
     best = _ordered_list(top_links(links, 5), "user_id", "rank", LINK_FIELDS, "top_links")
     recent = _ordered_list(recent_daily(daily, 14), "user_id", "rank", DAILY_FIELDS, "daily")
-    totals = owner_totals(accounts, log)
+    totals = totals_per_owner(log)
     people = accounts.select(F.col("id").alias("user_id"), "slug", "first_name", "last_name")
     joined = (
         people.join(totals, "user_id", "left")
@@ -133,26 +138,39 @@ def authorize_calls(calls: DataFrame, sessions: DataFrame, accounts: DataFrame)
 def history_pages(calls: DataFrame, log: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Page of each authorized call: the caller's events with id > after, ascending, at most page_size.
 
-    Instead of pairing every call with all of its owner's events (a hot owner
-    would make that quadratic), events and calls get ordinals in the owner's id
-    order from one skew-safe running count; a call then wants exactly the events
-    with ordinals ``E+1 .. E+page_size``, where E counts events with id <= after,
-    an equi-join on (owner, ordinal).
+    Pairing every call with all of its owner's events would be quadratic for a
+    hot owner. Instead events and calls get ordinals in the owner's id order
+    from one skew-safe running count: an event's ordinal is its rank, a call's
+    is E, the number of the owner's events with id <= after, and the call's page
+    is the events ranked E+1 .. E+page_size. One explode turns every event into
+    its (owner, ordinal) and every call into the page_size ordinals it wants; a
+    window over (owner, ordinal) then hands each call row the event id at that
+    ordinal. The ordinal pass runs once and nothing is collected per owner.
     Returns (seq, ordinal, id) rows of the pages.
     """
     authorized = calls.filter(F.col("user_id").isNotNull())
     owners = authorized.select("user_id").distinct()
     events = log.select("user_id", "id").join(owners, "user_id", "left_semi")
-    marks = events.select("user_id", F.col("id").alias("pos"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq")).unionByName(
-        authorized.select("user_id", F.col("after").alias("pos"), F.lit(1).alias("kind"), "seq")
-    )
+    marks = events.select(
+        "user_id", F.col("id").alias("pos"), F.lit(0).alias("kind"),
+        F.lit(None).cast("long").alias("seq"), F.lit(None).cast("long").alias("page_size"),
+    ).unionByName(authorized.select("user_id", F.col("after").alias("pos"), F.lit(1).alias("kind"), "seq", "page_size"))
     counted = running_count(marks, "user_id", "pos", F.col("kind") == 0, tie="kind", block=block)
-    event_ord = counted.filter(F.col("kind") == 0).select("user_id", "ordinal", F.col("pos").alias("id"))
-    call_ord = counted.filter(F.col("kind") == 1).select("seq", "user_id", F.col("ordinal").alias("seen"))
-    wanted = call_ord.join(authorized.select("seq", "page_size"), "seq").select(
-        "seq", "user_id", F.explode(F.sequence(F.col("seen") + 1, F.col("seen") + F.col("page_size"))).alias("ordinal")
-    )
-    return wanted.join(event_ord, ["user_id", "ordinal"]).select("seq", "ordinal", "id")
+    wanted = F.when(
+        F.col("kind") == 0,
+        F.array(F.struct(F.col("ordinal").alias("at"), F.col("pos").alias("event_id"))),
+    ).otherwise(
+        F.transform(
+            F.sequence(F.lit(1).cast("long"), F.col("page_size")),
+            lambda j: F.struct((F.col("ordinal") + j).alias("at"), F.lit(None).cast("long").alias("event_id")),
+        )
+    )
+    slots = counted.select("user_id", "kind", "seq", F.explode(wanted).alias("w")).select(
+        "user_id", "kind", "seq", F.col("w.at").alias("ordinal"), F.col("w.event_id").alias("event_id")
+    )
+    at_slot = Window.partitionBy("user_id", "ordinal").orderBy("kind").rowsBetween(Window.unboundedPreceding, 0)
+    matched = slots.withColumn("id", F.first("event_id", ignorenulls=True).over(at_slot))
+    return matched.filter((F.col("kind") == 1) & F.col("id").isNotNull()).select("seq", "ordinal", "id")
 
 
 def api_history_pages(calls: DataFrame, log: DataFrame) -> DataFrame:

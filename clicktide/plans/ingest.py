@@ -258,21 +258,21 @@ def ingest_click_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per hour of request time: admitted requests that were ingested or deduplicated."""
-    enriched, fresh = _new_events(Tables(spark, root))
-    return ops.ingest_outcomes(enriched, fresh)
+    t = Tables(spark, root)
+    return ops.ingest_outcome_counts(ops.enriched_requests(t.track_requests, t.link_catalog), t.click_log)
 
 
 def link_counter_update(spark: SparkSession, root: str) -> DataFrame:
     """Every link's lifetime counter after the request table is ingested."""
     t = Tables(spark, root)
-    _, fresh = _new_events(t)
-    return ops.advance_link_counters(t.link_catalog, fresh).select("id", "click_count", "updated_at")
+    enriched = ops.enriched_requests(t.track_requests, t.link_catalog)
+    return ops.counters_after_batch(t.link_catalog, enriched, t.click_log).select("id", "click_count", "updated_at")
 
 
 def duplicate_rate_by_link(spark: SparkSession, root: str) -> DataFrame:
     """Share of each link's admitted requests that were duplicates."""
-    enriched, fresh = _new_events(Tables(spark, root))
-    return ops.duplicate_rate_by_link(enriched, fresh)
+    t = Tables(spark, root)
+    return ops.link_duplicate_rates(ops.enriched_requests(t.track_requests, t.link_catalog), t.click_log)
 
 
 def client_key_reuse(spark: SparkSession, root: str) -> DataFrame:
