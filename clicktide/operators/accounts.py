@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.request_fields import text
 from clicktide.functions.text import slugify
+from clicktide.session import shared_dir
 
 DEFAULT_PROFILE_COLOR = "#56738c"
 SESSION_LIFETIME_HOURS = 30 * 24
@@ -56,6 +57,7 @@ def accept_signups(forms: DataFrame, accounts: DataFrame) -> DataFrame:
     the longest chain of conflicting forms, not the number of forms. Each round's
     input is checkpointed to cut the lineage.
     """
+    shared_dir(forms.sparkSession)
     rows = signups(forms)
     pending = rows.filter(F.col("slug") != "")
     for key, taken in _taken_by_accounts(accounts).items():
@@ -215,3 +217,18 @@ def idle_accounts(accounts: DataFrame, links: DataFrame, log: DataFrame) -> Data
         .join(with_clicks, "id", "left_anti")
         .select("id", "slug", "created_at")
     )
+
+
+def session_activity_daily(auth: DataFrame, accounts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per UTC day of the form posts: logins, sessions they opened (email matched an
+    account), logouts, and logouts that named a stored session."""
+    opened = match_logins(auth, accounts).select("seq").distinct().withColumn("_opened", F.lit(True))
+    known = sessions.select(F.col("id").alias("session_id")).distinct().withColumn("_known", F.lit(True))
+    rows = auth.join(opened, "seq", "left").join(known, "session_id", "left")
+    is_login, is_logout = F.col("kind") == "login", F.col("kind") == "logout"
+    return rows.groupBy(F.to_date("at").alias("day")).agg(
+        F.count_if(is_login).alias("logins"),
+        F.count_if(is_login & F.col("_opened").isNotNull()).alias("sessions_opened"),
+        F.count_if(is_logout).alias("logouts"),
+        F.count_if(is_logout & F.col("_known").isNotNull()).alias("sessions_revoked"),
+    )

@@ -182,3 +182,27 @@ def bot_traffic_scores(log: DataFrame, enriched_requests: DataFrame, burst_per_m
         F.coalesce("retry_share", F.lit(0.0)).alias("retry_share"),
         score.alias("score"), (score >= 0.5).alias("likely_bot"),
     )
+
+
+def new_vs_returning_daily(log: DataFrame) -> DataFrame:
+    """Per owner and UTC day: visitors, those seen by this owner for the first time that
+    day, and the rest. Visits are first reduced to one row per (owner, visitor, day);
+    the first-day window then runs over a visitor's days only."""
+    visits = log.groupBy("user_id", "ip_address", event_day().alias("date")).agg(F.count("*").alias("_n"))
+    first = F.min("date").over(Window.partitionBy("user_id", "ip_address"))
+    per = visits.withColumn("_new", F.col("date") == first).groupBy("user_id", "date").agg(
+        F.count("*").alias("visitors"), F.count_if("_new").alias("new_visitors")
+    )
+    return per.withColumn("returning_visitors", F.col("visitors") - F.col("new_visitors"))
+
+
+def link_first_click(links: DataFrame, log: DataFrame) -> DataFrame:
+    """Per stored link: logged clicks, the first click's time and the hours from the
+    link's creation to it (NULL without clicks)."""
+    clicks = log.groupBy("link_id").agg(F.count("*").alias("logged_clicks"), F.min("event_time").alias("first_click_at"))
+    joined = links.select(F.col("id").alias("link_id"), "user_id", "created_at").join(clicks, "link_id", "left")
+    hours = (F.unix_micros("first_click_at") - F.unix_micros("created_at")) / (3600 * SECONDS)
+    return joined.select(
+        "link_id", "user_id", "created_at", "first_click_at",
+        F.coalesce("logged_clicks", F.lit(0)).alias("logged_clicks"), hours.alias("hours_to_first_click"),
+    )

@@ -126,6 +126,16 @@ WHERE NOT EXISTS (SELECT 1 FROM link_catalog l WHERE l.user_id = a.id)
 LINK_POSITION_CONFLICTS_SQL = """SELECT user_id, position, list(id ORDER BY id) AS link_ids, count(*) AS n
 FROM link_catalog GROUP BY user_id, position HAVING count(*) >= 2"""
 
+SESSION_ACTIVITY_DAILY_SQL = """WITH opened AS (
+  SELECT DISTINCT r.seq FROM auth_requests r JOIN accounts a ON lower(r.email) = lower(a.email)
+  WHERE r.kind = 'login' AND coalesce(r.email, '') <> '')
+SELECT CAST(r."at" AS DATE) AS day,
+       count(*) FILTER (WHERE r.kind = 'login') AS logins,
+       count(*) FILTER (WHERE r.kind = 'login' AND r.seq IN (SELECT seq FROM opened)) AS sessions_opened,
+       count(*) FILTER (WHERE r.kind = 'logout') AS logouts,
+       count(*) FILTER (WHERE r.kind = 'logout' AND r.session_id IN (SELECT id FROM login_sessions)) AS sessions_revoked
+FROM auth_requests r GROUP BY 1"""
+
 ACCOUNT_INITIALS_SQL = f"SELECT id, {INITIALS_SQL} AS initials FROM accounts"
 
 SLUGIFY_USERNAMES_SQL = f"SELECT seq, {SLUG_SQL} AS slug FROM account_forms WHERE kind = 'signup'"
@@ -224,3 +234,9 @@ def slugify_usernames(spark: SparkSession, root: str) -> DataFrame:
 def routable_slugs(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose slug can be served as a profile path."""
     return Tables(spark, root).accounts.filter(is_routable_slug("slug")).select("id", "slug")
+
+
+def session_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: logins, sessions opened, logouts and sessions revoked."""
+    t = Tables(spark, root)
+    return ops.session_activity_daily(t.auth_requests, t.accounts, t.login_sessions)

@@ -67,6 +67,19 @@ SELECT w.user_id, w.week_start, w.clicks, coalesce(p.clicks, 0) AS prev_clicks,
        CASE WHEN coalesce(p.clicks, 0) > 0 THEN (w.clicks - p.clicks) / p.clicks END AS growth
 FROM weekly w LEFT JOIN weekly p ON p.user_id = w.user_id AND p.week_start = w.week_start - 7"""
 
+NEW_VS_RETURNING_DAILY_SQL = """WITH visits AS (
+  SELECT DISTINCT user_id, ip_address, CAST(event_time AS DATE) AS date FROM click_log),
+marked AS (SELECT *, date = min(date) OVER (PARTITION BY user_id, ip_address) AS is_new FROM visits)
+SELECT user_id, date, count(*) AS visitors, count(*) FILTER (WHERE is_new) AS new_visitors,
+       count(*) FILTER (WHERE NOT is_new) AS returning_visitors
+FROM marked GROUP BY user_id, date"""
+
+LINK_FIRST_CLICK_SQL = """WITH clicks AS (
+  SELECT link_id, count(*) AS n, min(event_time) AS first_click_at FROM click_log GROUP BY link_id)
+SELECT l.id AS link_id, l.user_id, l.created_at, c.first_click_at, coalesce(c.n, 0) AS logged_clicks,
+       (epoch_us(c.first_click_at) - epoch_us(l.created_at)) / 3600000000 AS hours_to_first_click
+FROM link_catalog l LEFT JOIN clicks c ON c.link_id = l.id"""
+
 APPROX_TOP_REFERRER_HOSTS_SQL = f"""SELECT host, count(*) AS approx_clicks FROM (SELECT {HOST_SQL} AS host FROM click_log)
 GROUP BY host HAVING count(*) >= 0.01 * (SELECT count(*) FROM click_log)"""
 
@@ -141,3 +154,14 @@ def bot_traffic_classifier(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     enriched = ingest.enriched_requests(t.track_requests, t.link_catalog)
     return ops.bot_traffic_scores(t.click_log, enriched)
+
+
+def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per owner and day: visitors, first-time visitors and returning visitors."""
+    return ops.new_vs_returning_daily(Tables(spark, root).click_log)
+
+
+def link_first_click(spark: SparkSession, root: str) -> DataFrame:
+    """Per link: logged clicks and the time from creation to the first click."""
+    t = Tables(spark, root)
+    return ops.link_first_click(t.link_catalog, t.click_log)

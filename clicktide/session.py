@@ -44,24 +44,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "click
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only a local session without one gets a fresh scratch folder,
-    which is then registered as its checkpoint directory.
+    It is the context's checkpoint directory, or else ``spark.checkpoint.dir``,
+    which is then registered with the context. Only a local session with
+    neither gets a fresh scratch folder of its own.
     """
     sc = spark.sparkContext
-    path = None
-    try:
-        path = sc.getCheckpointDir()
-    except Exception:
-        path = None
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="clicktide-")
     sc.setCheckpointDir(path)
-    return path.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

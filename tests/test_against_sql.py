@@ -130,6 +130,9 @@ MORE_CASES = [
     (analytics, "traffic_spike_flags", ()),
     (analytics, "week_over_week_owner", ()),
     (analytics, "approx_top_referrer_hosts", ()),
+    (analytics, "new_vs_returning_daily", ()),
+    (analytics, "link_first_click", ()),
+    (accounts, "session_activity_daily", ()),
 ]
 
 
