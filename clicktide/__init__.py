@@ -11,5 +11,3 @@ Layout:
   plans/      named jobs over a table folder: ``job(spark, root) -> DataFrame``
   streaming/  Structured Streaming versions of ingestion, rollups and metrics
 """
-
-__all__ = ["session"]

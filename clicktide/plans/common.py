@@ -20,7 +20,3 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
 
-
-def utc(ts: str) -> str:
-    """A UTC timestamp literal usable by Spark's cast."""
-    return ts.replace(" UTC", "").strip() + "+00:00" if "+" not in ts else ts

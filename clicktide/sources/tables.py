@@ -21,11 +21,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-def read_partitioned(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan a folder written by this library's sinks; partition columns are discovered."""
-    return spark.read.option("mergeSchema", "false").parquet(path).select(*TABLES[name].fieldNames())
-
-
 def read_jdbc(
     spark: SparkSession,
     url: str,

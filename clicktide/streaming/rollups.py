@@ -20,11 +20,14 @@ from clicktide.streaming.sinks import BatchTable
 
 
 def _on_dates(log: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Events of the given UTC dates; a log partitioned by ``event_date`` is pruned to them."""
     cond = F.lit(False)
     for d in dates:
         lo = F.lit(f"{d.isoformat()} 00:00:00+00:00").cast("timestamp")
         hi = F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00+00:00").cast("timestamp")
         cond = cond | ((F.col("event_time") >= lo) & (F.col("event_time") < hi))
+    if "event_date" in log.columns:
+        cond = cond & F.col("event_date").isin(*dates)
     return log.filter(cond)
 
 
