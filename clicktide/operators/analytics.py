@@ -115,8 +115,12 @@ def week_over_week_owner(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_visitors(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily clicks (exact) and HyperLogLog++ visitors per owner; sketches merge map-side."""
+def approx_daily_visitors(log: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """Daily clicks (exact) and HyperLogLog++ visitors per owner; sketches merge map-side.
+
+    rsd 0.015 gives 2^13 registers per owner-day: a 5% error is over four
+    standard errors, and small counts use linear counting, which is tighter.
+    """
     return log.groupBy("user_id", event_day().alias("date")).agg(
         F.count("*").alias("total_clicks"), F.approx_count_distinct("ip_address", rsd).alias("approx_visitors")
     )

@@ -56,16 +56,16 @@ def owner_day_aggregates(log: DataFrame) -> DataFrame:
     )
 
 
-def daily_owner_rollup(log: DataFrame) -> DataFrame:
-    agg = owner_day_aggregates(log)
+def as_daily_rows(agg: DataFrame) -> DataFrame:
+    """Rows of the daily table from ``owner_day_aggregates``."""
     return agg.select(
         "user_id", "date", "total_clicks", "unique_visitors", "top_link_id", "top_link_clicks",
         F.current_timestamp().alias("updated_at"),
     )
 
 
-def daily_snapshot_rollup(log: DataFrame) -> DataFrame:
-    agg = owner_day_aggregates(log)
+def as_snapshot_rows(agg: DataFrame) -> DataFrame:
+    """Rows of the snapshot table from ``owner_day_aggregates``."""
     return agg.select(
         "user_id",
         F.col("date").alias("snapshot_date"),
@@ -77,6 +77,14 @@ def daily_snapshot_rollup(log: DataFrame) -> DataFrame:
     )
 
 
+def daily_owner_rollup(log: DataFrame) -> DataFrame:
+    return as_daily_rows(owner_day_aggregates(log))
+
+
+def daily_snapshot_rollup(log: DataFrame) -> DataFrame:
+    return as_snapshot_rows(owner_day_aggregates(log))
+
+
 def daily_top_link(log: DataFrame) -> DataFrame:
     """Most-clicked link per owner and day; ties go to the lowest link id."""
     counts = log.groupBy("user_id", event_day().alias("date"), "link_id").agg(F.count("*").alias("n"))

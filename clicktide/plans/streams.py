@@ -43,21 +43,21 @@ def stream_link_counters(spark: SparkSession, root: str) -> DataFrame:
     return job.table()
 
 
-def _rollups(spark: SparkSession, root: str) -> RollupStream:
+def _rollups(spark: SparkSession, root: str, hourly: bool, daily: bool) -> RollupStream:
     t = Tables(spark, root)
-    job = RollupStream(spark, t.click_log, fresh_dir(spark, "stream-rollups"))
+    job = RollupStream(spark, t.click_log, fresh_dir(spark, "stream-rollups"), hourly=hourly, daily=daily)
     job.start(source_path(root, "click_log")).awaitTermination()
     return job
 
 
 def stream_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
     """Hourly per-link clicks and unique visitors maintained over the click-log stream."""
-    return _rollups(spark, root).hourly_table()
+    return _rollups(spark, root, hourly=True, daily=False).hourly_table()
 
 
 def stream_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Daily owner rollups maintained over the click-log stream."""
-    return _rollups(spark, root).daily_table()
+    return _rollups(spark, root, hourly=False, daily=True).daily_table()
 
 
 def stream_metric_counters(spark: SparkSession, root: str) -> DataFrame:

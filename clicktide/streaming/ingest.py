@@ -44,7 +44,7 @@ class ClickIngestStream:
         self.links = links
         self.stored_keys = stored_log.select("idempotency_key")
         self.out_dir = out_dir.rstrip("/")
-        self.events = BatchTable(spark, f"{self.out_dir}/events", EVENT_SCHEMA, ("event_date",))
+        self.events = BatchTable(spark, f"{self.out_dir}/events", EVENT_SCHEMA, ("event_date",), ("user_id", "id"))
         self.deltas = BatchTable(spark, f"{self.out_dir}/counter_deltas", DELTA_SCHEMA)
         self.outcomes = BatchTable(spark, f"{self.out_dir}/outcomes", OUTCOME_SCHEMA)
 

@@ -34,10 +34,12 @@ def _on_dates(log: DataFrame, dates: list[dt.date]) -> DataFrame:
 class RollupStream:
     """Keep the hourly, daily and snapshot tables current over a click-log stream."""
 
-    def __init__(self, spark: SparkSession, log: DataFrame, out_dir: str):
+    def __init__(self, spark: SparkSession, log: DataFrame, out_dir: str, hourly: bool = True, daily: bool = True):
+        """``hourly`` keeps the hourly table; ``daily`` keeps the daily and snapshot tables."""
         self.spark = spark
         self.log = log
         self.out_dir = out_dir.rstrip("/")
+        self.keep_hourly, self.keep_daily = hourly, daily
         self.hourly = BatchTable(spark, f"{self.out_dir}/hourly", HOURLY_LINK_STATS)
         self.daily = BatchTable(spark, f"{self.out_dir}/daily", OWNER_DAILY_STATS)
         self.snapshots = BatchTable(spark, f"{self.out_dir}/snapshots", DAY_SNAPSHOTS)
@@ -51,13 +53,27 @@ class RollupStream:
             if not dates:
                 return
             log = _on_dates(self.log, dates)
-            owner_days = touched.select("user_id", "date").distinct()
-            link_hours = touched.select("link_id", "hour").distinct()
-            day_events = log.join(owner_days, (log["user_id"] == owner_days["user_id"]) & (F.to_date(log["event_time"]) == owner_days["date"]), "left_semi")
-            hour_events = log.join(link_hours, (log["link_id"] == link_hours["link_id"]) & (rollups.event_hour() == link_hours["hour"]), "left_semi")
-            self.hourly.write(rollups.hourly_link_rollup(hour_events), batch_id)
-            self.daily.write(rollups.daily_owner_rollup(day_events), batch_id)
-            self.snapshots.write(rollups.daily_snapshot_rollup(day_events), batch_id)
+            if self.keep_hourly:
+                link_hours = touched.select("link_id", "hour").distinct()
+                hour_events = log.join(
+                    link_hours,
+                    (log["link_id"] == link_hours["link_id"]) & (rollups.event_hour() == link_hours["hour"]),
+                    "left_semi",
+                )
+                self.hourly.write(rollups.hourly_link_rollup(hour_events), batch_id)
+            if self.keep_daily:
+                owner_days = touched.select("user_id", "date").distinct()
+                day_events = log.join(
+                    owner_days,
+                    (log["user_id"] == owner_days["user_id"]) & (F.to_date(log["event_time"]) == owner_days["date"]),
+                    "left_semi",
+                )
+                per_day = rollups.owner_day_aggregates(day_events).persist()
+                try:
+                    self.daily.write(rollups.as_daily_rows(per_day), batch_id)
+                    self.snapshots.write(rollups.as_snapshot_rows(per_day), batch_id)
+                finally:
+                    per_day.unpersist()
         finally:
             touched.unpersist()
 

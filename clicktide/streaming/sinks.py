@@ -28,11 +28,17 @@ def source_path(root: str, name: str) -> str:
 class BatchTable:
     """A folder of micro-batch outputs with a fixed schema."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...] = (),
+        sort_by: tuple[str, ...] = (),
+    ):
+        """``sort_by`` orders rows within each written file, so Parquet row-group
+        statistics on those columns let readers skip data."""
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self.spark.createDataFrame([], with_batch(schema)).write.mode("append").partitionBy(
             *partition_by, BATCH
         ).parquet(path)
@@ -48,10 +54,11 @@ class BatchTable:
         return self.read().filter(F.col(BATCH) == batch_id)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        rows = df.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         (
-            df.select(*self.schema.fieldNames())
-            .withColumn(BATCH, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by, BATCH)
             .parquet(self.path)
