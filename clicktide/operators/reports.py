@@ -173,6 +173,22 @@ def history_pages(calls: DataFrame, log: DataFrame, block: int = 1 << 16) -> Dat
     return matched.filter((F.col("kind") == 1) & F.col("id").isNotNull()).select("seq", "ordinal", "id")
 
 
+def event_history(log: DataFrame, cursors: DataFrame, limit: int = 50) -> DataFrame:
+    """Keyset page per cursor: for each (user_id, after_id) row, that owner's events with
+    id > after_id in id order, at most ``limit`` (0 or less, or above 100, means 50),
+    without ingested_at, with ``rank`` 1..limit. One cursor per owner."""
+    calls = cursors.select(
+        F.col("user_id").alias("seq"), "user_id", F.col("after_id").alias("after"),
+        F.lit(page_limit_value(limit)).cast("long").alias("page_size"),
+    )
+    pages = history_pages(calls, log)
+    return pages.join(log.select(*HISTORY_FIELDS), "id").select(
+        *HISTORY_FIELDS, F.col("ordinal").alias("_o"), F.col("seq").alias("_owner")
+    ).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("_owner").orderBy("_o"))
+    ).drop("_o", "_owner")
+
+
 def api_history_pages(calls: DataFrame, log: DataFrame) -> DataFrame:
     """One row per call: status, caller, the page's event ids and next_after."""
     pages = history_pages(calls, log)

@@ -185,8 +185,10 @@ CONFORM_CLICK_LOG_SQL = "SELECT * FROM (\n" + "\nUNION ALL ".join(
 ) + "\n) WHERE rule IS NOT NULL"
 
 
-def _distinct_requests(t: Tables) -> DataFrame:
-    return t.track_requests.dropDuplicates(["request_id"])
+def _per_request(t: Tables, field) -> DataFrame:
+    """One row per request id with one derived field. Repeated deliveries are identical
+    rows, so the field is computed first and only (request_id, field) is shuffled."""
+    return t.track_requests.select("request_id", field).dropDuplicates(["request_id"])
 
 
 def admit_click_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -199,25 +201,25 @@ def admit_click_requests(spark: SparkSession, root: str) -> DataFrame:
 def resolve_client_ips(spark: SparkSession, root: str) -> DataFrame:
     """Client IP of every request from the forwarded list or the remote address."""
     t = Tables(spark, root)
-    return _distinct_requests(t).select("request_id", client_ip("forwarded_for", "remote_addr").alias("client_ip"))
+    return _per_request(t, client_ip("forwarded_for", "remote_addr").alias("client_ip"))
 
 
 def fill_countries(spark: SparkSession, root: str) -> DataFrame:
     """Country code of every request: the header, or US when it is empty."""
     t = Tables(spark, root)
-    return _distinct_requests(t).select("request_id", country_code("country_header").alias("country_code"))
+    return _per_request(t, country_code("country_header").alias("country_code"))
 
 
 def classify_devices(spark: SparkSession, root: str) -> DataFrame:
     """mobile / tablet / desktop of every request's user agent."""
     t = Tables(spark, root)
-    return _distinct_requests(t).select("request_id", device_type("user_agent").alias("device_type"))
+    return _per_request(t, device_type("user_agent").alias("device_type"))
 
 
 def classify_browsers(spark: SparkSession, root: str) -> DataFrame:
     """Browser name of every request's user agent."""
     t = Tables(spark, root)
-    return _distinct_requests(t).select("request_id", browser_name("user_agent").alias("browser_name"))
+    return _per_request(t, browser_name("user_agent").alias("browser_name"))
 
 
 def fingerprint_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -165,3 +165,15 @@ def test_idle_account_dashboard(spark):
                                       "top_link_id long, top_link_clicks long, updated_at timestamp")
     row = reports.owner_dashboards(people, empty_links, empty_log, daily).first()
     assert (row.total_clicks, row.unique_visitors, row.links, row.top_links, row.daily) == (0, 0, [], [], [])
+
+
+def test_event_history_for_cursors(spark):
+    t = dt.datetime(2026, 5, 1)
+    log = _log(spark, [(i, 1 if i % 3 else 2, 5, "a", t) for i in range(1, 40)])
+    cursors = spark.createDataFrame([(1, 10), (2, 0), (3, 0)], "user_id long, after_id long")
+    rows = reports.event_history(log, cursors, limit=5).collect()
+    by_owner = {}
+    for r in sorted(rows, key=lambda r: r.rank):
+        by_owner.setdefault(r.user_id, []).append(r.id)
+    assert by_owner == {1: [11, 13, 14, 16, 17], 2: [3, 6, 9, 12, 15]}
+    assert "ingested_at" not in reports.event_history(log, cursors).columns
