@@ -26,9 +26,15 @@ def parse_int64(raw) -> Column:
     return F.when(s.rlike(INT64_TEXT), s.try_cast("bigint"))
 
 
+def one_to_one_lower(c) -> Column:
+    """Lower-case with one character per character: dotted capital I becomes a plain i
+    (the translation runs only on the rare values that contain it)."""
+    s = text(c)
+    return F.lower(F.when(s.contains("İ"), F.translate(s, "İ", "i")).otherwise(s))
+
+
 def _folded(c) -> Column:
-    # One lower-case character per character: dotted capital I lower-cases to a plain i.
-    return F.lower(F.translate(text(c), "İ", "i"))
+    return one_to_one_lower(c)
 
 
 def client_ip(forwarded_for, remote_addr) -> Column:
@@ -80,7 +86,8 @@ def derived_key(link_id, ip, user_agent, referrer, request_time) -> Column:
         "|", lid.cast("string"), text(ip), text(user_agent), text(referrer), F.date_format(ts, MINUTE_FORMAT)
     )
     b64 = F.base64(F.unhex(F.sha2(message, 256)))
-    return F.substring(F.translate(b64, "+/", "-_"), 1, 43)
+    url_safe = F.replace(F.replace(b64, F.lit("+"), F.lit("-")), F.lit("/"), F.lit("_"))
+    return F.substring(url_safe, 1, 43)
 
 
 def idempotency_key(header, derived: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicktide.functions.request_fields import EDGE_SPACE, text
+from clicktide.functions.request_fields import EDGE_SPACE, one_to_one_lower, text
 
 # Route words of the web service; a profile with one of these slugs cannot be served.
 RESERVED_SLUGS = ("login", "logout", "register", "dashboard", "links", "api", "metrics", "static", "up")
@@ -29,7 +29,7 @@ def normalize_url(url) -> Column:
 
 def slugify(username) -> Column:
     """Lower-case; each run of characters outside a-z0-9 becomes one '-'; outer '-' removed."""
-    lowered = F.lower(F.translate(text(username), "İ", "i"))
+    lowered = one_to_one_lower(username)
     dashed = F.regexp_replace(lowered, "[^a-z0-9]+", "-")
     return F.regexp_replace(dashed, r"\A-+|-+\z", "")
 

@@ -90,6 +90,18 @@ def first_arrival_per_key(enriched: DataFrame) -> DataFrame:
     )
 
 
+def first_arrivals(enriched: DataFrame) -> DataFrame:
+    """The earliest request (smallest id) of every idempotency key, with its payload.
+
+    ``row_number() == 1`` per key becomes a WindowGroupLimit that keeps one row
+    per key in every input partition before the shuffle, so a key repeated by a
+    third of all requests sends one row per partition, not its whole group, and
+    sorting beats aggregating struct payloads.
+    """
+    first = Window.partitionBy("idempotency_key").orderBy("request_id")
+    return enriched.withColumn("_rank", F.row_number().over(first)).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def logged_keys(log: DataFrame, batch_keys: DataFrame) -> DataFrame:
     """Keys of the batch that the log already holds.
 
@@ -108,7 +120,7 @@ def new_events(enriched: DataFrame, log: DataFrame, probe_with_batch_keys: bool
     A small, cached micro-batch instead probes the log with its own keys
     (``probe_with_batch_keys``), so the large log is only scanned, not shuffled.
     """
-    firsts = first_arrival_per_key(enriched)
+    firsts = first_arrivals(enriched)
     if probe_with_batch_keys:
         seen = logged_keys(log, firsts.select("idempotency_key"))
     else:
