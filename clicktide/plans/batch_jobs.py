@@ -38,6 +38,7 @@ from clicktide.schemas import (
     WORKER_RUNS,
 )
 from clicktide.sources import sinks
+from clicktide.sources.key_index import KeyIndex
 from clicktide.streaming.ingest import EVENT_SCHEMA, ClickIngestStream
 from clicktide.streaming.sinks import with_batch
 
@@ -50,7 +51,10 @@ HOURLY_KEYS = ["link_id", "hour"]
 # ---------------------------------------------------------------- ingestion
 
 
-def ingest_requests(spark: SparkSession, root: str, log_dir: str, batch_id: int, requests: DataFrame | None = None) -> dict:
+def ingest_requests(
+    spark: SparkSession, root: str, log_dir: str, batch_id: int, requests: DataFrame | None = None,
+    key_index: KeyIndex | None = None,
+) -> dict:
     """Ingest a request batch into the appended log at ``log_dir``.
 
     New events are those whose key is in neither the stored log under ``root``
@@ -58,10 +62,11 @@ def ingest_requests(spark: SparkSession, root: str, log_dir: str, batch_id: int,
     (partitioned by event date and batch id) and each link's new-event count to
     ``log_dir/counter_deltas``. Running the same ``batch_id`` again rewrites the
     same partitions with the same rows, so a replay or a retry after a failure
-    neither loses nor double-counts events.
+    neither loses nor double-counts events. A ``key_index`` (bucketed by key and
+    loaded with the stored log's keys) replaces the scan of all logged keys.
     """
     t = Tables(spark, root)
-    job = ClickIngestStream(spark, t.link_catalog, t.click_log, log_dir)
+    job = ClickIngestStream(spark, t.link_catalog, t.click_log, log_dir, key_index=key_index)
     job.process(t.track_requests if requests is None else requests, batch_id)
     written = job.events.of(batch_id)
     return {"batch_id": batch_id, "new_events": written.count()}

@@ -23,6 +23,7 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StructField, Stru
 
 from clicktide.operators import ingest as ops
 from clicktide.schemas import CLICK_LOG, TRACK_REQUESTS
+from clicktide.sources.key_index import KeyIndex
 from clicktide.streaming.sinks import BatchTable
 
 EVENT_SCHEMA = StructType(list(CLICK_LOG.fields) + [StructField("event_date", DateType(), True)])
@@ -39,9 +40,15 @@ OUTCOME_SCHEMA = StructType(
 class ClickIngestStream:
     """Ingest click requests continuously into an appended log folder."""
 
-    def __init__(self, spark: SparkSession, links: DataFrame, stored_log: DataFrame, out_dir: str):
+    def __init__(
+        self, spark: SparkSession, links: DataFrame, stored_log: DataFrame, out_dir: str,
+        key_index: KeyIndex | None = None,
+    ):
+        """With a ``key_index`` (already holding the stored log's keys), batches are
+        deduplicated against the bucketed index, and each batch adds its new keys to it."""
         self.spark = spark
         self.links = links
+        self.key_index = key_index
         self.stored_keys = stored_log.select("idempotency_key")
         self.out_dir = out_dir.rstrip("/")
         self.events = BatchTable(spark, f"{self.out_dir}/events", EVENT_SCHEMA, ("event_date",), ("user_id", "id"))
@@ -51,10 +58,16 @@ class ClickIngestStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         enriched = ops.enriched_requests(batch, self.links).persist()
         try:
-            known = self.stored_keys.unionByName(self.events.before(batch_id).select("idempotency_key"))
-            fresh = ops.new_events(enriched, known, probe_with_batch_keys=True).withColumn("event_date", F.to_date("event_time"))
-            self.events.write(fresh, batch_id)
+            if self.key_index is not None:
+                known = self.key_index.keys_before(batch_id)
+                fresh = ops.new_events(enriched, known)
+            else:
+                known = self.stored_keys.unionByName(self.events.before(batch_id).select("idempotency_key"))
+                fresh = ops.new_events(enriched, known, probe_with_batch_keys=True)
+            self.events.write(fresh.withColumn("event_date", F.to_date("event_time")), batch_id)
             written = self.events.of(batch_id)
+            if self.key_index is not None:
+                self.key_index.put(written.select("idempotency_key"), batch_id)
             self.deltas.write(written.groupBy("link_id").agg(F.count("*").alias("added")), batch_id)
             counted = self.outcomes.before(batch_id).select("request_id")
             admitted = (

@@ -128,3 +128,46 @@ def test_metric_stream_matches_report(spark, scratch):
     job = MetricStream(spark, f"{scratch}/out")
     job.start(live, max_files_per_trigger=1).awaitTermination()
     _same(job.report(), metric_ops.metrics_report(samples).drop("line"))
+
+
+def test_ingest_with_bucketed_key_index(spark, scratch):
+    from clicktide.sources.key_index import KeyIndex
+
+    root = data_root("odd")
+    t = Tables(spark, root)
+    index = KeyIndex(spark, f"{scratch}/keys", buckets=8)
+    index.load_log(t.click_log)
+    paths = _split(f"{root}/track_requests.parquet", f"{scratch}/parts", "request_id", 3)
+    live = f"{scratch}/live"
+    _stage(paths, live, 3)
+    job = ClickIngestStream(spark, t.link_catalog, t.click_log, f"{scratch}/out", key_index=index)
+    job.start(live, max_files_per_trigger=1).awaitTermination()
+    batch = list(range(3))
+    replay = job.events.of(batch[-1]).count()
+    job.process(spark.read.parquet(paths[-1]), batch[-1])
+    assert job.events.of(batch[-1]).count() == replay
+    enriched = ingest_ops.enriched_requests(t.track_requests, t.link_catalog)
+    fresh = ingest_ops.new_events(enriched, t.click_log)
+    _same(job.appended_events(), fresh, drop=("ingested_at",))
+    assert index.keys_before(10).count() == t.click_log.count() + fresh.count()
+
+
+def test_key_index_join_reads_buckets_without_exchange(spark, scratch):
+    from clicktide.sources.key_index import KeyIndex
+
+    t = Tables(spark, data_root("sf0.01"))
+    index = KeyIndex(spark, f"{scratch}/keys", buckets=8)
+    index.load_log(t.click_log)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        enriched = ingest_ops.enriched_requests(t.track_requests, t.link_catalog)
+        plan = ingest_ops.new_events(enriched, index.keys_before(0))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "Bucketed: true" in plan
+    anti = plan[plan.index("LeftAnti"):]
+    index_scan = anti[anti.rindex("FileScan"):]
+    assert "Exchange" not in index_scan
