@@ -10,7 +10,11 @@
 * account, session, link, metrics and history-document writers.
 
 Stored rollup tables are date-partitioned folders (``date``, ``snapshot_date``,
-``hour_date``); the log is partitioned by ``event_date`` and ``batch_id``.
+``hour_date``); the log is partitioned by ``event_date`` and ``batch_id``. Jobs
+that maintain those tables replace only the date or batch partitions they
+recompute. Jobs that produce a whole new table or report write it to a new
+folder named by the caller and fail if that folder exists, so no earlier
+output is ever removed.
 """
 
 from __future__ import annotations
@@ -76,15 +80,15 @@ def write_link_counters(spark: SparkSession, root: str, log_dir: str, out_path:
     """Write the link table with each counter advanced by all appended batches."""
     t = Tables(spark, root)
     job = ClickIngestStream(spark, t.link_catalog, t.click_log, log_dir)
-    sinks.replace_partitions(job.link_counters(t.link_catalog), out_path, ())
+    job.link_counters(t.link_catalog).write.parquet(out_path)
 
 
 def quarantine_requests(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> None:
     """Split raw requests into rows that fit the stored log and flagged rows."""
     conformed = ingest_ops.conform_requests(Tables(spark, root).track_requests)
     clean, flagged = ingest_ops.split_conformed(conformed)
-    clean.write.mode("overwrite").parquet(clean_path)
-    flagged.write.mode("overwrite").parquet(quarantine_path)
+    clean.write.parquet(clean_path)
+    flagged.write.parquet(quarantine_path)
 
 
 # ---------------------------------------------------------------- rollups
@@ -238,14 +242,14 @@ def register_accounts(spark: SparkSession, root: str, accounts_path: str, reject
     t = Tables(spark, root)
     accepted = account_ops.accept_signups(t.account_forms, t.accounts)
     sinks.append(account_ops.registered_accounts(accepted).select(*ACCOUNTS.fieldNames()), accounts_path)
-    account_ops.signup_rejections(t.account_forms, t.accounts, accepted).write.mode("overwrite").parquet(rejections_path)
+    account_ops.signup_rejections(t.account_forms, t.accounts, accepted).write.parquet(rejections_path)
     return accepted.count()
 
 
 def apply_profile_edits(spark: SparkSession, root: str, accounts_out: str) -> None:
     """Write the account table after profile edits to ``accounts_out``."""
     t = Tables(spark, root)
-    account_ops.apply_profile_edits(t.accounts, t.account_forms).write.mode("overwrite").parquet(accounts_out)
+    account_ops.apply_profile_edits(t.accounts, t.account_forms).write.parquet(accounts_out)
 
 
 def open_sessions(spark: SparkSession, root: str, sessions_path: str) -> None:
@@ -255,7 +259,7 @@ def open_sessions(spark: SparkSession, root: str, sessions_path: str) -> None:
 
 def revoke_sessions(spark: SparkSession, root: str, sessions_out: str) -> None:
     t = Tables(spark, root)
-    account_ops.revoke_sessions(t.login_sessions, t.auth_requests).write.mode("overwrite").parquet(sessions_out)
+    account_ops.revoke_sessions(t.login_sessions, t.auth_requests).write.parquet(sessions_out)
 
 
 def create_links(spark: SparkSession, root: str, links_path: str) -> None:

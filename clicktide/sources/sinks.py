@@ -20,6 +20,8 @@ def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None
 
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Replace exactly the partitions that ``df`` has rows for; leave all others."""
+    if not partition_by:
+        raise ValueError("replace_partitions needs partition columns; it never replaces a whole table")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -41,5 +43,5 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def write_text(lines: DataFrame, path: str) -> None:
-    """Write a one-column string frame as text files."""
-    lines.write.mode("overwrite").text(path)
+    """Write a one-column string frame as text files into a new folder."""
+    lines.write.text(path)
