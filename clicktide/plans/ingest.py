@@ -8,7 +8,6 @@ tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktide.functions.request_fields import (
     browser_name,
@@ -246,16 +245,11 @@ def dedupe_click_requests(spark: SparkSession, root: str) -> DataFrame:
     return firsts.select("idempotency_key", "request_id", "user_id", "link_id", "ip_address", "event_time", "copies")
 
 
-def _new_events(t: Tables) -> tuple[DataFrame, DataFrame]:
-    enriched = ops.enriched_requests(t.track_requests, t.link_catalog)
-    return enriched, ops.new_events(enriched, t.click_log)
-
-
 def ingest_click_batch(spark: SparkSession, root: str) -> DataFrame:
     """New click-log events of the request table: admitted, enriched, first per key and
     not already logged. ``plans.batch_jobs.ingest_requests`` appends them and advances counters."""
-    _, fresh = _new_events(Tables(spark, root))
-    return fresh
+    t = Tables(spark, root)
+    return ops.new_events(ops.enriched_requests(t.track_requests, t.link_catalog), t.click_log)
 
 
 def ingest_outcome_counts(spark: SparkSession, root: str) -> DataFrame:

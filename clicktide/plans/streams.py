@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.plans.common import Tables
-from clicktide.session import fresh_dir
+from clicktide.session import configure, fresh_dir
 from clicktide.streaming.counters import LinkCounterStream
 from clicktide.streaming.ingest import ClickIngestStream
 from clicktide.streaming.metrics import MetricStream
@@ -37,7 +37,7 @@ def stream_ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_link_counters(spark: SparkSession, root: str) -> DataFrame:
     """Running click count per link over the click log read as a stream."""
-    Tables(spark, root)
+    configure(spark)
     job = LinkCounterStream(spark, fresh_dir(spark, "stream-link-counts"))
     job.start(source_path(root, "click_log")).awaitTermination()
     return job.table()
@@ -62,7 +62,7 @@ def stream_daily_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_metric_counters(spark: SparkSession, root: str) -> DataFrame:
     """Counters, gauges and trailing timings maintained over the metric stream."""
-    Tables(spark, root)
+    configure(spark)
     job = MetricStream(spark, fresh_dir(spark, "stream-metrics"))
     job.start(source_path(root, "metric_samples")).awaitTermination()
     return job.report()
