@@ -232,3 +232,19 @@ def session_activity_daily(auth: DataFrame, accounts: DataFrame, sessions: DataF
         F.count_if(is_logout).alias("logouts"),
         F.count_if(is_logout & F.col("_known").isNotNull()).alias("sessions_revoked"),
     )
+
+
+def signup_funnel_daily(forms: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per UTC day of the forms: sign-ups, accepted ones and rejections by first broken rule."""
+    accepted = accept_signups(forms, accounts)
+    reasons = signup_rejections(forms, accounts, accepted)
+    rows = signups(forms).select("seq", F.to_date("at").alias("day")).join(reasons, "seq", "left")
+    reason = F.col("reason")
+    return rows.groupBy("day").agg(
+        F.count("*").alias("signups"),
+        F.count_if(reason.isNull()).alias("accepted"),
+        F.count_if(reason == "empty_slug").alias("empty_slug"),
+        F.count_if(reason == "email_taken").alias("email_taken"),
+        F.count_if(reason == "username_taken").alias("username_taken"),
+        F.count_if(reason == "slug_taken").alias("slug_taken"),
+    )

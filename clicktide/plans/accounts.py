@@ -53,8 +53,7 @@ SELECT user_id AS id, email, username, slug, first_name, last_name, '' AS bio,
        '#56738c' AS profile_color, "at" AS created_at, "at" AS updated_at
 FROM accepted"""
 
-SIGNUP_REJECTIONS_SQL = f"""WITH RECURSIVE {SIGNUP_WALK_SQL}
-SELECT seq, reason FROM (
+SIGNUP_REASONS_SQL = """SELECT seq, reason FROM (
   SELECT f.seq,
          CASE WHEN f.slug = '' THEN 'empty_slug'
               WHEN f.email_key IN (SELECT lower(email) FROM accounts)
@@ -67,6 +66,20 @@ SELECT seq, reason FROM (
   FROM forms f)
 WHERE reason IS NOT NULL"""
 
+SIGNUP_REJECTIONS_SQL = f"""WITH RECURSIVE {SIGNUP_WALK_SQL}
+{SIGNUP_REASONS_SQL}"""
+
+SIGNUP_FUNNEL_DAILY_SQL = f"""WITH RECURSIVE {SIGNUP_WALK_SQL},
+reasons AS ({SIGNUP_REASONS_SQL})
+SELECT CAST(f."at" AS DATE) AS day, count(*) AS signups,
+       count(*) FILTER (WHERE r.reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE r.reason = 'empty_slug') AS empty_slug,
+       count(*) FILTER (WHERE r.reason = 'email_taken') AS email_taken,
+       count(*) FILTER (WHERE r.reason = 'username_taken') AS username_taken,
+       count(*) FILTER (WHERE r.reason = 'slug_taken') AS slug_taken
+FROM forms f LEFT JOIN reasons r ON r.seq = f.seq
+GROUP BY 1"""
+
 APPLY_PROFILE_EDITS_SQL = """WITH edits AS (
   SELECT user_id, arg_max(coalesce(first_name, ''), seq) AS first_name, arg_max(coalesce(last_name, ''), seq) AS last_name,
          arg_max(coalesce(bio, ''), seq) AS bio, arg_max("at", seq) AS "at"
@@ -240,3 +253,9 @@ def session_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day: logins, sessions opened, logouts and sessions revoked."""
     t = Tables(spark, root)
     return ops.session_activity_daily(t.auth_requests, t.accounts, t.login_sessions)
+
+
+def signup_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: sign-up forms, accepted accounts and rejections by first broken rule."""
+    t = Tables(spark, root)
+    return ops.signup_funnel_daily(t.account_forms, t.accounts)

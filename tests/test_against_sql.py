@@ -133,6 +133,7 @@ MORE_CASES = [
     (analytics, "new_vs_returning_daily", ()),
     (analytics, "link_first_click", ()),
     (accounts, "session_activity_daily", ()),
+    (accounts, "signup_funnel_daily", ()),
 ]
 
 
