@@ -85,8 +85,9 @@ def test_replayed_ingest_batch_changes_nothing(spark, scratch):
     assert job.outcomes.of(1).count() == 0
 
 
-def test_rollup_stream_matches_batch_across_restart(spark, scratch):
-    root = data_root("sf0.01")
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_rollup_stream_matches_batch_across_restart(spark, scratch, table_set):
+    root = data_root(table_set)
     log = Tables(spark, root).click_log
     paths = _split(f"{root}/click_log.parquet", f"{scratch}/parts", "id", 4)
     live = f"{scratch}/live"
