@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -163,9 +164,12 @@ def run_hourly_rollup(spark: SparkSession, log: DataFrame, tables_dir: str, hour
 
 
 def _stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored table, or an empty one when the table has not been written yet."""
     try:
         return sinks.read_stored(spark, path, schema)
-    except Exception:
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return spark.createDataFrame([], schema)
 
 
