@@ -23,6 +23,7 @@ def _rows(df, drop=()):
 
 
 def _event(i, user, link, ip, when):
+    # A made-up stored click.
     return (i, f"key-{i}", user, link, "", "ua", ip, "US", "desktop", "Other", when, when)
 
 

@@ -6,6 +6,7 @@ from clicktide.operators.quality import conform_table
 
 
 def test_conform_link_rows(spark):
+    # Made-up link rows as text, some deliberately broken.
     now = dt.datetime(2026, 5, 1, 12)
     rows = [
         ("1", "7", "ok", "https://a", None, None, None, None, now, now),

@@ -81,6 +81,7 @@ def test_query_ints_and_limits(spark):
 
 
 def test_client_ips(spark):
+    # Made-up proxy lists and remote addresses.
     df = spark.createDataFrame(
         [("", "[::1]:80"), ("", "::1"), (", 1.2.3.4", "9.9.9.9:1"), (" 10.0.0.5 , 172.16.0.1", "x:1"),
          (None, "1.2.3.4:5678"), ("", ""), (" 5.6.7.8 ", "")],
@@ -119,6 +120,7 @@ def test_window_bounds(spark):
 
 
 def test_signup_chain(spark):
+    # Made-up sign-up forms: (email, username) pairs chained by shared keys.
     at = dt.datetime(2026, 6, 1)
     forms = spark.createDataFrame(
         [(1, at, "signup", 101, "a@x", "x", "A", "B", None), (2, at, "signup", 102, "A@X", "y", "C", "D", None),
@@ -157,6 +159,7 @@ def test_trailing_timings_drop_oldest(spark):
 
 
 def test_idle_account_dashboard(spark):
+    # A made-up account with no links, clicks or daily rows.
     at = dt.datetime(2026, 6, 1)
     people = spark.createDataFrame([(1, "a@x", "a", "a", "A", "B", "", "#fff", at, at)], ACCOUNTS)
     empty_links = spark.createDataFrame([], LINK_CATALOG)
