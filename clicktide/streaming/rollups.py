@@ -3,8 +3,9 @@
 A micro-batch names the owner-days and link-hours it touches; those keys are
 recomputed from all of their events in the log, never by adding partial
 results, so late events (up to days behind) are absorbed exactly and nothing
-depends on a watermark. The log scan is limited to the touched dates (a
-handful per batch) so it prunes date partitions and Parquet row groups.
+depends on a watermark. The hourly recompute reads only the touched hours (as
+time ranges that prune date partitions and skip Parquet files and row groups
+by their event-time statistics); the daily recompute reads the touched dates.
 """
 
 from __future__ import annotations
@@ -19,18 +20,56 @@ from clicktide.schemas import CLICK_LOG, DAY_SNAPSHOTS, HOURLY_LINK_STATS, OWNER
 from clicktide.streaming.sinks import BatchTable
 
 
-def _on_dates(log: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """Events of the given UTC dates; a log partitioned by ``event_date`` is pruned to them."""
-    cond = F.lit(False)
-    for d in dates:
-        lo = F.lit(f"{d.isoformat()} 00:00:00+00:00").cast("timestamp")
-        hi = F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00+00:00").cast("timestamp")
-        cond = cond | ((F.col("event_time") >= lo) & (F.col("event_time") < hi))
+MAX_SPANS = 256
+
+
+def _spans(starts: list[dt.datetime], step: dt.timedelta) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Merge [start, start + step) intervals into contiguous spans; past MAX_SPANS, one
+    covering span (a superset, so still correct, only less selective)."""
+    spans: list[list[dt.datetime]] = []
+    for t in sorted(set(starts)):
+        if spans and spans[-1][1] == t:
+            spans[-1][1] = t + step
+        else:
+            spans.append([t, t + step])
+    if len(spans) > MAX_SPANS:
+        return [(spans[0][0], spans[-1][1])]
+    return [(a, b) for a, b in spans]
+
+
+def _any(conds: list):
+    """OR of the conditions as a balanced tree (a long chain overflows the planner's stack)."""
+    while len(conds) > 1:
+        conds = [conds[i] | conds[i + 1] if i + 1 < len(conds) else conds[i] for i in range(0, len(conds), 2)]
+    return conds[0] if conds else F.lit(False)
+
+
+def _in_spans(log: DataFrame, spans: list[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
+    def ts(t: dt.datetime):
+        return F.lit(f"{t.isoformat(sep=' ')}+00:00").cast("timestamp")
+
+    cond = _any([(F.col("event_time") >= ts(a)) & (F.col("event_time") < ts(b)) for a, b in spans])
     if "event_date" in log.columns:
-        cond = cond & F.col("event_date").isin(*dates)
+        days = _spans([dt.datetime.combine(a.date(), dt.time()) for a, _ in spans]
+                      + [dt.datetime.combine((b - dt.timedelta(microseconds=1)).date(), dt.time()) for _, b in spans],
+                      dt.timedelta(days=1))
+        cond = cond & _any([F.col("event_date").between(F.lit(a.date()), F.lit((b - dt.timedelta(days=1)).date()))
+                            for a, b in days])
     return log.filter(cond)
 
 
+def _in_hours(log: DataFrame, hours: list[dt.datetime]) -> DataFrame:
+    """Events of the given UTC hours, as static time ranges that Parquet statistics can
+    use to skip files and row groups; a date-partitioned log is also pruned by date."""
+    return _in_spans(log, _spans(hours, dt.timedelta(hours=1)))
+
+
+def _on_dates(log: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Events of the given UTC dates; a log partitioned by ``event_date`` is pruned to them."""
+    starts = [dt.datetime.combine(d, dt.time()) for d in dates]
+    return _in_spans(log, _spans(starts, dt.timedelta(days=1)))
+
+
 class RollupStream:
     """Keep the hourly, daily and snapshot tables current over a click-log stream."""
 
@@ -49,15 +88,17 @@ class RollupStream:
             "user_id", "link_id", F.to_date("event_time").alias("date"), rollups.event_hour().alias("hour")
         ).distinct().persist()
         try:
-            dates = [r[0] for r in touched.select("date").distinct().collect()]
-            if not dates:
+            spans = touched.select("date", "hour").distinct().collect()
+            if not spans:
                 return
+            dates = sorted({r["date"] for r in spans})
             log = _on_dates(self.log, dates)
             if self.keep_hourly:
                 link_hours = touched.select("link_id", "hour").distinct()
-                hour_events = log.join(
+                in_hours = _in_hours(self.log, sorted({r["hour"] for r in spans}))
+                hour_events = in_hours.join(
                     link_hours,
-                    (log["link_id"] == link_hours["link_id"]) & (rollups.event_hour() == link_hours["hour"]),
+                    (in_hours["link_id"] == link_hours["link_id"]) & (rollups.event_hour() == link_hours["hour"]),
                     "left_semi",
                 )
                 self.hourly.write(rollups.hourly_link_rollup(hour_events), batch_id)

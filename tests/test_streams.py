@@ -172,3 +172,25 @@ def test_key_index_join_reads_buckets_without_exchange(spark, scratch):
     anti = plan[plan.index("LeftAnti"):]
     index_scan = anti[anti.rindex("FileScan"):]
     assert "Exchange" not in index_scan
+
+
+def test_hour_filters_scale_to_many_touched_hours(spark):
+    import datetime as dt
+
+    from clicktide.streaming.rollups import _in_hours
+
+    log = Tables(spark, data_root("sf0.01")).click_log
+    rows = [r.event_time for r in log.select("event_time").collect()]
+    base = min(rows).replace(minute=0, second=0, microsecond=0)
+    for hours in (
+        [base + dt.timedelta(hours=i) for i in range(3000)],  # contiguous: one span
+        [base + dt.timedelta(hours=2 * i) for i in range(200)],  # 200 separate spans
+        [base + dt.timedelta(hours=3 * i) for i in range(1000)],  # too many spans: one covering span
+    ):
+        got = _in_hours(log, hours).count()
+        wanted = set(hours)
+        expected = sum(1 for t in rows if t.replace(minute=0, second=0, microsecond=0) in wanted)
+        if len(hours) == 1000:
+            assert got >= expected
+        else:
+            assert got == expected
