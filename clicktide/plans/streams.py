@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktide.plans.common import Tables
 from clicktide.session import configure, fresh_dir
 from clicktide.streaming.counters import LinkCounterStream
+from clicktide.streaming.stateful import StatefulRollupStream
 from clicktide.streaming.ingest import ClickIngestStream
 from clicktide.streaming.metrics import MetricStream
-from clicktide.streaming.rollups import RollupStream
 from clicktide.streaming.sinks import source_path
 
 
@@ -43,21 +43,23 @@ def stream_link_counters(spark: SparkSession, root: str) -> DataFrame:
     return job.table()
 
 
-def _rollups(spark: SparkSession, root: str, hourly: bool, daily: bool) -> RollupStream:
-    t = Tables(spark, root)
-    job = RollupStream(spark, t.click_log, fresh_dir(spark, "stream-rollups"), hourly=hourly, daily=daily)
-    job.start(source_path(root, "click_log")).awaitTermination()
+def _stateful_rollups(spark: SparkSession, root: str) -> StatefulRollupStream:
+    configure(spark)
+    job = StatefulRollupStream(spark, fresh_dir(spark, "stream-rollups"))
+    job.run_available(source_path(root, "click_log"))
     return job
 
 
 def stream_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly per-link clicks and unique visitors maintained over the click-log stream."""
-    return _rollups(spark, root, hourly=True, daily=False).hourly_table()
+    """Hourly per-link clicks and unique visitors maintained over the click-log stream
+    (visitor-hours deduplicated in the state store; each batch costs its own size)."""
+    return _stateful_rollups(spark, root).hourly_table()
 
 
 def stream_daily_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Daily owner rollups maintained over the click-log stream."""
-    return _rollups(spark, root, hourly=False, daily=True).daily_table()
+    """Daily owner rollups maintained over the click-log stream (visitor-days
+    deduplicated in the state store; each batch costs its own size)."""
+    return _stateful_rollups(spark, root).daily_table()
 
 
 def stream_metric_counters(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1,164 @@
+"""Hourly and daily rollups kept by Structured Streaming state, at the cost of each batch.
+
+Two queries read the click log:
+
+* visitors: every click yields two visit keys, (day, owner, visitor) and
+  (hour, link, visitor); ``dropDuplicatesWithinWatermark`` keeps each key in the
+  state store until the watermark (four days behind the latest event time, more
+  than the three days clicks may arrive late) passes, so each visitor-day and
+  visitor-hour is emitted exactly once, however many batches it spans. The batch
+  writes how many new visitors each owner-day and link-hour got.
+* clicks: each batch writes its click counts per (owner, day, link), with the
+  highest event id, and per (link, hour), with the owner.
+
+All outputs are keyed by batch id (a replayed batch rewrites its own
+partition) and grow with the batch only. The rollup tables sum them: clicks
+add up across batches, visitor counts add up because no key is emitted twice,
+and the top link and highest id are taken over the summed per-link counts.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+
+from clicktide.schemas import CLICK_LOG
+from clicktide.streaming.sinks import BatchTable
+
+LATENESS = "4 days"
+
+VISITOR_ADDS = StructType(
+    [
+        StructField("scope", StringType()),
+        StructField("key", LongType()),
+        StructField("bucket", TimestampType()),
+        StructField("new_visitors", LongType()),
+    ]
+)
+DAY_LINK_ADDS = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("date", DateType()),
+        StructField("link_id", LongType()),
+        StructField("clicks", LongType()),
+        StructField("max_id", LongType()),
+        StructField("written_at", TimestampType()),
+    ]
+)
+HOUR_ADDS = StructType(
+    [
+        StructField("link_id", LongType()),
+        StructField("hour", TimestampType()),
+        StructField("user_id", LongType()),
+        StructField("clicks", LongType()),
+    ]
+)
+
+
+class StatefulRollupStream:
+    def __init__(self, spark: SparkSession, out_dir: str, lateness: str = LATENESS):
+        self.spark = spark
+        self.lateness = lateness
+        self.out_dir = out_dir.rstrip("/")
+        self.visitors = BatchTable(spark, f"{self.out_dir}/visitor_adds", VISITOR_ADDS)
+        self.day_links = BatchTable(spark, f"{self.out_dir}/day_link_adds", DAY_LINK_ADDS)
+        self.hours = BatchTable(spark, f"{self.out_dir}/hour_adds", HOUR_ADDS)
+
+    def _visitor_batch(self, first_seen: DataFrame, batch_id: int) -> None:
+        adds = first_seen.groupBy("scope", "key", "bucket").agg(F.count("*").alias("new_visitors"))
+        self.visitors.write(adds, batch_id)
+
+    def _click_batch(self, batch: DataFrame, batch_id: int) -> None:
+        day_links = batch.groupBy("user_id", F.to_date("event_time").alias("date"), "link_id").agg(
+            F.count("*").alias("clicks"), F.max("id").alias("max_id")
+        ).withColumn("written_at", F.current_timestamp())
+        self.day_links.write(day_links, batch_id)
+        hours = batch.groupBy("link_id", F.date_trunc("hour", "event_time").alias("hour")).agg(
+            F.min("user_id").alias("user_id"), F.count("*").alias("clicks")
+        )
+        self.hours.write(hours, batch_id)
+
+    def start(self, log_path: str, trigger_once: bool = True, max_files_per_trigger: int | None = None):
+        """Start both queries and return them."""
+
+        def source():
+            reader = self.spark.readStream.schema(CLICK_LOG)
+            if max_files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+            return reader.parquet(log_path)
+
+        visit_keys = F.array(
+            F.struct(
+                F.lit("day").alias("scope"), F.col("user_id").alias("key"),
+                F.date_trunc("day", "event_time").alias("bucket"),
+            ),
+            F.struct(
+                F.lit("hour").alias("scope"), F.col("link_id").alias("key"),
+                F.date_trunc("hour", "event_time").alias("bucket"),
+            ),
+        )
+        visits = (
+            source()
+            .withWatermark("event_time", self.lateness)
+            .select("ip_address", "event_time", F.explode(visit_keys).alias("v"))
+            .select("ip_address", "event_time", "v.scope", "v.key", "v.bucket")
+            .dropDuplicatesWithinWatermark(["scope", "key", "bucket", "ip_address"])
+        )
+        queries = []
+        for name, frame, sink in (("visitors", visits, self._visitor_batch), ("clicks", source(), self._click_batch)):
+            writer = frame.writeStream.foreachBatch(sink).option("checkpointLocation", f"{self.out_dir}/_checkpoint_{name}")
+            writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
+            queries.append(writer.start())
+        return queries
+
+    def run_available(self, log_path: str, max_files_per_trigger: int | None = None) -> None:
+        for query in self.start(log_path, True, max_files_per_trigger):
+            query.awaitTermination()
+
+    def _visitors(self, scope: str, names: tuple[str, str]) -> DataFrame:
+        rows = self.visitors.read().filter(F.col("scope") == scope)
+        bucket = F.to_date("bucket") if scope == "day" else F.col("bucket")
+        return rows.groupBy(F.col("key").alias(names[0]), bucket.alias(names[1])).agg(
+            F.sum("new_visitors").alias("unique_visitors")
+        )
+
+    def _per_day(self) -> DataFrame:
+        per_link = self.day_links.read().groupBy("user_id", "date", "link_id").agg(
+            F.sum("clicks").alias("n"), F.max("max_id").alias("max_id"), F.min("written_at").alias("first_written")
+        )
+        folded = per_link.groupBy("user_id", "date").agg(
+            F.sum("n").alias("total_clicks"),
+            F.min(F.struct((-F.col("n")).alias("neg"), "link_id")).alias("top"),
+            F.max("max_id").alias("max_event_id"),
+            F.min("first_written").alias("first_written"),
+        )
+        return folded.join(self._visitors("day", ("user_id", "date")), ["user_id", "date"], "left").select(
+            "user_id", "date", "total_clicks",
+            F.coalesce("unique_visitors", F.lit(0)).cast("long").alias("unique_visitors"),
+            F.col("top.link_id").alias("top_link_id"), (-F.col("top.neg")).alias("top_link_clicks"),
+            "max_event_id", "first_written",
+        )
+
+    def daily_table(self) -> DataFrame:
+        return self._per_day().select(
+            "user_id", "date", "total_clicks", "unique_visitors", "top_link_id", "top_link_clicks",
+            F.current_timestamp().alias("updated_at"),
+        )
+
+    def snapshot_table(self) -> DataFrame:
+        """Snapshots keep the time their owner-day was first written."""
+        return self._per_day().select(
+            "user_id", F.col("date").alias("snapshot_date"), "total_clicks", "unique_visitors", "top_link_id",
+            F.col("max_event_id").alias("source_event_max_id"), F.col("first_written").alias("created_at"),
+        )
+
+    def hourly_table(self) -> DataFrame:
+        clicks = self.hours.read().groupBy("link_id", "hour").agg(
+            F.min("user_id").alias("user_id"), F.sum("clicks").alias("click_count")
+        )
+        return clicks.join(self._visitors("hour", ("link_id", "hour")), ["link_id", "hour"], "left").select(
+            "user_id", "link_id", "hour", "click_count",
+            F.coalesce("unique_visitors", F.lit(0)).cast("long").alias("unique_visitors"),
+            F.current_timestamp().alias("updated_at"),
+        )

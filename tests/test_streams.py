@@ -194,3 +194,22 @@ def test_hour_filters_scale_to_many_touched_hours(spark):
             assert got >= expected
         else:
             assert got == expected
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_stateful_rollup_stream_matches_batch_across_restart(spark, scratch, table_set):
+    from clicktide.streaming.stateful import StatefulRollupStream
+
+    root = data_root(table_set)
+    log = Tables(spark, root).click_log
+    paths = _split(f"{root}/click_log.parquet", f"{scratch}/parts", "id", 5)
+    live = f"{scratch}/live"
+    _stage(paths, live, 2)
+    StatefulRollupStream(spark, f"{scratch}/out").run_available(live, max_files_per_trigger=1)
+    _stage(paths, live, 5)
+    job = StatefulRollupStream(spark, f"{scratch}/out")
+    job.run_available(live, max_files_per_trigger=1)
+    assert job.visitors.read().select("batch_id").distinct().count() >= 3
+    _same(job.daily_table(), rollup_ops.daily_owner_rollup(log), drop=("updated_at",))
+    _same(job.snapshot_table(), rollup_ops.daily_snapshot_rollup(log), drop=("created_at",))
+    _same(job.hourly_table(), rollup_ops.hourly_link_rollup(log), drop=("updated_at",))
