@@ -164,3 +164,20 @@ def test_account_writers(spark, scratch):
     assert spark.read.parquet(f"{scratch}/links").count() == t.link_submissions.count()
     batch_jobs.revoke_sessions(spark, root, f"{scratch}/sessions")
     assert spark.read.parquet(f"{scratch}/sessions").count() <= t.login_sessions.count()
+
+
+def test_ingest_with_key_index_matches_plain_run(spark, scratch):
+    from clicktide.sources.key_index import KeyIndex
+
+    root = data_root("odd")
+    t = Tables(spark, root)
+    index = KeyIndex(spark, f"{scratch}/keys", buckets=4)
+    index.load_log(t.click_log)
+    indexed = batch_jobs.ingest_requests(spark, root, f"{scratch}/a", 3, key_index=index)
+    plain = batch_jobs.ingest_requests(spark, root, f"{scratch}/b", 3)
+    assert indexed == plain
+    again = batch_jobs.ingest_requests(spark, root, f"{scratch}/a", 3, key_index=index)
+    assert again == indexed
+    a = sinks.read_stored(spark, f"{scratch}/a/events", CLICK_LOG)
+    b = sinks.read_stored(spark, f"{scratch}/b/events", CLICK_LOG)
+    assert _rows(a, ("ingested_at",)) == _rows(b, ("ingested_at",))
