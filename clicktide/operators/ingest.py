@@ -283,17 +283,24 @@ def split_conformed(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def log_violations(log: DataFrame) -> DataFrame:
     """One row per (id, column, rule) a stored click-log row breaks: null, too_long, empty."""
     checks = []
+    broken = F.lit(False)
     for c in log.columns:
         if c in ("event_date",):
             continue
+        bad = F.col(c).isNull()
         rule = F.when(F.col(c).isNull(), F.lit("null"))
         if c in CLICK_LOG_LIMITS:
+            bad = bad | (F.length(c) > CLICK_LOG_LIMITS[c])
             rule = rule.when(F.length(c) > CLICK_LOG_LIMITS[c], F.lit("too_long"))
         if c == "idempotency_key":
+            bad = bad | (F.col(c) == "")
             rule = rule.when(F.col(c) == "", F.lit("empty"))
+        broken = broken | bad
         checks.append(F.struct(F.lit(c).alias("column_name"), rule.alias("rule")))
     found = F.filter(F.array(*checks), lambda s: s["rule"].isNotNull())
+    # Clean rows (nearly all) stop at one predicate; only broken rows build the check list.
     return (
-        log.select("id", F.explode(found).alias("v"))
+        log.filter(broken)
+        .select("id", F.explode(found).alias("v"))
         .select("id", "v.column_name", "v.rule")
     )
