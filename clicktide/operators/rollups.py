@@ -41,7 +41,7 @@ def owner_day_aggregates(log: DataFrame) -> DataFrame:
     per_ip = F.col("g") == 2  # link_id rolled up: one row per visitor
     folded = per.groupBy("user_id", "date").agg(
         F.sum(F.when(per_link, F.col("n"))).alias("total_clicks"),
-        F.count(F.when(per_ip, F.lit(1))).alias("unique_visitors"),
+        F.count(F.when(per_ip & F.col("ip_address").isNotNull(), F.lit(1))).alias("unique_visitors"),
         F.min(F.when(per_link, F.struct((-F.col("n")).alias("neg"), F.col("link_id")))).alias("top"),
         F.max(F.when(per_link, F.col("max_id"))).alias("max_event_id"),
     )
