@@ -166,6 +166,10 @@ def link_duplicate_rates(enriched: DataFrame, log: DataFrame) -> DataFrame:
 def counters_after_batch(links: DataFrame, enriched: DataFrame, log: DataFrame) -> DataFrame:
     """Every link with its lifetime counter plus the batch's new events (one pass over requests)."""
     added = outcomes_by(enriched, log, F.col("link_id")).select(F.col("by").alias("link_id"), F.col("ingested").alias("added"))
+    return _add_to_counters(links, added)
+
+
+def _add_to_counters(links: DataFrame, added: DataFrame) -> DataFrame:
     joined = links.join(added, links["id"] == added["link_id"], "left")
     return joined.select(
         *[
@@ -194,16 +198,7 @@ def ingest_outcomes(enriched: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def advance_link_counters(links: DataFrame, fresh: DataFrame) -> DataFrame:
     """Every link with its lifetime counter plus its new events; other columns unchanged."""
-    added = fresh.groupBy("link_id").agg(F.count("*").alias("added"))
-    joined = links.join(added, links["id"] == added["link_id"], "left")
-    return joined.select(
-        *[
-            (F.col("click_count") + F.coalesce("added", F.lit(0))).alias("click_count")
-            if c == "click_count"
-            else links[c]
-            for c in links.columns
-        ]
-    )
+    return _add_to_counters(links, fresh.groupBy("link_id").agg(F.count("*").alias("added")))
 
 
 def rejection_reasons(requests: DataFrame, links: DataFrame) -> DataFrame:
@@ -240,15 +235,6 @@ def client_key_reuse(admitted: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_rate_by_link(enriched: DataFrame, fresh: DataFrame) -> DataFrame:
-    admitted = enriched.groupBy("link_id").agg(F.count_distinct("request_id").alias("admitted"))
-    ingested = fresh.groupBy("link_id").agg(F.count("*").alias("ingested"))
-    dup = F.col("admitted") - F.coalesce("ingested", F.lit(0))
-    return admitted.join(ingested, "link_id", "left").select(
-        "link_id", "admitted", dup.alias("deduplicated"), (dup / F.col("admitted")).alias("rate")
-    )
-
-
 # Checks on raw requests, in the order they are reported.
 REQUEST_CHECKS = [
     ("bad_link_id", lambda: parse_int64("link_id_raw").isNull()),
