@@ -166,10 +166,11 @@ def link_duplicate_rates(enriched: DataFrame, log: DataFrame) -> DataFrame:
 def counters_after_batch(links: DataFrame, enriched: DataFrame, log: DataFrame) -> DataFrame:
     """Every link with its lifetime counter plus the batch's new events (one pass over requests)."""
     added = outcomes_by(enriched, log, F.col("link_id")).select(F.col("by").alias("link_id"), F.col("ingested").alias("added"))
-    return _add_to_counters(links, added)
+    return add_to_counters(links, added)
 
 
-def _add_to_counters(links: DataFrame, added: DataFrame) -> DataFrame:
+def add_to_counters(links: DataFrame, added: DataFrame) -> DataFrame:
+    """Links with ``added`` (link_id, added) counts on top of their stored counters."""
     joined = links.join(added, links["id"] == added["link_id"], "left")
     return joined.select(
         *[
@@ -198,7 +199,7 @@ def ingest_outcomes(enriched: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def advance_link_counters(links: DataFrame, fresh: DataFrame) -> DataFrame:
     """Every link with its lifetime counter plus its new events; other columns unchanged."""
-    return _add_to_counters(links, fresh.groupBy("link_id").agg(F.count("*").alias("added")))
+    return add_to_counters(links, fresh.groupBy("link_id").agg(F.count("*").alias("added")))
 
 
 def rejection_reasons(requests: DataFrame, links: DataFrame) -> DataFrame:

@@ -99,14 +99,7 @@ class ClickIngestStream:
 
     def link_counters(self, links: DataFrame) -> DataFrame:
         """Lifetime counters: stored counter plus every batch's new events."""
-        added = self.deltas.read().groupBy("link_id").agg(F.sum("added").alias("n"))
-        joined = links.join(added, links["id"] == added["link_id"], "left")
-        return joined.select(
-            *[
-                (F.col("click_count") + F.coalesce("n", F.lit(0))).alias("click_count") if c == "click_count" else links[c]
-                for c in links.columns
-            ]
-        )
+        return ops.add_to_counters(links, self.deltas.read().groupBy("link_id").agg(F.sum("added").alias("added")))
 
     def outcome_counts(self) -> DataFrame:
         rows = self.outcomes.read()
