@@ -67,8 +67,9 @@ def ingest_requests(
     (partitioned by event date and batch id) and each link's new-event count to
     ``log_dir/counter_deltas``. Running the same ``batch_id`` again rewrites the
     same partitions with the same rows, so a replay or a retry after a failure
-    neither loses nor double-counts events. A ``key_index`` (bucketed by key and
-    loaded with the stored log's keys) replaces the scan of all logged keys.
+    neither loses nor double-counts events. Deduplication reads a bucketed index
+    of logged keys (``key_index``, or one kept under ``log_dir``), so the log's
+    keys are not shuffled for every batch.
     """
     t = Tables(spark, root)
     job = ClickIngestStream(spark, t.link_catalog, t.click_log, log_dir, key_index=key_index)
@@ -80,7 +81,7 @@ def ingest_requests(
 def write_link_counters(spark: SparkSession, root: str, log_dir: str, out_path: str) -> None:
     """Write the link table with each counter advanced by all appended batches."""
     t = Tables(spark, root)
-    job = ClickIngestStream(spark, t.link_catalog, t.click_log, log_dir)
+    job = ClickIngestStream(spark, t.link_catalog, t.click_log, log_dir, index_keys=False)
     job.link_counters(t.link_catalog).write.parquet(out_path)
 
 

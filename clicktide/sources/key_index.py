@@ -60,3 +60,7 @@ class KeyIndex:
     def load_log(self, log: DataFrame) -> None:
         """Index the stored log's keys (as batch -1)."""
         self.put(log.select(KEY), BASE_BATCH)
+
+    def has_log(self) -> bool:
+        """Whether the stored log's keys were indexed already (a restarted stream)."""
+        return not self.spark.table(self.table).filter(F.col("batch_id") == BASE_BATCH).limit(1).isEmpty()

@@ -42,46 +42,52 @@ class ClickIngestStream:
 
     def __init__(
         self, spark: SparkSession, links: DataFrame, stored_log: DataFrame, out_dir: str,
-        key_index: KeyIndex | None = None,
+        key_index: KeyIndex | None = None, index_keys: bool = True,
     ):
-        """With a ``key_index`` (already holding the stored log's keys), batches are
-        deduplicated against the bucketed index, and each batch adds its new keys to it."""
+        """Batches are deduplicated against a bucketed key index: ``key_index`` if given
+        (already holding the stored log's keys), else one kept under ``out_dir`` with as
+        many buckets as the session's shuffle partitions, loaded from ``stored_log`` on
+        first start. Each batch adds its new keys to the index. With ``index_keys``
+        false, batches probe the stored log and earlier batches' events directly."""
         self.spark = spark
         self.links = links
-        self.key_index = key_index
-        self.stored_keys = stored_log.select("idempotency_key")
         self.out_dir = out_dir.rstrip("/")
+        self.stored_keys = stored_log.select("idempotency_key")
+        if key_index is None and index_keys:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            key_index = KeyIndex(spark, f"{self.out_dir}/keys", buckets)
+            if not key_index.has_log():
+                key_index.load_log(stored_log)
+        self.key_index = key_index
         self.events = BatchTable(spark, f"{self.out_dir}/events", EVENT_SCHEMA, ("event_date",), ("user_id", "id"))
         self.deltas = BatchTable(spark, f"{self.out_dir}/counter_deltas", DELTA_SCHEMA)
         self.outcomes = BatchTable(spark, f"{self.out_dir}/outcomes", OUTCOME_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        enriched = ops.enriched_requests(batch, self.links).persist()
-        try:
-            if self.key_index is not None:
-                known = self.key_index.keys_before(batch_id)
-                fresh = ops.new_events(enriched, known)
-            else:
-                known = self.stored_keys.unionByName(self.events.before(batch_id).select("idempotency_key"))
-                fresh = ops.new_events(enriched, known, probe_with_batch_keys=True)
-            self.events.write(fresh.withColumn("event_date", F.to_date("event_time")), batch_id)
-            written = self.events.of(batch_id)
-            if self.key_index is not None:
-                self.key_index.put(written.select("idempotency_key"), batch_id)
-            self.deltas.write(written.groupBy("link_id").agg(F.count("*").alias("added")), batch_id)
-            counted = self.outcomes.before(batch_id).select("request_id")
-            admitted = (
-                enriched.select("request_id", F.date_trunc("hour", "event_time").alias("hour"))
-                .dropDuplicates(["request_id"])
-                .join(counted, "request_id", "left_anti")
-            )
-            ingested = written.select(F.col("id").alias("request_id"), F.lit(True).alias("ingested"))
-            outcome = admitted.join(ingested, "request_id", "left").select(
-                "request_id", "hour", F.coalesce("ingested", F.lit(False)).alias("ingested")
-            )
-            self.outcomes.write(outcome, batch_id)
-        finally:
-            enriched.unpersist()
+        enriched = ops.enriched_requests(batch, self.links)
+        if self.key_index is not None:
+            fresh = ops.new_events(enriched, self.key_index.keys_before(batch_id))
+        else:
+            known = self.stored_keys.unionByName(self.events.before(batch_id).select("idempotency_key"))
+            fresh = ops.new_events(enriched, known, probe_with_batch_keys=True)
+        self.events.write(fresh.withColumn("event_date", F.to_date("event_time")), batch_id)
+        written = self.events.of(batch_id)
+        if self.key_index is not None:
+            self.key_index.put(written.select("idempotency_key"), batch_id)
+        self.deltas.write(written.groupBy("link_id").agg(F.count("*").alias("added")), batch_id)
+        # Outcomes need only which requests were admitted and which of them became events.
+        counted = self.outcomes.before(batch_id).select("request_id")
+        admitted = (
+            ops.admit_requests(batch.select("request_id", "request_time", "link_id_raw"), self.links)
+            .select("request_id", F.date_trunc("hour", "request_time").alias("hour"))
+            .dropDuplicates(["request_id"])
+            .join(counted, "request_id", "left_anti")
+        )
+        ingested = written.select(F.col("id").alias("request_id"), F.lit(True).alias("ingested"))
+        outcome = admitted.join(ingested, "request_id", "left").select(
+            "request_id", "hour", F.coalesce("ingested", F.lit(False)).alias("ingested")
+        )
+        self.outcomes.write(outcome, batch_id)
 
     def start(self, requests_path: str, trigger_once: bool = True, max_files_per_trigger: int | None = None):
         reader = self.spark.readStream.schema(TRACK_REQUESTS)
