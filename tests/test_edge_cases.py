@@ -180,3 +180,37 @@ def test_event_history_for_cursors(spark):
         by_owner.setdefault(r.user_id, []).append(r.id)
     assert by_owner == {1: [11, 13, 14, 16, 17], 2: [3, 6, 9, 12, 15]}
     assert "ingested_at" not in reports.event_history(log, cursors).columns
+
+
+def test_session_expiry_is_strict(spark):
+    # Made-up sessions and accounts.
+    at = dt.datetime(2026, 6, 1)
+    as_of = dt.datetime(2026, 6, 6)
+    people = spark.createDataFrame([(1, "a@x", "a", "a", "A", "B", "", "#fff", at, at)], ACCOUNTS)
+    sessions = spark.createDataFrame(
+        [("s-exact", 1, "", "", as_of, at), ("s-later", 1, "", "", as_of + dt.timedelta(seconds=1), at),
+         ("s-ghost", 9, "", "", as_of + dt.timedelta(days=1), at)],
+        "id string, user_id long, ip_address string, user_agent string, expires_at timestamp, created_at timestamp",
+    )
+    got = [r.session_id for r in accounts.resolve_sessions(sessions, people, "2026-06-06 00:00:00").collect()]
+    assert got == ["s-later"]
+    calls = spark.createDataFrame(
+        [(1, as_of, "s-exact", "10", ""), (2, as_of - dt.timedelta(seconds=1), "s-exact", "10", ""), (3, as_of, None, "", "")],
+        "seq long, at timestamp, session_id string, limit_raw string, after_raw string",
+    )
+    callers = {r.seq: r.user_id for r in reports.authorize_calls(calls, sessions, people).collect()}
+    assert callers == {1: None, 2: 1, 3: None}
+
+
+def test_login_emails_are_not_trimmed(spark):
+    # Made-up login posts against one account.
+    at = dt.datetime(2026, 6, 1)
+    people = spark.createDataFrame([(1, "Ann@X.test", "ann", "ann", "A", "B", "", "#fff", at, at)], ACCOUNTS)
+    auth = spark.createDataFrame(
+        [(1, at, "login", "t1", "ann@x.test", "", ""), (2, at, "login", "t2", " ann@x.test ", "", ""),
+         (3, at, "login", "t3", "", "", ""), (4, at, "logout", "t1", None, "", "")],
+        "seq long, at timestamp, kind string, session_id string, email string, ip_address string, user_agent string",
+    )
+    assert [(r.seq, r.user_id) for r in accounts.match_logins(auth, people).collect()] == [(1, 1)]
+    opened = accounts.open_sessions(auth, people).first()
+    assert opened.id == "t1" and opened.expires_at == at + dt.timedelta(days=30)
