@@ -16,9 +16,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Partition columns kept when a table folder is partitioned by them, so that
+# filters on them prune folders.
+PRUNING_COLUMNS = ("event_date",)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan table ``name`` under ``root`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    """Scan table ``name`` under ``root`` with its declared schema.
+
+    A folder partitioned by ``event_date`` keeps that column (time filters use it
+    to prune); other partition columns of a folder (such as a batch id) are dropped.
+    """
+    schema = TABLES[name]
+    df = spark.read.schema(schema).parquet(table_path(root, name))
+    extra = [c for c in PRUNING_COLUMNS if c in df.columns and c not in schema.fieldNames()]
+    return df.select(*schema.fieldNames(), *extra)
 
 
 def read_jdbc(
