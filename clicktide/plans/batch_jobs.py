@@ -216,7 +216,9 @@ def sweep_retention(spark: SparkSession, log_dir: str, as_of: str, days: int = r
     date keep their remaining events.
     """
     path = f"{log_dir}/events"
-    log = sinks.read_stored(spark, path, with_batch(EVENT_SCHEMA))
+    cutoff_day = dt.datetime.fromisoformat(recovery.retention_cutoff(as_of, days)).date()
+    # Only dates up to the cutoff's can hold expired events; the rest of the log is not read.
+    log = sinks.read_stored(spark, path, with_batch(EVENT_SCHEMA)).filter(F.col("event_date") <= F.lit(cutoff_day))
     cutoff = F.lit(recovery.retention_cutoff(as_of, days) + "+00:00").cast("timestamp")
     parts = (
         log.groupBy("event_date", "batch_id")
