@@ -27,3 +27,32 @@ def test_scripted_visitor_is_flagged(spark):
     assert got["198.51.100.7"].retry_share == 0.5
     assert not got["203.0.113.9"].likely_bot
     assert got["203.0.113.9"].clicks == 2
+
+
+def test_features_match_brute_force(spark, duck_sf001):
+    from clicktide.operators.analytics import BOT_AGENT_MARKERS
+    from clicktide.plans import analytics
+    from clicktide.plans.ingest import ENRICHED_REQUESTS
+    from conftest import data_root
+
+    botlike = " OR ".join(f"contains(lower(user_agent), '{m}')" for m in BOT_AGENT_MARKERS)
+    sql = f"""WITH {ENRICHED_REQUESTS},
+    per_ip AS (SELECT ip_address, count(*) AS clicks, count(DISTINCT user_agent) AS agents,
+                      count(*) FILTER (WHERE {botlike}) / count(*) AS bot_agent_share
+               FROM click_log GROUP BY ip_address),
+    per_min AS (SELECT ip_address, max(n) AS peak FROM (
+                  SELECT ip_address, date_trunc('minute', event_time) AS m, count(*) AS n FROM click_log GROUP BY ALL)
+                GROUP BY ip_address),
+    retries AS (SELECT ip_address, count(DISTINCT request_id) AS requests,
+                       1 - count(DISTINCT idempotency_key) / count(DISTINCT request_id) AS retry_share
+                FROM enriched GROUP BY ip_address)
+    SELECT p.ip_address, p.clicks, coalesce(r.requests, 0), p.agents, p.bot_agent_share, m.peak,
+           coalesce(r.retry_share, 0.0)
+    FROM per_ip p JOIN per_min m USING (ip_address) LEFT JOIN retries r USING (ip_address)"""
+    want = {row[0]: tuple(round(float(x), 9) for x in row[1:]) for row in duck_sf001.execute(sql).fetchall()}
+    got = {
+        r.ip_address: tuple(round(float(x), 9) for x in (r.clicks, r.requests, r.agents, r.bot_agent_share,
+                                                          r.peak_clicks_per_minute, r.retry_share))
+        for r in analytics.bot_traffic_classifier(spark, data_root("sf0.01")).collect()
+    }
+    assert got == want
