@@ -97,3 +97,47 @@ def test_laws_on_regular_tables(spark):
     shuffled = rollups.daily_owner_rollup(t.click_log.repartition(7, "ip_address")).drop("updated_at")
     plain = rollups.daily_owner_rollup(t.click_log).drop("updated_at")
     assert shuffled.exceptAll(plain).count() == 0 and plain.exceptAll(shuffled).count() == 0
+
+
+calls_strategy = st.lists(
+    st.tuples(st.integers(1, 3), st.integers(-3, 60), st.integers(1, 7)),  # owner, after, page size
+    min_size=1,
+    max_size=8,
+)
+owners_strategy = st.lists(st.integers(1, 3), min_size=0, max_size=50)  # owner of event id i + 1
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(owners=owners_strategy, calls=calls_strategy, block=st.sampled_from([1, 2, 3, 5, 64]))
+def test_history_pages_match_brute_force(spark, owners, calls, block):
+    from clicktide.operators import reports
+
+    ids = [(i + 1, u) for i, u in enumerate(owners)]
+    log = spark.createDataFrame(ids or [(0, 0)], "id long, user_id long").filter(F.col("id") > 0)
+    call_rows = [(seq, u, after, size) for seq, (u, after, size) in enumerate(calls)]
+    frame = spark.createDataFrame(call_rows, "seq long, user_id long, after long, page_size long")
+    pages = {}
+    for r in reports.history_pages(frame, log, block=block).collect():
+        pages.setdefault(r.seq, []).append((r.ordinal, r.id))
+    got = {seq: [i for _, i in sorted(rows)] for seq, rows in pages.items()}
+    want = {}
+    for seq, u, after, size in call_rows:
+        page = [i for i, owner in ids if owner == u and i > after][:size]
+        if page:
+            want[seq] = page
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(1, 3), st.integers(0, 40)), min_size=1, max_size=40, unique_by=lambda r: r[1]),
+       block=st.sampled_from([1, 4, 7, 1000]))
+def test_ordinals_match_brute_force(spark, rows, block):
+    from clicktide.operators.ordinals import ordinal_within
+
+    df = spark.createDataFrame(rows, "g long, o long")
+    got = {(r.g, r.o): r.ordinal for r in ordinal_within(df, "g", "o", block=block).collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        for rank, o in enumerate(sorted(o for gg, o in rows if gg == g), start=1):
+            want[(g, o)] = rank
+    assert got == want
