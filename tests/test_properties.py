@@ -141,3 +141,38 @@ def test_ordinals_match_brute_force(spark, rows, block):
         for rank, o in enumerate(sorted(o for gg, o in rows if gg == g), start=1):
             want[(g, o)] = rank
     assert got == want
+
+
+forms_strategy = st.lists(
+    st.tuples(st.sampled_from(["a@x", "A@x", "b@x", "c@x"]), st.sampled_from(["ann", "Ann", "bob", "cy", "!!"])),
+    min_size=1,
+    max_size=12,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(forms=forms_strategy, taken=st.sets(st.sampled_from(["b@x", "bob"]), max_size=2))
+def test_signup_rounds_match_sequential_acceptance(spark, forms, taken):
+    import re
+
+    from clicktide.operators import accounts
+    from clicktide.schemas import ACCOUNT_FORMS, ACCOUNTS
+
+    # Made-up sign-up forms over a tiny alphabet so that conflicts chain.
+    rows = [(i + 1, BASE, "signup", 100 + i, email, name, "F", "L", None) for i, (email, name) in enumerate(forms)]
+    existing = [(1, e, "someone", "someone", "F", "L", "", "#fff", BASE, BASE) for e in taken if "@" in e]
+    existing += [(2, "z@z", u, u, "F", "L", "", "#fff", BASE, BASE) for u in taken if "@" not in u]
+    got = {r.seq for r in accounts.accept_signups(spark.createDataFrame(rows, ACCOUNT_FORMS),
+                                                   spark.createDataFrame(existing, ACCOUNTS)).collect()}
+    emails = {e.lower() for _, e, *_ in existing}
+    names = {r[2] for r in existing}
+    slugs = {r[3] for r in existing}
+    want = set()
+    for seq, _, _, _, email, name, *_ in rows:
+        slug = re.sub("[^a-z0-9]+", "-", name.lower()).strip("-")
+        if slug and email.lower() not in emails and name not in names and slug not in slugs:
+            want.add(seq)
+            emails.add(email.lower())
+            names.add(name)
+            slugs.add(slug)
+    assert got == want
