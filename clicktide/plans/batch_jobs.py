@@ -202,6 +202,7 @@ def rebuild_daily_range(spark: SparkSession, log: DataFrame, tables_dir: str, st
     for path, col, schema, fresh in targets:
         fresh = fresh.select(*schema.fieldNames())
         sinks.replace_partitions(fresh, path, (col,))
+        # At most one value per day of the range reaches the driver.
         filled = {r[0].isoformat() for r in fresh.select(col).distinct().collect()}
         for d in dates:
             if d not in filled:
@@ -220,6 +221,7 @@ def sweep_retention(spark: SparkSession, log_dir: str, as_of: str, days: int = r
     # Only dates up to the cutoff's can hold expired events; the rest of the log is not read.
     log = sinks.read_stored(spark, path, with_batch(EVENT_SCHEMA)).filter(F.col("event_date") <= F.lit(cutoff_day))
     cutoff = F.lit(recovery.retention_cutoff(as_of, days) + "+00:00").cast("timestamp")
+    # One row per (date, batch) partition holding expired events reaches the driver.
     parts = (
         log.groupBy("event_date", "batch_id")
         .agg(F.count_if(F.col("event_time") < cutoff).alias("old"), F.count_if(F.col("event_time") >= cutoff).alias("kept"))

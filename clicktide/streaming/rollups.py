@@ -88,6 +88,7 @@ class RollupStream:
             "user_id", "link_id", F.to_date("event_time").alias("date"), rollups.event_hour().alias("hour")
         ).distinct().persist()
         try:
+            # The batch's distinct (date, hour) pairs: bounded by its time span, not its rows.
             spans = touched.select("date", "hour").distinct().collect()
             if not spans:
                 return
