@@ -135,6 +135,10 @@ def authorize_calls(calls: DataFrame, sessions: DataFrame, accounts: DataFrame)
     )
 
 
+# Calling owners broadcast to the log scan at most (8 bytes each: 16 MB).
+MAX_BROADCAST_OWNERS = 2_000_000
+
+
 def history_pages(calls: DataFrame, log: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Page of each authorized call: the caller's events with id > after, ascending, at most page_size.
 
@@ -149,8 +153,13 @@ def history_pages(calls: DataFrame, log: DataFrame, block: int = 1 << 16) -> Dat
     Returns (seq, ordinal, id) rows of the pages.
     """
     authorized = calls.filter(F.col("user_id").isNotNull())
+    events = log.select("user_id", "id")
+    # Restrict the log to calling owners only when their set is proven small enough to
+    # broadcast; otherwise every owner's events take part (pages still pick callers only).
+    # Either way the log is never shuffled by owner, so a hot owner stays spread out.
     owners = authorized.select("user_id").distinct()
-    events = log.select("user_id", "id").join(owners, "user_id", "left_semi")
+    if owners.count() <= MAX_BROADCAST_OWNERS:
+        events = events.join(F.broadcast(owners), "user_id", "left_semi")
     marks = events.select(
         "user_id", F.col("id").alias("pos"), F.lit(0).alias("kind"),
         F.lit(None).cast("long").alias("seq"), F.lit(None).cast("long").alias("page_size"),

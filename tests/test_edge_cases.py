@@ -214,3 +214,13 @@ def test_login_emails_are_not_trimmed(spark):
     assert [(r.seq, r.user_id) for r in accounts.match_logins(auth, people).collect()] == [(1, 1)]
     opened = accounts.open_sessions(auth, people).first()
     assert opened.id == "t1" and opened.expires_at == at + dt.timedelta(days=30)
+
+
+def test_history_pages_without_owner_broadcast(spark, monkeypatch):
+    from clicktide.plans import reports as report_plans
+    from conftest import data_root
+
+    with_broadcast = sorted(map(tuple, report_plans.api_history_pages(spark, data_root("odd")).collect()), key=repr)
+    monkeypatch.setattr(reports, "MAX_BROADCAST_OWNERS", 0)
+    without = sorted(map(tuple, report_plans.api_history_pages(spark, data_root("odd")).collect()), key=repr)
+    assert without == with_broadcast
