@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.params import page_limit, page_limit_value, parse_query_int
+from clicktide.functions.params import MAX_PAGE, page_limit, page_limit_value, parse_query_int
 from clicktide.functions.text import initials, is_routable_slug
 from clicktide.operators.ordinals import running_count
 
@@ -137,6 +137,20 @@ def authorize_calls(calls: DataFrame, sessions: DataFrame, accounts: DataFrame)
 
 # Calling owners broadcast to the log scan at most (8 bytes each: 16 MB).
 MAX_BROADCAST_OWNERS = 2_000_000
+# Page rows (seq, ordinal, id: 24 bytes each) broadcast to the log scan at most: 96 MB.
+MAX_BROADCAST_PAGE_ROWS = 4_000_000
+
+
+def page_events(pages: DataFrame, log: DataFrame, cols: list, page_bound: int) -> DataFrame:
+    """Join page rows (seq, ordinal, id) to the log's ``cols`` by id.
+
+    ``page_bound`` is an upper bound on the page rows known from the input (calls
+    times the page size). Under MAX_BROADCAST_PAGE_ROWS the pages are broadcast, so
+    the log is only scanned and probed, never shuffled to fetch a few rows per call;
+    beyond it the join shuffles both sides by id (unique, so evenly spread).
+    """
+    side = F.broadcast(pages) if page_bound <= MAX_BROADCAST_PAGE_ROWS else pages
+    return log.select(*cols).join(side, "id")
 
 
 def history_pages(calls: DataFrame, log: DataFrame, block: int = 1 << 16) -> DataFrame:
@@ -191,7 +205,8 @@ def event_history(log: DataFrame, cursors: DataFrame, limit: int = 50) -> DataFr
         F.lit(page_limit_value(limit)).cast("long").alias("page_size"),
     )
     pages = history_pages(calls, log)
-    return pages.join(log.select(*HISTORY_FIELDS), "id").select(
+    bound = cursors.count() * page_limit_value(limit)
+    return page_events(pages, log, HISTORY_FIELDS, bound).select(
         *HISTORY_FIELDS, F.col("ordinal").alias("_o"), F.col("seq").alias("_owner")
     ).withColumn(
         "rank", F.row_number().over(Window.partitionBy("_owner").orderBy("_o"))
@@ -242,7 +257,8 @@ def history_json(calls: DataFrame, log: DataFrame) -> DataFrame:
     payload = log.select(
         "id", F.struct(*[F.col(c).alias(k) for k, c in JSON_FIELDS], rfc3339_utc(F.col("event_time")).alias("EventTime")).alias("doc")
     )
-    docs = pages.join(payload, "id").groupBy("seq").agg(
+    bound = authorized.count() * MAX_PAGE
+    docs = page_events(pages, payload, ["id", "doc"], bound).groupBy("seq").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("ordinal", "doc"))), lambda e: e["doc"]).alias("events"),
         F.max_by("id", "ordinal").alias("last_id"),
     )

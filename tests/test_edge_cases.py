@@ -220,7 +220,12 @@ def test_history_pages_without_owner_broadcast(spark, monkeypatch):
     from clicktide.plans import reports as report_plans
     from conftest import data_root
 
-    with_broadcast = sorted(map(tuple, report_plans.api_history_pages(spark, data_root("odd")).collect()), key=repr)
+    def run():
+        pages = sorted(map(tuple, report_plans.api_history_pages(spark, data_root("odd")).collect()), key=repr)
+        docs = sorted(map(tuple, report_plans.export_history_json(spark, data_root("odd")).collect()), key=repr)
+        return pages, docs
+
+    with_broadcast = run()
     monkeypatch.setattr(reports, "MAX_BROADCAST_OWNERS", 0)
-    without = sorted(map(tuple, report_plans.api_history_pages(spark, data_root("odd")).collect()), key=repr)
-    assert without == with_broadcast
+    monkeypatch.setattr(reports, "MAX_BROADCAST_PAGE_ROWS", 0)
+    assert run() == with_broadcast
