@@ -7,9 +7,11 @@ Scale notes:
 * The links side of the admission join is a dimension; Catalyst broadcasts it
   when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and
   sort-merge joins otherwise, with AQE splitting a hot link's partition.
-* Deduplication is an aggregation (``min`` of a struct led by ``request_id``),
-  not a window, so a key that carries a third of all requests is combined
-  map-side before the shuffle instead of landing whole in one task.
+* The first arrival per key is ``row_number() == 1``, which Spark turns into a
+  WindowGroupLimit applied in every input partition before the shuffle; the
+  per-key report with ``copies`` is an aggregation (``min`` of a struct led by
+  ``request_id``). Either way a key carrying a third of all requests is reduced
+  map-side instead of landing whole in one task.
 * Repeated deliveries of a request id are identical rows; aggregations count
   ``distinct request_id`` instead of de-duplicating the raw table first, which
   would shuffle every full request row once more.
@@ -116,9 +118,11 @@ def new_events(enriched: DataFrame, log: DataFrame, probe_with_batch_keys: bool
 
     ``id`` is the request id; ``ingested_at`` is the time of writing.
     A whole table of requests is anti-joined with the log's keys directly (AQE
-    broadcasts the log side when it is small, else both sides shuffle once).
-    A small, cached micro-batch instead probes the log with its own keys
-    (``probe_with_batch_keys``), so the large log is only scanned, not shuffled.
+    broadcasts the log side when it is small, else both sides shuffle once; a
+    bucketed ``KeyIndex`` as ``log`` removes the log side's shuffle). A small
+    micro-batch may instead probe the log with its own keys
+    (``probe_with_batch_keys``): the batch is computed twice, but the large log
+    is only scanned, never shuffled.
     """
     firsts = first_arrivals(enriched)
     if probe_with_batch_keys:

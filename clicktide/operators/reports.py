@@ -26,6 +26,12 @@ HISTORY_FIELDS = [
 
 
 def top_per_group(df: DataFrame, group: str, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
+    """The first k rows per group in ``order`` with their 1-based ``rank``.
+
+    Spark limits each input partition to k rows per group before the shuffle
+    (WindowGroupLimit) for k up to ``spark.sql.optimizer.windowGroupLimitThreshold``,
+    which ``clicktide.session.configure`` raises to cover every k used here.
+    """
     w = Window.partitionBy(group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)
 

@@ -15,6 +15,8 @@ All outputs are keyed by batch id (a replayed batch rewrites its own
 partition) and grow with the batch only. The rollup tables sum them: clicks
 add up across batches, visitor counts add up because no key is emitted twice,
 and the top link and highest id are taken over the summed per-link counts.
+The two queries checkpoint separately; if one stops early, the tables lag on
+its side until it resumes, and both converge to the same final result.
 """
 
 from __future__ import annotations
