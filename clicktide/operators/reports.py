@@ -159,7 +159,7 @@ def page_events(pages: DataFrame, log: DataFrame, cols: list, page_bound: int) -
     return log.select(*cols).join(side, "id")
 
 
-def history_pages(calls: DataFrame, log: DataFrame, block: int = 1 << 16) -> DataFrame:
+def history_pages(calls: DataFrame, log: DataFrame, block: int = 1 << 16, authorized_calls: int | None = None) -> DataFrame:
     """Page of each authorized call: the caller's events with id > after, ascending, at most page_size.
 
     Pairing every call with all of its owner's events would be quadratic for a
@@ -170,15 +170,18 @@ def history_pages(calls: DataFrame, log: DataFrame, block: int = 1 << 16) -> Dat
     its (owner, ordinal) and every call into the page_size ordinals it wants; a
     window over (owner, ordinal) then hands each call row the event id at that
     ordinal. The ordinal pass runs once and nothing is collected per owner.
-    Returns (seq, ordinal, id) rows of the pages.
+    Returns (seq, ordinal, id) rows of the pages. ``authorized_calls`` (the number
+    of calls with a caller, counted if not given) bounds the calling owners.
     """
     authorized = calls.filter(F.col("user_id").isNotNull())
+    if authorized_calls is None:
+        authorized_calls = authorized.count()
     events = log.select("user_id", "id")
-    # Restrict the log to calling owners only when their set is proven small enough to
-    # broadcast; otherwise every owner's events take part (pages still pick callers only).
-    # Either way the log is never shuffled by owner, so a hot owner stays spread out.
-    owners = authorized.select("user_id").distinct()
-    if owners.count() <= MAX_BROADCAST_OWNERS:
+    # Restrict the log to calling owners only when their set (at most one per authorized
+    # call) is proven small enough to broadcast; otherwise every owner's events take part
+    # (pages still pick callers only). Either way the log is never shuffled by owner.
+    if authorized_calls <= MAX_BROADCAST_OWNERS:
+        owners = authorized.select("user_id").distinct()
         events = events.join(F.broadcast(owners), "user_id", "left_semi")
     marks = events.select(
         "user_id", F.col("id").alias("pos"), F.lit(0).alias("kind"),
@@ -210,8 +213,9 @@ def event_history(log: DataFrame, cursors: DataFrame, limit: int = 50) -> DataFr
         F.col("user_id").alias("seq"), "user_id", F.col("after_id").alias("after"),
         F.lit(page_limit_value(limit)).cast("long").alias("page_size"),
     )
-    pages = history_pages(calls, log)
-    bound = cursors.count() * page_limit_value(limit)
+    n_cursors = cursors.count()
+    pages = history_pages(calls, log, authorized_calls=n_cursors)
+    bound = n_cursors * page_limit_value(limit)
     return page_events(pages, log, HISTORY_FIELDS, bound).select(
         *HISTORY_FIELDS, F.col("ordinal").alias("_o"), F.col("seq").alias("_owner")
     ).withColumn(
@@ -259,11 +263,12 @@ JSON_FIELDS = [
 def history_json(calls: DataFrame, log: DataFrame) -> DataFrame:
     """The API document of every authorized call: {"events": [...] or null, "next_after": n}."""
     authorized = calls.filter(F.col("user_id").isNotNull())
-    pages = history_pages(calls, log)
+    n_authorized = authorized.count()
+    pages = history_pages(calls, log, authorized_calls=n_authorized)
     payload = log.select(
         "id", F.struct(*[F.col(c).alias(k) for k, c in JSON_FIELDS], rfc3339_utc(F.col("event_time")).alias("EventTime")).alias("doc")
     )
-    bound = authorized.count() * MAX_PAGE
+    bound = n_authorized * MAX_PAGE
     docs = page_events(pages, payload, ["id", "doc"], bound).groupBy("seq").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("ordinal", "doc"))), lambda e: e["doc"]).alias("events"),
         F.max_by("id", "ordinal").alias("last_id"),
