@@ -8,6 +8,7 @@ batch N's files and nothing else: the sink is idempotent per batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -39,12 +40,15 @@ class BatchTable:
         self.schema = schema
         self.partition_by = partition_by
         self.sort_by = sort_by
-        self.spark.createDataFrame([], with_batch(schema)).write.mode("append").partitionBy(
-            *partition_by, BATCH
-        ).parquet(path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(with_batch(self.schema)).parquet(self.path)
+        """All rows written so far; a folder no batch has written yet reads as empty."""
+        try:
+            return self.spark.read.schema(with_batch(self.schema)).parquet(self.path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return self.spark.createDataFrame([], with_batch(self.schema))
 
     def before(self, batch_id: int) -> DataFrame:
         """Rows written by earlier micro-batches."""
