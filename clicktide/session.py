@@ -25,6 +25,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def configure_streaming(spark: SparkSession) -> SparkSession:
+    """State of streaming queries goes to RocksDB (on local disk, checkpointed by
+    changelog) instead of executor heap, unless the session chose a provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(key, ROCKSDB_STATE_STORE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    return spark
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "clicktide") -> SparkSession:
     """A local session for tests, examples and benchmarks (no web UI)."""
     spark = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clicktide.schemas import CLICK_LOG
+from clicktide.session import configure_streaming
 from clicktide.streaming.sinks import BatchTable
 
 COUNT_SCHEMA = StructType([StructField("link_id", LongType(), True), StructField("clicks", LongType(), True)])
@@ -28,6 +29,7 @@ class LinkCounterStream:
         self.counts.write(changed, batch_id)
 
     def start(self, log_path: str, trigger_once: bool = True, max_files_per_trigger: int | None = None):
+        configure_streaming(self.spark)
         reader = self.spark.readStream.schema(CLICK_LOG)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

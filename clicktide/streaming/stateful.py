@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from clicktide.schemas import CLICK_LOG
+from clicktide.session import configure_streaming
 from clicktide.streaming.sinks import BatchTable
 
 LATENESS = "4 days"
@@ -83,6 +84,7 @@ class StatefulRollupStream:
 
     def start(self, log_path: str, trigger_once: bool = True, max_files_per_trigger: int | None = None):
         """Start both queries and return them."""
+        configure_streaming(self.spark)
 
         def source():
             reader = self.spark.readStream.schema(CLICK_LOG)
