@@ -96,3 +96,75 @@ class BatchTable:
 def rank_within(df: DataFrame, group: str, order, k: int) -> DataFrame:
     w = Window.partitionBy(group).orderBy(order)
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
+
+
+class FoldedTable:
+    """Per-batch increments whose current value per key is an associative fold
+    (sums, maxima, minima), compacted every ``every`` batches.
+
+    Increments go to ``<path>/batches`` (one partition per batch). Every
+    ``every``-th batch also writes the fold of everything up to it to
+    ``<path>/compacted`` partition ``upto=N``; a partition appears only when its
+    write commits. Readers fold the newest compacted partition with the
+    increments after it, so reads stay proportional to the batches since the
+    last compaction. Replaying batch N recomputes the same increments and the
+    same fold, so it neither loses nor double-counts anything; earlier partitions
+    are left in place.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                 folds: dict[str, str], every: int = 100):
+        self.spark = spark
+        self.keys = keys
+        self.folds = folds
+        self.every = every
+        self.schema = schema
+        self.batches = BatchTable(spark, f"{path.rstrip('/')}/batches", schema)
+        compacted_schema = StructType(list(schema.fields) + [StructField("upto", LongType(), True)])
+        self.compacted_path = f"{path.rstrip('/')}/compacted"
+        self.compacted_schema = compacted_schema
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        aggs = [getattr(F, fn)(col).alias(col) for col, fn in self.folds.items()]
+        return rows.groupBy(*self.keys).agg(*aggs).select(*self.schema.fieldNames())
+
+    def _compacted(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.compacted_schema).parquet(self.compacted_path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return self.spark.createDataFrame([], self.compacted_schema)
+
+    def _state(self, upto: int | None) -> DataFrame:
+        """Fold of all increments with batch id <= upto (all when None)."""
+        compacted = self._compacted()
+        if upto is not None:
+            compacted = compacted.filter(F.col("upto") <= upto)
+        base_id = compacted.select(F.max("upto")).first()[0]
+        increments = self.batches.read()
+        if upto is not None:
+            increments = increments.filter(F.col(BATCH) <= upto)
+        if base_id is None:
+            rows = increments.drop(BATCH)
+        else:
+            base = compacted.filter(F.col("upto") == base_id).drop("upto")
+            rows = base.unionByName(increments.filter(F.col(BATCH) > base_id).drop(BATCH))
+        return self._fold(rows)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        self.batches.write(df, batch_id)
+        if self.every and batch_id > 0 and batch_id % self.every == 0:
+            folded = self._state(batch_id - 1).unionByName(self.batches.of(batch_id).drop(BATCH))
+            (
+                self._fold(folded)
+                .withColumn("upto", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("upto")
+                .parquet(self.compacted_path)
+            )
+
+    def current(self) -> DataFrame:
+        """Current value per key."""
+        return self._state(None)

@@ -12,7 +12,8 @@ Two queries read the click log:
   highest event id, and per (link, hour), with the owner.
 
 All outputs are keyed by batch id (a replayed batch rewrites its own
-partition) and grow with the batch only. The rollup tables sum them: clicks
+partition) and grow with the batch only; every ``compact_every`` batches their
+fold is compacted so reads stay short. The rollup tables sum them: clicks
 add up across batches, visitor counts add up because no key is emitted twice,
 and the top link and highest id are taken over the summed per-link counts.
 The two queries checkpoint separately; if one stops early, the tables lag on
@@ -27,7 +28,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from clicktide.schemas import CLICK_LOG
 from clicktide.session import configure_streaming
-from clicktide.streaming.sinks import BatchTable
+from clicktide.streaming.sinks import FoldedTable
 
 LATENESS = "4 days"
 
@@ -60,13 +61,24 @@ HOUR_ADDS = StructType(
 
 
 class StatefulRollupStream:
-    def __init__(self, spark: SparkSession, out_dir: str, lateness: str = LATENESS):
+    def __init__(self, spark: SparkSession, out_dir: str, lateness: str = LATENESS, compact_every: int = 100):
+        """``compact_every``: fold the per-batch increments into one compacted copy
+        every so many batches, so reads never walk the whole history of batches."""
         self.spark = spark
         self.lateness = lateness
         self.out_dir = out_dir.rstrip("/")
-        self.visitors = BatchTable(spark, f"{self.out_dir}/visitor_adds", VISITOR_ADDS)
-        self.day_links = BatchTable(spark, f"{self.out_dir}/day_link_adds", DAY_LINK_ADDS)
-        self.hours = BatchTable(spark, f"{self.out_dir}/hour_adds", HOUR_ADDS)
+        self.visitors = FoldedTable(
+            spark, f"{self.out_dir}/visitor_adds", VISITOR_ADDS, ["scope", "key", "bucket"],
+            {"new_visitors": "sum"}, compact_every,
+        )
+        self.day_links = FoldedTable(
+            spark, f"{self.out_dir}/day_link_adds", DAY_LINK_ADDS, ["user_id", "date", "link_id"],
+            {"clicks": "sum", "max_id": "max", "written_at": "min"}, compact_every,
+        )
+        self.hours = FoldedTable(
+            spark, f"{self.out_dir}/hour_adds", HOUR_ADDS, ["link_id", "hour"],
+            {"user_id": "min", "clicks": "sum"}, compact_every,
+        )
 
     def _visitor_batch(self, first_seen: DataFrame, batch_id: int) -> None:
         adds = first_seen.groupBy("scope", "key", "bucket").agg(F.count("*").alias("new_visitors"))
@@ -121,15 +133,15 @@ class StatefulRollupStream:
             query.awaitTermination()
 
     def _visitors(self, scope: str, names: tuple[str, str]) -> DataFrame:
-        rows = self.visitors.read().filter(F.col("scope") == scope)
+        rows = self.visitors.current().filter(F.col("scope") == scope)
         bucket = F.to_date("bucket") if scope == "day" else F.col("bucket")
-        return rows.groupBy(F.col("key").alias(names[0]), bucket.alias(names[1])).agg(
-            F.sum("new_visitors").alias("unique_visitors")
+        return rows.select(
+            F.col("key").alias(names[0]), bucket.alias(names[1]), F.col("new_visitors").alias("unique_visitors")
         )
 
     def _per_day(self) -> DataFrame:
-        per_link = self.day_links.read().groupBy("user_id", "date", "link_id").agg(
-            F.sum("clicks").alias("n"), F.max("max_id").alias("max_id"), F.min("written_at").alias("first_written")
+        per_link = self.day_links.current().select(
+            "user_id", "date", "link_id", F.col("clicks").alias("n"), "max_id", F.col("written_at").alias("first_written")
         )
         folded = per_link.groupBy("user_id", "date").agg(
             F.sum("n").alias("total_clicks"),
@@ -158,9 +170,7 @@ class StatefulRollupStream:
         )
 
     def hourly_table(self) -> DataFrame:
-        clicks = self.hours.read().groupBy("link_id", "hour").agg(
-            F.min("user_id").alias("user_id"), F.sum("clicks").alias("click_count")
-        )
+        clicks = self.hours.current().select("link_id", "hour", "user_id", F.col("clicks").alias("click_count"))
         return clicks.join(self._visitors("hour", ("link_id", "hour")), ["link_id", "hour"], "left").select(
             "user_id", "link_id", "hour", "click_count",
             F.coalesce("unique_visitors", F.lit(0)).cast("long").alias("unique_visitors"),

@@ -205,11 +205,30 @@ def test_stateful_rollup_stream_matches_batch_across_restart(spark, scratch, tab
     paths = _split(f"{root}/click_log.parquet", f"{scratch}/parts", "id", 5)
     live = f"{scratch}/live"
     _stage(paths, live, 2)
-    StatefulRollupStream(spark, f"{scratch}/out").run_available(live, max_files_per_trigger=1)
+    StatefulRollupStream(spark, f"{scratch}/out", compact_every=2).run_available(live, max_files_per_trigger=1)
     _stage(paths, live, 5)
-    job = StatefulRollupStream(spark, f"{scratch}/out")
+    job = StatefulRollupStream(spark, f"{scratch}/out", compact_every=2)
     job.run_available(live, max_files_per_trigger=1)
-    assert job.visitors.read().select("batch_id").distinct().count() >= 3
+    assert job.visitors.batches.read().select("batch_id").distinct().count() >= 3
+    assert job.day_links._compacted().select("upto").distinct().count() >= 1
     _same(job.daily_table(), rollup_ops.daily_owner_rollup(log), drop=("updated_at",))
     _same(job.snapshot_table(), rollup_ops.daily_snapshot_rollup(log), drop=("created_at",))
     _same(job.hourly_table(), rollup_ops.hourly_link_rollup(log), drop=("updated_at",))
+
+
+def test_folded_table_compaction_is_replay_safe(spark, scratch):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from clicktide.streaming.sinks import FoldedTable
+
+    schema = StructType([StructField("k", LongType()), StructField("n", LongType()), StructField("m", LongType())])
+    table = FoldedTable(spark, f"{scratch}/t", schema, ["k"], {"n": "sum", "m": "max"}, every=2)
+    batches = [[(1, 1, 5), (2, 1, 1)], [(1, 2, 3)], [(2, 4, 9), (3, 1, 1)], [(1, 1, 7)], [(3, 2, 0)]]
+    for batch_id, rows in enumerate(batches):
+        table.write(spark.createDataFrame(rows, schema), batch_id)
+        if batch_id == 2:
+            # The batch that compacted is delivered again.
+            table.write(spark.createDataFrame(rows, schema), batch_id)
+    got = {r.k: (r.n, r.m) for r in table.current().collect()}
+    assert got == {1: (4, 7), 2: (5, 9), 3: (3, 1)}
+    assert sorted(r.upto for r in table._compacted().select("upto").distinct().collect()) == [2, 4]
