@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StructField, Stru
 from clicktide.operators import ingest as ops
 from clicktide.schemas import CLICK_LOG, TRACK_REQUESTS
 from clicktide.sources.key_index import KeyIndex
-from clicktide.streaming.sinks import BatchTable
+from clicktide.streaming.sinks import BatchTable, FoldedTable
 
 EVENT_SCHEMA = StructType(list(CLICK_LOG.fields) + [StructField("event_date", DateType(), True)])
 DELTA_SCHEMA = StructType([StructField("link_id", LongType(), True), StructField("added", LongType(), True)])
@@ -60,7 +60,7 @@ class ClickIngestStream:
                 key_index.load_log(stored_log)
         self.key_index = key_index
         self.events = BatchTable(spark, f"{self.out_dir}/events", EVENT_SCHEMA, ("event_date",), ("user_id", "id"))
-        self.deltas = BatchTable(spark, f"{self.out_dir}/counter_deltas", DELTA_SCHEMA)
+        self.deltas = FoldedTable(spark, f"{self.out_dir}/counter_deltas", DELTA_SCHEMA, ["link_id"], {"added": "sum"})
         self.outcomes = BatchTable(spark, f"{self.out_dir}/outcomes", OUTCOME_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -105,7 +105,7 @@ class ClickIngestStream:
 
     def link_counters(self, links: DataFrame) -> DataFrame:
         """Lifetime counters: stored counter plus every batch's new events."""
-        return ops.add_to_counters(links, self.deltas.read().groupBy("link_id").agg(F.sum("added").alias("added")))
+        return ops.add_to_counters(links, self.deltas.current())
 
     def outcome_counts(self) -> DataFrame:
         rows = self.outcomes.read()
