@@ -130,8 +130,10 @@ def run_daily_rollup(spark: SparkSession, log: DataFrame, tables_dir: str, day:
         day_log = recovery.log_for_dates(log, day, day)
         fresh = rollups.daily_owner_rollup(day_log)
         snaps = rollups.daily_snapshot_rollup(day_log)
-        stored = _stored_or_empty(spark, daily_path, OWNER_DAILY_STATS)
-        stored_snaps = _stored_or_empty(spark, snap_path, DAY_SNAPSHOTS)
+        # The run touches one date: read only that partition of the stored tables.
+        the_day = F.lit(day).cast("date")
+        stored = _stored_or_empty(spark, daily_path, OWNER_DAILY_STATS).filter(F.col("date") == the_day)
+        stored_snaps = _stored_or_empty(spark, snap_path, DAY_SNAPSHOTS).filter(F.col("snapshot_date") == the_day)
         inserted, updated = _counts(stored, fresh, DAILY_KEYS)
         sinks.replace_partitions(_upsert_dates(stored, fresh, DAILY_KEYS, "date"), daily_path, ("date",))
         merged_snaps = _upsert_dates(stored_snaps, snaps, SNAPSHOT_KEYS, "snapshot_date", keep=("created_at",))
@@ -154,7 +156,8 @@ def run_hourly_rollup(spark: SparkSession, log: DataFrame, tables_dir: str, hour
     try:
         window = rollups.clicks_in_window(log, f"{start}+00:00", f"{start + dt.timedelta(hours=1)}+00:00")
         fresh = rollups.hourly_link_rollup(window).withColumn("hour_date", F.to_date("hour"))
-        stored = _stored_or_empty(spark, path, HOURLY_STORED)
+        the_day = F.lit(start.date().isoformat()).cast("date")
+        stored = _stored_or_empty(spark, path, HOURLY_STORED).filter(F.col("hour_date") == the_day)
         inserted, updated = _counts(stored, fresh, HOURLY_KEYS)
         sinks.replace_partitions(_upsert_dates(stored, fresh, HOURLY_KEYS, "hour_date"), path, ("hour_date",))
         _audit(spark, runs_path, "hourly_aggregator", start.date().isoformat(), "succeeded", inserted, updated, started)
