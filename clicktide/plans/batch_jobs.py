@@ -107,8 +107,9 @@ def _upsert_dates(stored: DataFrame, fresh: DataFrame, keys: list[str], date_col
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """New content of the dates ``fresh`` touches: stored rows of those dates with
     fresh keys replaced (``keep`` columns retain their stored values)."""
-    dates = fresh.select(date_col).distinct()
-    touched = stored.join(dates, date_col, "left_semi")
+    # The touched dates (at most one per day of the fresh range) prune the stored partitions.
+    dates = [r[0] for r in fresh.select(date_col).distinct().collect()]
+    touched = stored.filter(F.col(date_col).isin(*dates)) if dates else stored.limit(0)
     return recovery.upsert(touched, fresh.select(*stored.columns), keys, keep)
 
 
