@@ -104,11 +104,12 @@ def _audit(spark: SparkSession, runs_path: str, worker: str, run_date: str, stat
 
 
 def _upsert_dates(stored: DataFrame, fresh: DataFrame, keys: list[str], date_col: str,
-                  keep: tuple[str, ...] = ()) -> DataFrame:
+                  keep: tuple[str, ...] = (), dates: list | None = None) -> DataFrame:
     """New content of the dates ``fresh`` touches: stored rows of those dates with
     fresh keys replaced (``keep`` columns retain their stored values)."""
     # The touched dates (at most one per day of the fresh range) prune the stored partitions.
-    dates = [r[0] for r in fresh.select(date_col).distinct().collect()]
+    if dates is None:
+        dates = [r[0] for r in fresh.select(date_col).distinct().collect()]
     touched = stored.filter(F.col(date_col).isin(*dates)) if dates else stored.limit(0)
     return recovery.upsert(touched, fresh.select(*stored.columns), keys, keep)
 
@@ -127,22 +128,33 @@ def run_daily_rollup(spark: SparkSession, log: DataFrame, tables_dir: str, day:
     retention to the appended log at ``log_dir`` (when given)."""
     started = dt.datetime.now(dt.timezone.utc)
     daily_path, snap_path, runs_path = (f"{tables_dir}/{n}" for n in ("daily", "snapshots", "worker_runs"))
+    per_day = None
     try:
         day_log = recovery.log_for_dates(log, day, day)
-        fresh = rollups.daily_owner_rollup(day_log)
-        snaps = rollups.daily_snapshot_rollup(day_log)
+        # One owner-day aggregate feeds the counts and both tables; it is one row per
+        # owner of that day, so it is cached for the run instead of recomputed.
+        per_day = rollups.owner_day_aggregates(day_log).persist()
+        fresh = rollups.as_daily_rows(per_day)
+        snaps = rollups.as_snapshot_rows(per_day)
         # The run touches one date: read only that partition of the stored tables.
         the_day = F.lit(day).cast("date")
         stored = _stored_or_empty(spark, daily_path, OWNER_DAILY_STATS).filter(F.col("date") == the_day)
         stored_snaps = _stored_or_empty(spark, snap_path, DAY_SNAPSHOTS).filter(F.col("snapshot_date") == the_day)
         inserted, updated = _counts(stored, fresh, DAILY_KEYS)
-        sinks.replace_partitions(_upsert_dates(stored, fresh, DAILY_KEYS, "date"), daily_path, ("date",))
-        merged_snaps = _upsert_dates(stored_snaps, snaps, SNAPSHOT_KEYS, "snapshot_date", keep=("created_at",))
+        the_date = [dt.date.fromisoformat(day)]
+        merged = _upsert_dates(stored, fresh, DAILY_KEYS, "date", dates=the_date)
+        sinks.replace_partitions(merged, daily_path, ("date",))
+        merged_snaps = _upsert_dates(
+            stored_snaps, snaps, SNAPSHOT_KEYS, "snapshot_date", keep=("created_at",), dates=the_date
+        )
         sinks.replace_partitions(merged_snaps, snap_path, ("snapshot_date",))
         _audit(spark, runs_path, "daily_aggregator", day, "succeeded", inserted, updated, started)
     except Exception as err:
         _audit(spark, runs_path, "daily_aggregator", day, "failed", 0, 0, started, str(err))
         raise
+    finally:
+        if per_day is not None:
+            per_day.unpersist()
     result = {"date": day, "rows_inserted": inserted, "rows_updated": updated}
     if retention_as_of and log_dir:
         result["expired"] = sweep_retention(spark, log_dir, retention_as_of, retention_days)
@@ -154,17 +166,22 @@ def run_hourly_rollup(spark: SparkSession, log: DataFrame, tables_dir: str, hour
     started = dt.datetime.now(dt.timezone.utc)
     path, runs_path = f"{tables_dir}/hourly", f"{tables_dir}/worker_runs"
     start = dt.datetime.fromisoformat(hour)
+    fresh = None
     try:
         window = rollups.clicks_in_window(log, f"{start}+00:00", f"{start + dt.timedelta(hours=1)}+00:00")
-        fresh = rollups.hourly_link_rollup(window).withColumn("hour_date", F.to_date("hour"))
+        fresh = rollups.hourly_link_rollup(window).withColumn("hour_date", F.to_date("hour")).persist()
         the_day = F.lit(start.date().isoformat()).cast("date")
         stored = _stored_or_empty(spark, path, HOURLY_STORED).filter(F.col("hour_date") == the_day)
         inserted, updated = _counts(stored, fresh, HOURLY_KEYS)
-        sinks.replace_partitions(_upsert_dates(stored, fresh, HOURLY_KEYS, "hour_date"), path, ("hour_date",))
+        merged = _upsert_dates(stored, fresh, HOURLY_KEYS, "hour_date", dates=[start.date()])
+        sinks.replace_partitions(merged, path, ("hour_date",))
         _audit(spark, runs_path, "hourly_aggregator", start.date().isoformat(), "succeeded", inserted, updated, started)
     except Exception as err:
         _audit(spark, runs_path, "hourly_aggregator", start.date().isoformat(), "failed", 0, 0, started, str(err))
         raise
+    finally:
+        if fresh is not None:
+            fresh.unpersist()
     return {"hour": hour, "rows_inserted": inserted, "rows_updated": updated}
 
 
