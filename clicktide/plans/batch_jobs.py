@@ -214,20 +214,27 @@ def rebuild_daily_range(spark: SparkSession, log: DataFrame, tables_dir: str, st
     while day <= dt.date.fromisoformat(end):
         dates.append(day.isoformat())
         day += dt.timedelta(days=1)
+    # Aggregates of the range (one row per owner-day and per link-hour) are cached:
+    # each feeds a write and the check for emptied dates.
+    per_day = rollups.owner_day_aggregates(span).persist()
+    hourly = rollups.hourly_link_rollup(span).withColumn("hour_date", F.to_date("hour")).persist()
     targets = [
-        (f"{tables_dir}/daily", "date", OWNER_DAILY_STATS, rollups.daily_owner_rollup(span)),
-        (f"{tables_dir}/snapshots", "snapshot_date", DAY_SNAPSHOTS, rollups.daily_snapshot_rollup(span)),
-        (f"{tables_dir}/hourly", "hour_date", HOURLY_STORED,
-         rollups.hourly_link_rollup(span).withColumn("hour_date", F.to_date("hour"))),
+        (f"{tables_dir}/daily", "date", OWNER_DAILY_STATS, rollups.as_daily_rows(per_day)),
+        (f"{tables_dir}/snapshots", "snapshot_date", DAY_SNAPSHOTS, rollups.as_snapshot_rows(per_day)),
+        (f"{tables_dir}/hourly", "hour_date", HOURLY_STORED, hourly),
     ]
-    for path, col, schema, fresh in targets:
-        fresh = fresh.select(*schema.fieldNames())
-        sinks.replace_partitions(fresh, path, (col,))
-        # At most one value per day of the range reaches the driver.
-        filled = {r[0].isoformat() for r in fresh.select(col).distinct().collect()}
-        for d in dates:
-            if d not in filled:
-                sinks.empty_partition(spark, path, col, d, schema)
+    try:
+        for path, col, schema, fresh in targets:
+            fresh = fresh.select(*schema.fieldNames())
+            sinks.replace_partitions(fresh, path, (col,))
+            # At most one value per day of the range reaches the driver.
+            filled = {r[0].isoformat() for r in fresh.select(col).distinct().collect()}
+            for d in dates:
+                if d not in filled:
+                    sinks.empty_partition(spark, path, col, d, schema)
+    finally:
+        per_day.unpersist()
+        hourly.unpersist()
 
 
 def sweep_retention(spark: SparkSession, log_dir: str, as_of: str, days: int = recovery.RETENTION_DAYS) -> int:
