@@ -218,9 +218,17 @@ def rebuild_daily_range(spark: SparkSession, log: DataFrame, tables_dir: str, st
     # each feeds a write and the check for emptied dates.
     per_day = rollups.owner_day_aggregates(span).persist()
     hourly = rollups.hourly_link_rollup(span).withColumn("hour_date", F.to_date("hour")).persist()
+    # Rebuilt snapshots keep the created_at of an existing snapshot of the same owner-day.
+    snap_path = f"{tables_dir}/snapshots"
+    prior = _stored_or_empty(spark, snap_path, DAY_SNAPSHOTS).filter(
+        recovery.in_dates("snapshot_date", start, end)
+    ).select(*SNAPSHOT_KEYS, F.col("created_at").alias("_prior_created_at"))
+    snaps = rollups.as_snapshot_rows(per_day).join(prior, SNAPSHOT_KEYS, "left").withColumn(
+        "created_at", F.coalesce("_prior_created_at", "created_at")
+    )
     targets = [
         (f"{tables_dir}/daily", "date", OWNER_DAILY_STATS, rollups.as_daily_rows(per_day)),
-        (f"{tables_dir}/snapshots", "snapshot_date", DAY_SNAPSHOTS, rollups.as_snapshot_rows(per_day)),
+        (snap_path, "snapshot_date", DAY_SNAPSHOTS, snaps),
         (f"{tables_dir}/hourly", "hour_date", HOURLY_STORED, hourly),
     ]
     try:

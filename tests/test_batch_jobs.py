@@ -12,7 +12,7 @@ from clicktide.operators import ingest as ingest_ops
 from clicktide.operators import rollups
 from clicktide.plans import batch_jobs
 from clicktide.plans.common import Tables
-from clicktide.schemas import CLICK_LOG, OWNER_DAILY_STATS, WORKER_RUNS
+from clicktide.schemas import CLICK_LOG, DAY_SNAPSHOTS, OWNER_DAILY_STATS, WORKER_RUNS
 from clicktide.sources import sinks
 from conftest import data_root
 from oracle import spark_rows
@@ -181,3 +181,17 @@ def test_ingest_with_key_index_matches_plain_run(spark, scratch):
     a = sinks.read_stored(spark, f"{scratch}/a/events", CLICK_LOG)
     b = sinks.read_stored(spark, f"{scratch}/b/events", CLICK_LOG)
     assert _rows(a, ("ingested_at",)) == _rows(b, ("ingested_at",))
+
+
+def test_rebuild_keeps_snapshot_creation_time(spark, scratch):
+    day = dt.datetime(2026, 5, 2, 9, 30)
+    log = spark.createDataFrame([_event(1, 5, 50, "a", day), _event(2, 6, 51, "b", day)], CLICK_LOG)
+    tables = f"{scratch}/tables"
+    first = dt.datetime(2026, 5, 3, 0, 0)
+    stored = spark.createDataFrame([(5, dt.date(2026, 5, 2), 9, 9, 50, 1, first)], DAY_SNAPSHOTS)
+    sinks.replace_partitions(stored, f"{tables}/snapshots", ("snapshot_date",))
+    batch_jobs.rebuild_daily_range(spark, log, tables, "2026-05-01", "2026-05-02")
+    got = {r.user_id: (r.total_clicks, r.source_event_max_id, r.created_at)
+           for r in sinks.read_stored(spark, f"{tables}/snapshots", DAY_SNAPSHOTS).collect()}
+    assert got[5] == (1, 1, first)
+    assert got[6][:2] == (1, 2) and got[6][2] != first
