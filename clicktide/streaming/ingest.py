@@ -2,11 +2,14 @@
 
 Each micro-batch is admitted, enriched and deduplicated against the stored
 log plus every event appended by earlier micro-batches, so deduplication has
-no time limit (a key seen days earlier is still dropped). Per batch it writes
-three outputs keyed by batch id:
+no time limit (a key seen days earlier is still dropped). Logged keys live in
+a bucketed key index (loaded once from the stored log, then one partition per
+batch), so that join reads keys bucket by bucket instead of shuffling them.
+Per batch it writes three outputs keyed by batch id:
 
 * ``events``: the new events, partitioned by event date;
-* ``counter_deltas``: new events per link, read back from ``events``;
+* ``counter_deltas``: new events per link, read back from ``events`` (folded
+  and compacted every 100 batches);
 * ``outcomes``: each admitted request id the stream has not counted before,
   with its request hour and whether it was ingested.
 
