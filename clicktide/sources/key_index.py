@@ -11,6 +11,11 @@ exchange at all.
 The table is partitioned by ``batch_id`` (the stored log's keys are batch
 -1): a batch reads only the keys of earlier batches, and writing its keys
 replaces just its own partition, so a replayed batch sees and writes the same.
+Every ``compact_every`` batches the keys of all batches so far are written once
+more into a single partition (id -(N+2) for batch N); later batches read that
+partition plus the few after it, in the same bucketed table, so the join still
+needs no exchange and the number of partitions read stays bounded. Earlier
+partitions are left in place.
 """
 
 from __future__ import annotations
@@ -24,11 +29,19 @@ KEY = "idempotency_key"
 BASE_BATCH = -1
 
 
+def _compacted_id(upto: int) -> int:
+    """Partition id holding every key of batches up to ``upto`` (below the stored log's -1)."""
+    return -(upto + 2)
+
+
 class KeyIndex:
-    def __init__(self, spark: SparkSession, path: str, buckets: int):
+    def __init__(self, spark: SparkSession, path: str, buckets: int, compact_every: int = 100):
+        """``compact_every``: every so many batches, the keys of all batches so far are
+        rewritten into one partition, so a batch reads a bounded number of partitions."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
+        self.compact_every = compact_every
         self.table = "click_keys_" + hashlib.sha1(self.path.encode()).hexdigest()[:12]
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} ({KEY} STRING, batch_id BIGINT) USING parquet "
@@ -41,12 +54,31 @@ class KeyIndex:
             if "does not exist" not in str(err):
                 raise
 
+    def _compactions(self) -> list[int]:
+        """Batches up to which keys were compacted (from the catalog's partition list)."""
+        ids = [int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()]
+        return sorted(-i - 2 for i in ids if i <= _compacted_id(0))
+
     def keys_before(self, batch_id: int) -> DataFrame:
-        """Keys of the stored log and of every batch before ``batch_id``."""
-        return self.spark.table(self.table).filter(F.col("batch_id") < batch_id).select(KEY)
+        """Keys of the stored log and of every batch before ``batch_id``: the newest
+        compaction of batches before it plus the batches after that compaction."""
+        ids = F.col("batch_id")
+        done = [n for n in self._compactions() if n < batch_id]
+        if done:
+            last = done[-1]
+            keep = (ids == _compacted_id(last)) | ((ids > last) & (ids < batch_id))
+        else:
+            keep = (ids >= BASE_BATCH) & (ids < batch_id)
+        return self.spark.table(self.table).filter(keep).select(KEY)
+
+    def add_batch(self, keys: DataFrame, batch_id: int) -> None:
+        """Store a batch's new keys; every ``compact_every`` batches also compact."""
+        self.put(keys, batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.put(self.keys_before(batch_id + 1), _compacted_id(batch_id))
 
     def put(self, keys: DataFrame, batch_id: int) -> None:
-        """Store the keys a batch added, replacing that batch's earlier write if any."""
+        """Store keys as partition ``batch_id``, replacing that partition's earlier write if any."""
         rows = keys.select(KEY).withColumn("batch_id", F.lit(batch_id).cast("long"))
         # insertInto follows the session setting, not a write option; set it for this write only.
         conf = "spark.sql.sources.partitionOverwriteMode"

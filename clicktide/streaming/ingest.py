@@ -76,7 +76,7 @@ class ClickIngestStream:
         self.events.write(fresh.withColumn("event_date", F.to_date("event_time")), batch_id)
         written = self.events.of(batch_id)
         if self.key_index is not None:
-            self.key_index.put(written.select("idempotency_key"), batch_id)
+            self.key_index.add_batch(written.select("idempotency_key"), batch_id)
         self.deltas.write(written.groupBy("link_id").agg(F.count("*").alias("added")), batch_id)
         # Outcomes need only which requests were admitted and which of them became events.
         counted = self.outcomes.before(batch_id).select("request_id")

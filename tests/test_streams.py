@@ -136,7 +136,7 @@ def test_ingest_with_bucketed_key_index(spark, scratch):
 
     root = data_root("odd")
     t = Tables(spark, root)
-    index = KeyIndex(spark, f"{scratch}/keys", buckets=8)
+    index = KeyIndex(spark, f"{scratch}/keys", buckets=8, compact_every=1)
     index.load_log(t.click_log)
     paths = _split(f"{root}/track_requests.parquet", f"{scratch}/parts", "request_id", 3)
     live = f"{scratch}/live"
@@ -151,6 +151,7 @@ def test_ingest_with_bucketed_key_index(spark, scratch):
     fresh = ingest_ops.new_events(enriched, t.click_log)
     _same(job.appended_events(), fresh, drop=("ingested_at",))
     assert index.keys_before(10).count() == t.click_log.count() + fresh.count()
+    assert index._compactions() == [1, 2]
 
 
 def test_key_index_join_reads_buckets_without_exchange(spark, scratch):
