@@ -56,8 +56,7 @@ class KeyIndex:
 
     def _compactions(self) -> list[int]:
         """Batches up to which keys were compacted (from the catalog's partition list)."""
-        ids = [int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()]
-        return sorted(-i - 2 for i in ids if i <= _compacted_id(0))
+        return sorted(-i - 2 for i in self._partition_ids() if i <= _compacted_id(0))
 
     def keys_before(self, batch_id: int) -> DataFrame:
         """Keys of the stored log and of every batch before ``batch_id``: the newest
@@ -93,6 +92,9 @@ class KeyIndex:
         """Index the stored log's keys (as batch -1)."""
         self.put(log.select(KEY), BASE_BATCH)
 
+    def _partition_ids(self) -> list[int]:
+        return [int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()]
+
     def has_log(self) -> bool:
         """Whether the stored log's keys were indexed already (a restarted stream)."""
-        return not self.spark.table(self.table).filter(F.col("batch_id") == BASE_BATCH).limit(1).isEmpty()
+        return BASE_BATCH in self._partition_ids()
