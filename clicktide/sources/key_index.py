@@ -11,11 +11,12 @@ exchange at all.
 The table is partitioned by ``batch_id`` (the stored log's keys are batch
 -1): a batch reads only the keys of earlier batches, and writing its keys
 replaces just its own partition, so a replayed batch sees and writes the same.
-Every ``compact_every`` batches the keys of all batches so far are written once
-more into a single partition (id -(N+2) for batch N); later batches read that
-partition plus the few after it, in the same bucketed table, so the join still
-needs no exchange and the number of partitions read stays bounded. Earlier
-partitions are left in place.
+Every ``compact_every`` batches the keys of the batches since the previous
+compaction are written once more into one segment partition (id -(N+2) for
+batch N); later batches read the stored log's partition, the segments and the
+few batches after the last one, in the same bucketed table, so the join still
+needs no exchange and a batch reads a handful of partitions instead of one per
+batch. Earlier partitions are left in place.
 """
 
 from __future__ import annotations
@@ -59,22 +60,27 @@ class KeyIndex:
         return sorted(-i - 2 for i in self._partition_ids() if i <= _compacted_id(0))
 
     def keys_before(self, batch_id: int) -> DataFrame:
-        """Keys of the stored log and of every batch before ``batch_id``: the newest
-        compaction of batches before it plus the batches after that compaction."""
+        """Keys of the stored log and of every batch before ``batch_id``: the stored
+        log's partition, the segments compacted before it, and the batches since."""
         ids = F.col("batch_id")
         done = [n for n in self._compactions() if n < batch_id]
+        last = done[-1] if done else -1
+        keep = (ids == BASE_BATCH) | ((ids > last) & (ids < batch_id))
         if done:
-            last = done[-1]
-            keep = (ids == _compacted_id(last)) | ((ids > last) & (ids < batch_id))
-        else:
-            keep = (ids >= BASE_BATCH) & (ids < batch_id)
+            keep = keep | ids.isin(*[_compacted_id(n) for n in done])
         return self.spark.table(self.table).filter(keep).select(KEY)
 
     def add_batch(self, keys: DataFrame, batch_id: int) -> None:
-        """Store a batch's new keys; every ``compact_every`` batches also compact."""
+        """Store a batch's new keys; every ``compact_every`` batches, merge the batches
+        since the previous compaction into one segment (the stored log's partition is
+        never rewritten, so a compaction costs only the recent batches' keys)."""
         self.put(keys, batch_id)
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.put(self.keys_before(batch_id + 1), _compacted_id(batch_id))
+            earlier = [n for n in self._compactions() if n < batch_id]
+            since = earlier[-1] if earlier else -1
+            ids = F.col("batch_id")
+            recent = self.spark.table(self.table).filter((ids > since) & (ids <= batch_id)).select(KEY)
+            self.put(recent, _compacted_id(batch_id))
 
     def put(self, keys: DataFrame, batch_id: int) -> None:
         """Store keys as partition ``batch_id``, replacing that partition's earlier write if any."""
