@@ -12,3 +12,9 @@ def test_list_and_run(spark, scratch, capsys):
     run.main(["daily_owner_rollup", data_root("sf0.01"), f"{scratch}/daily"])
     written = spark.read.parquet(f"{scratch}/daily")
     assert written.count() == rollups.daily_owner_rollup(spark, data_root("sf0.01")).count()
+
+
+def test_explain_prints_plan(spark, capsys):
+    run.main(["hourly_link_rollup", data_root("sf0.01"), "--explain"])
+    out = capsys.readouterr().out
+    assert "HashAggregate" in out and "Scan parquet" in out
