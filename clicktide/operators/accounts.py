@@ -143,10 +143,12 @@ def apply_profile_edits(accounts: DataFrame, forms: DataFrame) -> DataFrame:
 
 
 def logins(auth: DataFrame) -> DataFrame:
+    """Login form posts."""
     return auth.filter(F.col("kind") == "login")
 
 
 def logouts(auth: DataFrame) -> DataFrame:
+    """Logout form posts."""
     return auth.filter(F.col("kind") == "logout")
 
 
@@ -178,6 +180,7 @@ def revoke_sessions(sessions: DataFrame, auth: DataFrame) -> DataFrame:
 
 
 def valid_sessions(sessions: DataFrame, as_of) -> DataFrame:
+    """Sessions still valid at ``as_of`` (expiry strictly later)."""
     return sessions.filter(F.col("expires_at") > F.lit(as_of).cast("timestamp"))
 
 
@@ -190,6 +193,7 @@ def resolve_sessions(sessions: DataFrame, accounts: DataFrame, as_of) -> DataFra
 
 
 def active_sessions_per_account(accounts: DataFrame, sessions: DataFrame, auth: DataFrame, as_of) -> DataFrame:
+    """Per account: unexpired, not logged-out sessions at ``as_of`` and the latest creation time."""
     live = valid_sessions(revoke_sessions(sessions, auth), as_of)
     per = live.groupBy("user_id").agg(
         F.count("*").alias("active_sessions"), F.max("created_at").alias("last_created_at")

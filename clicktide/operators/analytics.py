@@ -18,12 +18,14 @@ SECONDS = 1_000_000
 
 
 def device_browser_daily(log: DataFrame) -> DataFrame:
+    """Clicks and exact visitors per owner, UTC day, stored device type and browser."""
     return log.groupBy("user_id", event_day().alias("date"), "device_type", "browser_name").agg(
         F.count("*").alias("clicks"), F.count_distinct("ip_address").alias("unique_visitors")
     )
 
 
 def country_daily(log: DataFrame) -> DataFrame:
+    """Clicks and exact visitors per owner, UTC day and stored country code."""
     return log.groupBy("user_id", event_day().alias("date"), "country_code").agg(
         F.count("*").alias("clicks"), F.count_distinct("ip_address").alias("unique_visitors")
     )
@@ -36,6 +38,7 @@ def referrer_hosts_top(log: DataFrame, k: int = 10) -> DataFrame:
 
 
 def hour_of_day_profile(log: DataFrame) -> DataFrame:
+    """Each owner's clicks per UTC hour of day and their share of the owner's total."""
     counts = log.groupBy("user_id", F.hour("event_time").alias("hour_of_day")).agg(F.count("*").alias("clicks"))
     total = F.sum("clicks").over(Window.partitionBy("user_id"))
     return counts.withColumn("share", F.col("clicks") / total)
@@ -50,6 +53,7 @@ def returning_visitors(log: DataFrame) -> DataFrame:
 
 
 def late_ingest_daily(log: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per UTC event day: events, those ingested over an hour late, and the largest delay."""
     delay = (F.unix_micros("ingested_at") - F.unix_micros("event_time")) / SECONDS
     return log.groupBy(event_day().alias("date")).agg(
         F.count("*").alias("events"),
@@ -72,6 +76,7 @@ def hot_link_hours(log: DataFrame) -> DataFrame:
 
 
 def daily_clicks(log: DataFrame) -> DataFrame:
+    """Clicks per owner and UTC day."""
     return log.groupBy("user_id", event_day().alias("date")).agg(F.count("*").alias("clicks"))
 
 
@@ -127,6 +132,7 @@ def approx_daily_visitors(log: DataFrame, rsd: float = 0.015) -> DataFrame:
 
 
 def approx_hourly_click_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and p95 of each owner's clicks per active hour."""
     hourly = log.groupBy("user_id", event_hour().alias("hour")).agg(F.count("*").alias("n"))
     per = hourly.groupBy("user_id").agg(
         F.count("*").alias("hours"), F.percentile_approx("n", [0.5, 0.95], accuracy).alias("q")

@@ -42,6 +42,7 @@ LOG_COLUMNS = ["id"] + EVENT_COLUMNS + ["ingested_at"]
 
 
 def public_links(links: DataFrame) -> DataFrame:
+    """Public links as (link_id, owner user_id)."""
     return links.filter(F.col("public")).select(F.col("id").alias("link_id"), "user_id")
 
 
@@ -75,6 +76,7 @@ def enrich_requests(admitted: DataFrame) -> DataFrame:
 
 
 def enriched_requests(requests: DataFrame, links: DataFrame) -> DataFrame:
+    """Admitted requests with their stored click fields."""
     return enrich_requests(admit_requests(requests, links))
 
 
@@ -162,6 +164,7 @@ def ingest_outcome_counts(enriched: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def link_duplicate_rates(enriched: DataFrame, log: DataFrame) -> DataFrame:
+    """Per link: admitted requests, those deduplicated and their share."""
     per = outcomes_by(enriched, log, F.col("link_id"))
     dup = F.col("admitted") - F.col("ingested")
     return per.select(F.col("by").alias("link_id"), "admitted", dup.alias("deduplicated"), (dup / F.col("admitted")).alias("rate"))
@@ -220,6 +223,7 @@ def rejection_reasons(requests: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def rejected_requests_daily(requests: DataFrame, links: DataFrame) -> DataFrame:
+    """Turned-away requests per UTC day and reason, each request id once."""
     rejected = rejection_reasons(requests, links).filter(F.col("reason").isNotNull())
     return rejected.groupBy(F.to_date("request_time").alias("day"), "reason").agg(
         F.count_distinct("request_id").alias("requests")

@@ -20,10 +20,12 @@ NANOS = 1_000_000_000
 
 
 def metric_counters(samples: DataFrame) -> DataFrame:
+    """Sum of deltas per counter name."""
     return samples.filter(F.col("kind") == "counter").groupBy("name").agg(F.sum("value").alias("total"))
 
 
 def metric_gauges(samples: DataFrame) -> DataFrame:
+    """Value of the latest update (highest seq) per gauge name."""
     return samples.filter(F.col("kind") == "gauge").groupBy("name").agg(F.max_by("value", "seq").alias("value"))
 
 
@@ -34,12 +36,14 @@ def trailing_timings(samples: DataFrame, n: int = TRAILING_TIMINGS) -> DataFrame
 
 
 def metric_trailing_mean(samples: DataFrame, n: int = TRAILING_TIMINGS) -> DataFrame:
+    """Mean in seconds of the last ``n`` timings per name, with the number used."""
     return trailing_timings(samples, n).groupBy("name").agg(
         (F.avg("value") / NANOS).alias("mean_seconds"), F.count("*").alias("samples")
     )
 
 
 def report_line(name, kind, value):
+    """Exposition line: integers for counters and gauges, six decimals for timings."""
     return F.when(
         kind == "timing", F.format_string("%s %.6f", name, value)
     ).otherwise(F.format_string("%s %d", name, value.cast("long")))

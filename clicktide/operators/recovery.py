@@ -49,6 +49,7 @@ def rebuild_range(stored: DataFrame, fresh: DataFrame, date_col: str, start: str
 
 
 def retention_cutoff(as_of: str, days: int = RETENTION_DAYS) -> str:
+    """``as_of`` minus ``days``, as a UTC timestamp text."""
     t = dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days)
     return t.isoformat(sep=" ")
 
@@ -59,6 +60,7 @@ def retained(log: DataFrame, as_of: str, days: int = RETENTION_DAYS) -> DataFram
 
 
 def expired(log: DataFrame, as_of: str, days: int = RETENTION_DAYS) -> DataFrame:
+    """Events strictly older than the retention cutoff."""
     return log.filter(F.col("event_time") < F.lit(retention_cutoff(as_of, days) + "+00:00").cast("timestamp"))
 
 

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 
 def event_day(col: str = "event_time"):
+    """UTC date of an event time column."""
     return F.to_date(col)
 
 
 def event_hour(col: str = "event_time"):
+    """Start of the UTC hour of an event time column."""
     return F.date_trunc("hour", col)
 
 
@@ -78,10 +80,12 @@ def as_snapshot_rows(agg: DataFrame) -> DataFrame:
 
 
 def daily_owner_rollup(log: DataFrame) -> DataFrame:
+    """Daily table rows: clicks, exact visitors and top link per owner and UTC day."""
     return as_daily_rows(owner_day_aggregates(log))
 
 
 def daily_snapshot_rollup(log: DataFrame) -> DataFrame:
+    """Snapshot rows: the daily rollup plus the highest event id per owner-day."""
     return as_snapshot_rows(owner_day_aggregates(log))
 
 

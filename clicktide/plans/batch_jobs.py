@@ -298,16 +298,19 @@ def apply_profile_edits(spark: SparkSession, root: str, accounts_out: str) -> No
 
 
 def open_sessions(spark: SparkSession, root: str, sessions_path: str) -> None:
+    """Append a 30-day session for every matched login to the session table folder."""
     t = Tables(spark, root)
     sinks.append(account_ops.open_sessions(t.auth_requests, t.accounts).select(*LOGIN_SESSIONS.fieldNames()), sessions_path)
 
 
 def revoke_sessions(spark: SparkSession, root: str, sessions_out: str) -> None:
+    """Write the session table without logged-out sessions to a new folder."""
     t = Tables(spark, root)
     account_ops.revoke_sessions(t.login_sessions, t.auth_requests).write.parquet(sessions_out)
 
 
 def create_links(spark: SparkSession, root: str, links_path: str) -> None:
+    """Append links created from submission forms to the link table folder."""
     t = Tables(spark, root)
     sinks.append(link_ops.create_links(t.link_submissions, t.link_catalog).select(*LINK_CATALOG.fieldNames()), links_path)
 

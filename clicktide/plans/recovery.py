@@ -73,6 +73,7 @@ WHERE s.user_id IS NULL OR o.user_id IS NULL
 
 
 def fresh_daily(log: DataFrame, start: str, end: str) -> DataFrame:
+    """Daily rollup of the log's events dated in [start, end]."""
     return rollups.daily_owner_rollup(ops.log_for_dates(log, start, end))
 
 

@@ -32,6 +32,7 @@ def _jobs(module) -> list[str]:
 
 
 def find_job(name: str):
+    """The plan function named ``name``."""
     for module in PLAN_MODULES:
         if name in _jobs(module):
             return getattr(module, name)
@@ -39,6 +40,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry point."""
     parser = argparse.ArgumentParser(prog="python -m clicktide.run", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

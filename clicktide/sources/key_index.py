@@ -36,6 +36,7 @@ def _compacted_id(upto: int) -> int:
 
 
 class KeyIndex:
+    """Logged idempotency keys in a table bucketed by key and partitioned by batch."""
     def __init__(self, spark: SparkSession, path: str, buckets: int, compact_every: int = 100):
         """``compact_every``: every so many batches, the keys of all batches so far are
         rewritten into one partition, so a batch reads a bounded number of partitions."""

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Append rows to a table folder."""
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 

@@ -13,6 +13,7 @@ from clicktide.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

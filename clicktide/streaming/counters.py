@@ -20,6 +20,7 @@ COUNT_SCHEMA = StructType([StructField("link_id", LongType(), True), StructField
 
 
 class LinkCounterStream:
+    """Running clicks per link, kept in Structured Streaming state."""
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")

@@ -28,6 +28,7 @@ REPORT = StructType(
 
 
 class MetricStream:
+    """Counters, gauges and trailing timings kept current over metric updates."""
     def __init__(self, spark: SparkSession, out_dir: str, keep: int = TRAILING_TIMINGS):
         self.spark = spark
         self.keep = keep

@@ -17,6 +17,7 @@ BATCH = "batch_id"
 
 
 def with_batch(schema: StructType) -> StructType:
+    """``schema`` with a trailing batch id column."""
     return StructType(list(schema.fields) + [StructField(BATCH, LongType(), True)])
 
 
@@ -94,6 +95,7 @@ class BatchTable:
 
 
 def rank_within(df: DataFrame, group: str, order, k: int) -> DataFrame:
+    """The first ``k`` rows per group in ``order``."""
     w = Window.partitionBy(group).orderBy(order)
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
 

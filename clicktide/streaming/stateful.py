@@ -61,6 +61,7 @@ HOUR_ADDS = StructType(
 
 
 class StatefulRollupStream:
+    """Hourly, daily and snapshot rollups over a click-log stream, kept by state-store deduplication."""
     def __init__(self, spark: SparkSession, out_dir: str, lateness: str = LATENESS, compact_every: int = 100):
         """``compact_every``: fold the per-batch increments into one compacted copy
         every so many batches, so reads never walk the whole history of batches."""
