@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.common import map_rows, read_table, staged
 from clicktide.llm.components import connected_components
+from clicktide.llm.text_stats import WordHashes, mixed
 
 REGISTERS = 256
 MANTISSA_BITS = 10
 BAND_REGISTERS = 5
-CACHED_WORDS = 500_000
 LEADER_TURNS = 2
 BLOCK_DOCUMENTS = 128
 BLOCK_HASHES = 200_000
@@ -45,23 +45,6 @@ STAND_INS = np.random.default_rng(11).random((REGISTERS, REGISTERS)).astype(np.f
 BAND_FACTORS = np.random.default_rng(12).integers(1, 2**63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, kept until there are too many."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over all bits of a 64-bit hash."""
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
-
-
 def shingle_hashes(text: str | None, words_each: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of all shingles; A-Z count as a-z, words end at ASCII white space.
 
