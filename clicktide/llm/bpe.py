@@ -34,7 +34,7 @@ NEVER = 1 << 40
 # Information separators: Python's split() takes them for white space, Unicode does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 # Below this character (Latin letters with accents), case and classes are the same in every
 # Unicode version; words beyond it are normalised and split by the tokenizers library.
 COMMON_LETTERS = "\u0250"
@@ -88,6 +88,7 @@ class WordEncoder:
             self.pieces[token] = text
         self.bytes_of = {token: token.to_bytes(4, "little") for token in range(len(self.pieces))}
         self.byte_table = byte_characters()
+        self.latin = {code: "".join(self.byte_table[b] for b in chr(code).encode()) for code in range(128, ord(COMMON_LETTERS))}
 
         self.rank: dict[tuple[int, int], int] = {}
         born: dict[int, tuple[int, int, int]] = {}
@@ -112,7 +113,9 @@ class WordEncoder:
         self.beginnings = {text[:n] for text in (*self.inner, *self.final) for n in range(len(text) + 1)}
         self.steps: dict[str, tuple[str, tuple, tuple]] = {}
         self.follows: dict[int, bool] = {}
+        # Ids of text between white space, and of the words it consists of.
         self.cache: dict[str, bytes] = {}
+        self.words: dict[str | int, bytes] = {}
 
     @staticmethod
     def _edge(token: int, born: dict, side: int) -> list[tuple[int, int]]:
@@ -190,8 +193,16 @@ class WordEncoder:
 
     def _split(self, chunk: str) -> list[str | int]:
         """The words (in byte characters) and special ids of text without white space."""
-        if chunk.isascii() and chunk.isprintable() and "<|" not in chunk:
-            return self.piece_pattern.findall(chunk.lower())
+        plain = chunk.isascii()
+        lowered = (chunk if plain else unicodedata.normalize("NFC", chunk)).lower()
+        if chunk.isprintable() and "<|" not in chunk and (plain or max(lowered) < COMMON_LETTERS):
+            if lowered.isalpha():
+                words = [lowered]
+            elif lowered[:-1].isalpha() and not lowered[-1].isalnum():
+                words = [lowered[:-1], lowered[-1]]
+            else:
+                words = self.piece_pattern.findall(lowered)
+            return words if plain else [w if w.isascii() else w.translate(self.latin) for w in words]
         found: list[str | int] = []
         for part in self.special_pattern.split(chunk):
             if part in self.special:
@@ -208,7 +219,7 @@ class WordEncoder:
         """Ids of each text; new words of all texts are encoded together."""
         parts = [SPACE.split(t) if any(s in t for s in SEPARATORS) else t.split() for t in texts]
         if len(self.cache) > CACHED_WORDS:
-            self.cache = {}
+            self.cache, self.words = {}, {}
         with no_cycle_search():
             self._learn(set().union(*parts) - self.cache.keys())
         known = self.cache.__getitem__
@@ -218,9 +229,10 @@ class WordEncoder:
     def _learn(self, chunks: set[str]) -> None:
         """Put the ids of new pieces of text without white space into the cache."""
         new = {chunk: self._split(chunk) for chunk in chunks}
-        ids: dict[str | int, bytes] = self.encode_words({w for ws in new.values() for w in ws if isinstance(w, str)})
-        ids.update({token: self.bytes_of[token] for token in self.special.values()})
-        self.cache.update({chunk: b"".join([ids[w] for w in ws]) for chunk, ws in new.items()})
+        self.words.update({token: self.bytes_of[token] for token in self.special.values()})
+        self.words.update(self.encode_words(set().union(*new.values()) - self.words.keys()))
+        ids = self.words.__getitem__
+        self.cache.update({chunk: b"".join(map(ids, words)) for chunk, words in new.items()})
 
     def decode(self, ids: bytes) -> str:
         """The token strings of ids, joined by spaces; unknown ids raise an IndexError."""
