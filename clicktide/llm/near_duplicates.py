@@ -10,11 +10,11 @@ the 51 bands miss a pair with similarity 0.8 with probability 2e-9.
 Groups of copies can be large, so candidates are never listed pair by pair:
 
 1. documents with equal sets become one class;
-2. each class is compared with its most frequent bucket leader, in a few turns,
-   and links are contracted to components;
-3. only components that still meet in a bucket are compared in full, in blocks:
-   registers first (with the similarity estimate corrected for chance
-   agreement), then whole sets, until one link is found.
+2. each class is compared with its most frequent bucket leader, and links are
+   contracted to components;
+3. components that still meet in buckets are compared with each other in blocks
+   of sets: registers first (with the similarity estimate corrected for chance
+   agreement), then the whole sets of those that may be linked.
 
 Pairs inside one component need no comparison, as no link could change it.
 """
@@ -35,9 +35,9 @@ from clicktide.llm.text_stats import WordHashes, mixed
 REGISTERS = 256
 MANTISSA_BITS = 10
 BAND_REGISTERS = 5
-LEADER_TURNS = 2
-BLOCK_DOCUMENTS = 128
-BLOCK_HASHES = 200_000
+BLOCK_DOCUMENTS = 512
+BLOCK_HASHES = 250_000
+HASH_COLUMNS = 8192
 # Registers agree by chance if the leading-zero counts do (1/3) and the mantissas too.
 CHANCE = 2.0**-MANTISSA_BITS / 3
 # For an empty register, the order in which the others may stand in for it.
@@ -112,67 +112,102 @@ def shingle_sets(docs: DataFrame, words_each: int) -> DataFrame:
     return map_rows(docs.select("doc_id", "text"), make, "node long, registers binary, hashes binary", 256)
 
 
-def any_link(left: list[dict], right: list[dict], percent: int) -> bool:
-    """Whether some set of one block is similar enough to some set of the other.
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every left set with every right set."""
+    out = np.zeros((len(left), len(right)))
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])) for sets in (left, right)]
+    shared = np.intersect1d(sides[0][0], sides[1][0])
+    for start in range(0, len(shared), HASH_COLUMNS):
+        columns = shared[start : start + HASH_COLUMNS]
+        marks = []
+        for (hashes, owners), sets in zip(sides, (left, right), strict=True):
+            place = np.minimum(np.searchsorted(columns, hashes), len(columns) - 1)
+            found = columns[place] == hashes
+            mark = np.zeros((len(sets), len(columns)), np.float32)
+            mark[owners[found], place[found]] = 1
+            marks.append(mark)
+        out += marks[0] @ marks[1].T
+    return out
+
+
+def links_between(left: list[dict], right: list[dict], percent: int) -> Iterator[tuple[int, int]]:
+    """Labels joined by links between sets of two blocks; enough of them to connect what is connected.
 
-    The estimate only drops pairs six standard deviations below the threshold.
+    Only sets that the register estimate puts within six standard deviations of
+    the threshold, with some set of another label, are compared in full.
     """
     a, b = (np.array([np.frombuffer(x["registers"], np.uint16) for x in side]) for side in (left, right))
     sizes_a, sizes_b = (np.array([len(x["hashes"]) // 8 for x in side]) for side in (left, right))
-    agree = np.array([(row == b).mean(1) for row in a])
-    estimate = (agree - CHANCE) / (1 - CHANCE)
-    small, large = np.minimum.outer(sizes_a, sizes_b), np.maximum.outer(sizes_a, sizes_b)
+    labels_a, labels_b = (np.array([x["label"] for x in side]) for side in (left, right))
+    estimate = (np.array([(row == b).mean(1) for row in a]) - CHANCE) / (1 - CHANCE)
     goal = percent / 100
-    likely = (estimate >= goal - 6 * np.sqrt(goal * (1 - goal) / np.minimum(small, REGISTERS))) & (100 * small >= percent * large)
-    order = np.argwhere(likely)
-    for i, j in order[np.argsort(-estimate[likely], kind="stable")].tolist():
-        x, y = np.frombuffer(left[i]["hashes"], np.uint64), np.frombuffer(right[j]["hashes"], np.uint64)
-        common = len(x) + len(y) - len(np.union1d(x, y))
-        if 100 * common >= percent * (len(x) + len(y) - common):
-            return True
-    return False
-
-
-def confirmed(pairs: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) of labels whose ``blocks`` hold a link."""
+    margin = 6 * np.sqrt(goal * (1 - goal) / np.minimum(np.minimum.outer(sizes_a, sizes_b), REGISTERS))
+    likely = (estimate >= goal - margin) & (labels_a[:, None] != labels_b)
+    rows, columns = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
+    if not len(rows):
+        return
+    common = common_counts([np.frombuffer(left[i]["hashes"], np.uint64) for i in rows], [np.frombuffer(right[j]["hashes"], np.uint64) for j in columns])
+    union = np.add.outer(sizes_a[rows], sizes_b[columns]) - common
+    linked = (100 * common >= percent * union) & likely[np.ix_(rows, columns)]
+    joined: dict[int, int] = {}
+
+    def root(label: int) -> int:
+        while joined.get(label, label) != label:
+            label = joined[label]
+        return label
+
+    for i, j in np.argwhere(linked).tolist():
+        here, there = int(labels_a[rows[i]]), int(labels_b[columns[j]])
+        if root(here) != root(there):
+            joined[root(here)] = root(there)
+            yield here, there
+
+
+def compared(sides: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the labels of the blocks ``left`` and ``right`` of each row."""
 
     def make(rows: Iterable[dict]) -> Iterator[dict]:
         for row in rows:
-            if any_link(row["left"], row["right"], percent):
-                yield {"a": row["a"], "b": row["b"]}
+            for a, b in links_between(row["left"], row["right"], percent):
+                yield {"a": a, "b": b}
 
-    sides = pairs.join(blocks.select(F.col("label").alias("a"), F.col("members").alias("left")), "a")
-    sides = sides.join(blocks.select(F.col("label").alias("b"), F.col("members").alias("right")), "b")
-    return staged(map_rows(sides.select("a", "b", "left", "right"), make, "a long, b long").distinct(), "links")
+    return staged(map_rows(sides.select("left", "right"), make, "a long, b long").distinct(), "links")
 
 
-def labelled(df: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """Add the component of the node in ``column`` as ``<column>_label``; a node without links is its own."""
-    found = labels.select(F.col("node").alias(column), F.col("component").alias("found_label"))
-    return df.join(found, column, "left").withColumn(f"{column}_label", F.coalesce("found_label", column)).drop("found_label")
+def leader_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare each node with the smallest node of a bucket, of those the one it meets in most buckets."""
+    leaders = staged(members.groupBy("bucket").agg(F.min("node").alias("leader")), "leaders")
+    met = members.join(leaders, "bucket").filter("node <> leader").groupBy("node", "leader").count()
+    best = staged(met.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")), "best")
+    single = F.array(F.struct(F.col("node").alias("label"), "registers", "hashes"))
+    left = sets.select("node", single.alias("left")).join(best, "node").select("leader", "left")
+    return compared(left.join(sets.select(F.col("node").alias("leader"), single.alias("right")), "leader"), percent)
 
 
-def leader_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each node (a) with the bucket leader (b) it meets in most buckets.
+def cluster_links(members: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Compare all components that meet in buckets, directly or through others.
 
-    A bucket's leader is its smallest node in an order that changes every turn.
+    Such components form a cluster. Its sets are cut into blocks, and every
+    block meets every other, so few rows carry many comparisons.
     """
-    order = F.xxhash64("node", F.lit(turn))
-    leaders = staged(members.groupBy("bucket").agg(F.min_by("node", order).alias("leader")), "leaders")
-    met = members.join(leaders, "bucket").filter("node <> leader").groupBy("node", "leader").count()
-    best = met.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
-    return best.select(F.col("node").alias("a"), "b")
-
-
-def set_blocks(sets: DataFrame, meeting: DataFrame) -> DataFrame:
-    """The sets of every label that occurs in ``meeting``, in blocks of bounded size."""
-    wanted = staged(meeting.select(F.explode(F.array("a", "b")).alias("label")).distinct(), "wanted")
-    own = sets.join(wanted, "label", "left_semi")
+    named = staged(labelled(members, labels, "node").select("bucket", F.col("node_label").alias("b")).distinct(), "named")
+    lowest = staged(named.groupBy("bucket").agg(F.min("b").alias("a"), F.count("*").alias("n")).filter("n > 1"), "mixed")
+    clusters = connected_components(named.join(lowest, "bucket").select("a", "b"))
+    own = labelled(sets, labels, "node").withColumnRenamed("node_label", "label")
+    own = staged(own.join(clusters.select(F.col("node").alias("label"), F.col("component").alias("cluster")), "label"), "clustered")
     parts = F.greatest(F.ceil(F.sum(F.length("hashes")) / (8 * BLOCK_HASHES)), F.ceil(F.count("*") / BLOCK_DOCUMENTS))
-    sizes = staged(own.groupBy("label").agg(parts.alias("parts")), "sizes")
+    sizes = staged(own.groupBy("cluster").agg(parts.alias("parts")), "sizes")
     block = F.pmod(F.xxhash64("node"), F.col("parts")).alias("block")
-    packed = own.join(sizes, "label").groupBy("label", block).agg(F.collect_list(F.struct("registers", "hashes")).alias("members"))
-    return packed.select("label", "members")
+    packed = own.join(sizes, "cluster").groupBy("cluster", block).agg(F.collect_list(F.struct("label", "registers", "hashes")).alias("sets"))
+    # Not stored as a table: its reader would load thousands of these large rows at once.
+    left, right = (packed.select("cluster", F.col("block").alias(f"{side}_block"), F.col("sets").alias(side)) for side in ("left", "right"))
+    return compared(left.join(right, "cluster").filter("left_block <= right_block"), percent)
+
+
+def labelled(df: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """Add the component of the node in ``column`` as ``<column>_label``; a node without links is its own."""
+    found = labels.select(F.col("node").alias(column), F.col("component").alias("found_label"))
+    return df.join(found, column, "left").withColumn(f"{column}_label", F.coalesce("found_label", column)).drop("found_label")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, words_each: int = 5) -> DataFrame:
@@ -193,20 +228,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words_each: int = 5) ->
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(crowd, "doc_id", "left_semi")
     sets = staged(shingle_sets(texts, words_each), "sets")
 
-    single = sets.select(F.col("node").alias("label"), F.array(F.struct("registers", "hashes")).alias("members"))
-    links = confirmed(leader_pairs(members, 0), single, percent)
-    for turn in range(1, LEADER_TURNS):
-        labels = connected_components(links)
-        apart = labelled(labelled(leader_pairs(members, turn), labels, "a"), labels, "b").filter("a_label <> b_label")
-        links = links.unionByName(confirmed(apart.select("a", "b"), single, percent))
-    labels = connected_components(links)
-
-    named = staged(labelled(members, labels, "node").select("bucket", F.col("node_label").alias("label")).distinct(), "named")
-    meeting = named.select("bucket", F.col("label").alias("a")).join(named.select("bucket", F.col("label").alias("b")), "bucket")
-    meeting = staged(meeting.filter("a < b").select("a", "b").distinct(), "meeting")
-    blocks = staged(set_blocks(labelled(sets, labels, "node").withColumnRenamed("node_label", "label"), meeting), "blocks")
-    joined = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    components = connected_components(joined.unionByName(confirmed(meeting, blocks, percent)))
+    labels = connected_components(leader_links(members, sets, percent))
+    known = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    components = connected_components(known.unionByName(cluster_links(members, sets, labels, percent)))
 
     of_set = labelled(classes.select("set_id", "node"), components, "node").select("set_id", F.col("node_label").alias("component_id"))
     result = sketches.select("doc_id", "n_shingles", "set_id").join(staged(of_set, "of_set"), "set_id", "left")
