@@ -159,31 +159,43 @@ BOT_AGENT_MARKERS = (
 
 
 def bot_traffic_scores(log: DataFrame, enriched_requests: DataFrame, burst_per_minute: int = 30) -> DataFrame:
-    """Score each visitor IP as likely automated traffic, from three signals:
+    """Score each visitor IP of the log or of the admitted requests as likely automated
+    traffic, from three signals:
 
-    * agent: share of its logged clicks whose agent names a crawler or tool;
-    * timing: its busiest UTC minute, relative to ``burst_per_minute`` clicks;
+    * agent: share of its clicks and requests whose agent names a crawler or tool;
+    * timing: its busiest UTC minute in either table, relative to ``burst_per_minute``;
     * retries: share of its admitted requests that repeated an idempotency key.
 
     score = 0.5 * agent + 0.25 * min(1, burst) + 0.25 * retries; likely_bot when score >= 0.5.
-    All three are aggregations keyed by IP (one may carry a third of all rows;
-    partial aggregation keeps that off a single task).
+    Everything is aggregated by IP (one may carry a third of all rows; partial
+    aggregation keeps that off a single task).
     """
     ua = F.lower(F.col("user_agent"))
     botlike = F.lit(False)
     for marker in BOT_AGENT_MARKERS:
         botlike = botlike | ua.contains(marker)
-    per_ip = log.groupBy("ip_address").agg(
-        F.count("*").alias("clicks"),
-        F.count_distinct("user_agent").alias("agents"),
-        (F.count_if(botlike) / F.count("*")).alias("bot_agent_share"),
-    )
-    per_minute = log.groupBy("ip_address", F.date_trunc("minute", "event_time").alias("m")).agg(F.count("*").alias("n"))
-    burst = per_minute.groupBy("ip_address").agg(F.max("n").alias("peak_clicks_per_minute"))
-    retries = enriched_requests.groupBy("ip_address").agg(
+    sent = enriched_requests.select("ip_address", "user_agent", "event_time", "request_id", "idempotency_key").distinct()
+    seen = log.select("ip_address", "user_agent", "event_time", F.lit(True).alias("logged")).unionByName(
+        sent.select("ip_address", "user_agent", "event_time", F.lit(False).alias("logged"))
+    )
+    # One row per visitor, minute and agent: what the shares, peaks and agent counts need.
+    by_minute = seen.groupBy("ip_address", F.date_trunc("minute", "event_time").alias("m"), "user_agent").agg(
+        F.count_if("logged").alias("clicks"), F.count_if(~F.col("logged")).alias("sent")
+    )
+    per_minute = by_minute.groupBy("ip_address", "m").agg(
+        F.sum("clicks").alias("clicks"), F.sum("sent").alias("sent"),
+        F.sum(F.when(botlike, F.col("clicks") + F.col("sent")).otherwise(0)).alias("botlike"),
+    )
+    per_ip = per_minute.groupBy("ip_address").agg(
+        F.sum("clicks").alias("clicks"),
+        (F.sum("botlike") / F.sum(F.col("clicks") + F.col("sent"))).alias("bot_agent_share"),
+        F.max(F.greatest("clicks", "sent")).alias("peak_clicks_per_minute"),
+    )
+    agents = by_minute.groupBy("ip_address").agg(F.count_distinct("user_agent").alias("agents"))
+    retries = sent.groupBy("ip_address").agg(
         F.count_distinct("request_id").alias("requests"), F.count_distinct("idempotency_key").alias("_keys")
     ).select("ip_address", "requests", (1 - F.col("_keys") / F.col("requests")).alias("retry_share"))
-    joined = per_ip.join(burst, "ip_address", "left").join(retries, "ip_address", "left")
+    joined = per_ip.join(agents, "ip_address").join(retries, "ip_address", "left")
     burst_score = F.least(F.lit(1.0), F.col("peak_clicks_per_minute") / F.lit(float(burst_per_minute)))
     score = 0.5 * F.col("bot_agent_share") + 0.25 * burst_score + 0.25 * F.coalesce("retry_share", F.lit(0.0))
     return joined.select(

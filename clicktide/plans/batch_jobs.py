@@ -202,12 +202,22 @@ def upsert_daily(spark: SparkSession, daily_path: str, fresh: DataFrame) -> None
     sinks.replace_partitions(_upsert_dates(stored, fresh, DAILY_KEYS, "date"), daily_path, ("date",))
 
 
-def rebuild_daily_range(spark: SparkSession, log: DataFrame, tables_dir: str, start: str, end: str) -> None:
+def rebuild_daily_range(
+    spark: SparkSession, log: DataFrame, tables_dir: str, start: str, end: str, retained_from: str | None = None
+) -> None:
     """Recompute the daily, snapshot and hourly tables for dates [start, end] from the log.
 
     The range's partitions are replaced; dates in the range that now have no
-    events are emptied; dates outside the range are not touched.
+    events are emptied; dates outside the range are not touched. Days that begin
+    before ``retained_from`` (the retention cutoff) have lost events, so their
+    stored rows are left as they are.
     """
+    if retained_from:
+        cutoff = dt.datetime.fromisoformat(retained_from)
+        first_whole = cutoff.date() + dt.timedelta(days=cutoff.time() > dt.time())
+        start = max(start, first_whole.isoformat())
+        if start > end:
+            return
     span = recovery.log_for_dates(log, start, end)
     day = dt.date.fromisoformat(start)
     dates = []

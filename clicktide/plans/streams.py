@@ -20,7 +20,7 @@ from clicktide.streaming.sinks import source_path
 
 def _ingest(spark: SparkSession, root: str) -> ClickIngestStream:
     t = Tables(spark, root)
-    job = ClickIngestStream(spark, t.link_catalog, t.click_log, fresh_dir(spark, "stream-ingest"))
+    job = ClickIngestStream(spark, lambda: t.link_catalog, t.click_log, fresh_dir(spark, "stream-ingest"))
     job.start(source_path(root, "track_requests")).awaitTermination()
     return job
 

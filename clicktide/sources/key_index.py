@@ -8,9 +8,14 @@ shuffled; when the session's shuffle partitions equal the bucket count, the
 batch's own shuffle by key lines up with the buckets and the join has no
 exchange at all.
 
+The bucket count is stored beside the table when it is created. A later process
+uses the stored count, whatever its own settings are, because files bucketed by
+one count cannot be read by another.
+
 The table is partitioned by ``batch_id`` (the stored log's keys are batch
--1): a batch reads only the keys of earlier batches, and writing its keys
-replaces just its own partition, so a replayed batch sees and writes the same.
+-1): a batch reads the keys of all other batches, whatever their order, and
+writing its keys replaces just its own partition, so a replayed batch sees and
+writes the same.
 Every ``compact_every`` batches the keys of the batches since the previous
 compaction are written once more into one segment partition (id -(N+2) for
 batch N); later batches read the stored log's partition, the segments and the
@@ -23,6 +28,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +48,12 @@ class KeyIndex:
         rewritten into one partition, so a batch reads a bounded number of partitions."""
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
+        self.buckets = self._stored_buckets(buckets)
         self.compact_every = compact_every
         self.table = "click_keys_" + hashlib.sha1(self.path.encode()).hexdigest()[:12]
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} ({KEY} STRING, batch_id BIGINT) USING parquet "
-            f"PARTITIONED BY (batch_id) CLUSTERED BY ({KEY}) SORTED BY ({KEY}) INTO {buckets} BUCKETS "
+            f"PARTITIONED BY (batch_id) CLUSTERED BY ({KEY}) SORTED BY ({KEY}) INTO {self.buckets} BUCKETS "
             f"LOCATION '{self.path}'"
         )
         try:
@@ -56,32 +62,49 @@ class KeyIndex:
             if "does not exist" not in str(err):
                 raise
 
+    def _stored_buckets(self, wanted: int) -> int:
+        """The count the table was created with; ``wanted`` is stored for a new table."""
+        layout = f"{self.path}_layout"
+        try:
+            return self.spark.read.schema("buckets int").parquet(layout).first()["buckets"]
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+        self.spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.parquet(layout)
+        return wanted
+
     def _compactions(self) -> list[int]:
         """Batches up to which keys were compacted (from the catalog's partition list)."""
         return sorted(-i - 2 for i in self._partition_ids() if i <= _compacted_id(0))
 
-    def keys_before(self, batch_id: int) -> DataFrame:
-        """Keys of the stored log and of every batch before ``batch_id``: the stored
-        log's partition, the segments compacted before it, and the batches since."""
-        ids = F.col("batch_id")
-        done = [n for n in self._compactions() if n < batch_id]
-        last = done[-1] if done else -1
-        keep = (ids == BASE_BATCH) | ((ids > last) & (ids < batch_id))
-        if done:
-            keep = keep | ids.isin(*[_compacted_id(n) for n in done])
+    def keys_except(self, batch_id: int) -> DataFrame:
+        """Keys of the stored log and of every batch but ``batch_id``: compacted
+        segments where they do not hold that batch, single batches elsewhere."""
+        ids, since = F.col("batch_id"), -1
+        keep = ids == BASE_BATCH
+        for upto in self._compactions():
+            if since < batch_id <= upto:
+                keep = keep | ((ids > since) & (ids <= upto) & (ids != batch_id))
+            else:
+                keep = keep | (ids == _compacted_id(upto))
+            since = upto
+        keep = keep | ((ids > since) & (ids != batch_id))
         return self.spark.table(self.table).filter(keep).select(KEY)
 
     def add_batch(self, keys: DataFrame, batch_id: int) -> None:
         """Store a batch's new keys; every ``compact_every`` batches, merge the batches
         since the previous compaction into one segment (the stored log's partition is
-        never rewritten, so a compaction costs only the recent batches' keys)."""
+        never rewritten, so a compaction costs only the recent batches' keys). A batch
+        that arrives after its segment was written is added to that segment."""
         self.put(keys, batch_id)
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            earlier = [n for n in self._compactions() if n < batch_id]
-            since = earlier[-1] if earlier else -1
+        ends = self._compactions()
+        if self.compact_every and batch_id % self.compact_every == 0 and batch_id > max(ends, default=0):
+            ends.append(batch_id)
+        upto = next((end for end in ends if end >= batch_id), None)
+        if upto is not None:
+            since = max((end for end in ends if end < upto), default=-1)
             ids = F.col("batch_id")
-            recent = self.spark.table(self.table).filter((ids > since) & (ids <= batch_id)).select(KEY)
-            self.put(recent, _compacted_id(batch_id))
+            self.put(self.spark.table(self.table).filter((ids > since) & (ids <= upto)).select(KEY), _compacted_id(upto))
 
     def put(self, keys: DataFrame, batch_id: int) -> None:
         """Store keys as partition ``batch_id``, replacing that partition's earlier write if any."""

@@ -1,7 +1,7 @@
 """Continuous click ingestion over the request table read as a stream.
 
 Each micro-batch is admitted, enriched and deduplicated against the stored
-log plus every event appended by earlier micro-batches, so deduplication has
+log plus every event appended by other micro-batches, so deduplication has
 no time limit (a key seen days earlier is still dropped). Logged keys live in
 a bucketed key index (loaded once from the stored log, then one partition per
 batch), so that join reads keys bucket by bucket instead of shuffling them.
@@ -20,6 +20,8 @@ or counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType, TimestampType
@@ -44,16 +46,19 @@ class ClickIngestStream:
     """Ingest click requests continuously into an appended log folder."""
 
     def __init__(
-        self, spark: SparkSession, links: DataFrame, stored_log: DataFrame, out_dir: str,
+        self, spark: SparkSession, links: DataFrame | Callable[[], DataFrame], stored_log: DataFrame, out_dir: str,
         key_index: KeyIndex | None = None, index_keys: bool = True,
     ):
-        """Batches are deduplicated against a bucketed key index: ``key_index`` if given
+        """``links`` may be a function that reads the link table: it is called for every
+        batch, so that clicks on links created meanwhile are admitted.
+
+        Batches are deduplicated against a bucketed key index: ``key_index`` if given
         (already holding the stored log's keys), else one kept under ``out_dir`` with as
         many buckets as the session's shuffle partitions, loaded from ``stored_log`` on
         first start. Each batch adds its new keys to the index. With ``index_keys``
         false, batches probe the stored log and earlier batches' events directly."""
         self.spark = spark
-        self.links = links
+        self.read_links = links if callable(links) else lambda: links
         self.out_dir = out_dir.rstrip("/")
         self.stored_keys = stored_log.select("idempotency_key")
         if key_index is None and index_keys:
@@ -67,11 +72,12 @@ class ClickIngestStream:
         self.outcomes = BatchTable(spark, f"{self.out_dir}/outcomes", OUTCOME_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        enriched = ops.enriched_requests(batch, self.links)
+        links = self.read_links()
+        enriched = ops.enriched_requests(batch, links)
         if self.key_index is not None:
-            fresh = ops.new_events(enriched, self.key_index.keys_before(batch_id))
+            fresh = ops.new_events(enriched, self.key_index.keys_except(batch_id))
         else:
-            known = self.stored_keys.unionByName(self.events.before(batch_id).select("idempotency_key"))
+            known = self.stored_keys.unionByName(self.events.others(batch_id).select("idempotency_key"))
             fresh = ops.new_events(enriched, known, probe_with_batch_keys=True)
         self.events.write(fresh.withColumn("event_date", F.to_date("event_time")), batch_id)
         written = self.events.of(batch_id)
@@ -79,9 +85,9 @@ class ClickIngestStream:
             self.key_index.add_batch(written.select("idempotency_key"), batch_id)
         self.deltas.write(written.groupBy("link_id").agg(F.count("*").alias("added")), batch_id)
         # Outcomes need only which requests were admitted and which of them became events.
-        counted = self.outcomes.before(batch_id).select("request_id")
+        counted = self.outcomes.others(batch_id).select("request_id")
         admitted = (
-            ops.admit_requests(batch.select("request_id", "request_time", "link_id_raw"), self.links)
+            ops.admit_requests(batch.select("request_id", "request_time", "link_id_raw"), links)
             .select("request_id", F.date_trunc("hour", "request_time").alias("hour"))
             .dropDuplicates(["request_id"])
             .join(counted, "request_id", "left_anti")

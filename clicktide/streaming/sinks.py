@@ -51,6 +51,10 @@ class BatchTable:
                 raise
             return self.spark.createDataFrame([], with_batch(self.schema))
 
+    def others(self, batch_id: int) -> DataFrame:
+        """Rows of every batch but ``batch_id``."""
+        return self.read().filter(F.col(BATCH) != batch_id)
+
     def before(self, batch_id: int) -> DataFrame:
         """Rows written by earlier micro-batches."""
         return self.read().filter(F.col(BATCH) < batch_id)

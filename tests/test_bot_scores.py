@@ -6,6 +6,9 @@ from clicktide.operators.analytics import bot_traffic_scores
 from clicktide.schemas import CLICK_LOG
 
 
+AT = dt.datetime(2026, 5, 1, 13, 0, 0)
+
+
 def _event(i, ip, agent, second):
     t = dt.datetime(2026, 5, 1, 12, 0, 0) + dt.timedelta(seconds=second)
     return (i, f"k{i}", 1, 10, "", agent, ip, "US", "desktop", "Other", t, t)
@@ -18,8 +21,12 @@ def test_scripted_visitor_is_flagged(spark):
              _event(101, "203.0.113.9", "Mozilla/5.0 (iPhone) Mobile Safari", 3600)]
     log = spark.createDataFrame(rows, CLICK_LOG)
     requests = spark.createDataFrame(
-        [(1, "198.51.100.7", "a"), (2, "198.51.100.7", "a"), (3, "203.0.113.9", "b")],
-        "request_id long, ip_address string, idempotency_key string",
+        [
+            (1, "198.51.100.7", "a", "python-requests/2.31", AT), (2, "198.51.100.7", "a", "python-requests/2.31", AT),
+            (3, "203.0.113.9", "b", "Mozilla/5.0 (iPhone) Mobile Safari", AT),
+            *[(10 + i, "192.0.2.1", f"c{i % 2}", "curl/8.0", AT) for i in range(40)],
+        ],
+        "request_id long, ip_address string, idempotency_key string, user_agent string, event_time timestamp",
     )
     got = {r.ip_address: r for r in bot_traffic_scores(log, requests).collect()}
     assert got["198.51.100.7"].likely_bot
@@ -27,6 +34,8 @@ def test_scripted_visitor_is_flagged(spark):
     assert got["198.51.100.7"].retry_share == 0.5
     assert not got["203.0.113.9"].likely_bot
     assert got["203.0.113.9"].clicks == 2
+    # A visitor that is only in the requests is scored as well.
+    assert got["192.0.2.1"].likely_bot and got["192.0.2.1"].clicks == 0 and got["192.0.2.1"].peak_clicks_per_minute == 40
 
 
 def test_features_match_brute_force(spark, duck_sf001):
@@ -37,15 +46,18 @@ def test_features_match_brute_force(spark, duck_sf001):
 
     botlike = " OR ".join(f"contains(lower(user_agent), '{m}')" for m in BOT_AGENT_MARKERS)
     sql = f"""WITH {ENRICHED_REQUESTS},
-    per_ip AS (SELECT ip_address, count(*) AS clicks, count(DISTINCT user_agent) AS agents,
+    sent AS (SELECT DISTINCT ip_address, user_agent, event_time, request_id, idempotency_key FROM enriched),
+    seen AS (SELECT ip_address, user_agent, event_time, true AS logged FROM click_log
+             UNION ALL SELECT ip_address, user_agent, event_time, false FROM sent),
+    per_ip AS (SELECT ip_address, count(*) FILTER (WHERE logged) AS clicks, count(DISTINCT user_agent) AS agents,
                       count(*) FILTER (WHERE {botlike}) / count(*) AS bot_agent_share
-               FROM click_log GROUP BY ip_address),
+               FROM seen GROUP BY ip_address),
     per_min AS (SELECT ip_address, max(n) AS peak FROM (
-                  SELECT ip_address, date_trunc('minute', event_time) AS m, count(*) AS n FROM click_log GROUP BY ALL)
+                  SELECT ip_address, logged, date_trunc('minute', event_time) AS m, count(*) AS n FROM seen GROUP BY ALL)
                 GROUP BY ip_address),
     retries AS (SELECT ip_address, count(DISTINCT request_id) AS requests,
                        1 - count(DISTINCT idempotency_key) / count(DISTINCT request_id) AS retry_share
-                FROM enriched GROUP BY ip_address)
+                FROM sent GROUP BY ip_address)
     SELECT p.ip_address, p.clicks, coalesce(r.requests, 0), p.agents, p.bot_agent_share, m.peak,
            coalesce(r.retry_share, 0.0)
     FROM per_ip p JOIN per_min m USING (ip_address) LEFT JOIN retries r USING (ip_address)"""

@@ -150,7 +150,7 @@ def test_ingest_with_bucketed_key_index(spark, scratch):
     enriched = ingest_ops.enriched_requests(t.track_requests, t.link_catalog)
     fresh = ingest_ops.new_events(enriched, t.click_log)
     _same(job.appended_events(), fresh, drop=("ingested_at",))
-    assert index.keys_before(10).count() == t.click_log.count() + fresh.count()
+    assert index.keys_except(10).count() == t.click_log.count() + fresh.count()
     assert index._compactions() == [1, 2]
 
 
@@ -165,7 +165,7 @@ def test_key_index_join_reads_buckets_without_exchange(spark, scratch):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         enriched = ingest_ops.enriched_requests(t.track_requests, t.link_catalog)
-        plan = ingest_ops.new_events(enriched, index.keys_before(0))._jdf.queryExecution().executedPlan().toString()
+        plan = ingest_ops.new_events(enriched, index.keys_except(0))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
