@@ -21,10 +21,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from clicktide.operators import accounts as account_ops
 from clicktide.operators import ingest as ingest_ops
@@ -35,8 +33,8 @@ from clicktide.operators import reports as report_ops
 from clicktide.plans.common import Tables
 from clicktide.schemas import (
     ACCOUNTS,
+    CLICK_LOG,
     DAY_SNAPSHOTS,
-    HOURLY_LINK_STATS,
     LINK_CATALOG,
     LOGIN_SESSIONS,
     OWNER_DAILY_STATS,
@@ -45,9 +43,9 @@ from clicktide.schemas import (
 from clicktide.sources import sinks
 from clicktide.sources.key_index import KeyIndex
 from clicktide.streaming.ingest import EVENT_SCHEMA, ClickIngestStream
+from clicktide.streaming.rollups import HOURLY_STORED
 from clicktide.streaming.sinks import with_batch
 
-HOURLY_STORED = StructType(list(HOURLY_LINK_STATS.fields) + [StructField("hour_date", DateType(), True)])
 DAILY_KEYS = ["user_id", "date"]
 SNAPSHOT_KEYS = ["user_id", "snapshot_date"]
 HOURLY_KEYS = ["link_id", "hour"]
@@ -138,8 +136,8 @@ def run_daily_rollup(spark: SparkSession, log: DataFrame, tables_dir: str, day:
         snaps = rollups.as_snapshot_rows(per_day)
         # The run touches one date: read only that partition of the stored tables.
         the_day = F.lit(day).cast("date")
-        stored = _stored_or_empty(spark, daily_path, OWNER_DAILY_STATS).filter(F.col("date") == the_day)
-        stored_snaps = _stored_or_empty(spark, snap_path, DAY_SNAPSHOTS).filter(F.col("snapshot_date") == the_day)
+        stored = sinks.stored_or_empty(spark, daily_path, OWNER_DAILY_STATS).filter(F.col("date") == the_day)
+        stored_snaps = sinks.stored_or_empty(spark, snap_path, DAY_SNAPSHOTS).filter(F.col("snapshot_date") == the_day)
         inserted, updated = _counts(stored, fresh, DAILY_KEYS)
         the_date = [dt.date.fromisoformat(day)]
         merged = _upsert_dates(stored, fresh, DAILY_KEYS, "date", dates=the_date)
@@ -171,7 +169,7 @@ def run_hourly_rollup(spark: SparkSession, log: DataFrame, tables_dir: str, hour
         window = rollups.clicks_in_window(log, f"{start}+00:00", f"{start + dt.timedelta(hours=1)}+00:00")
         fresh = rollups.hourly_link_rollup(window).withColumn("hour_date", F.to_date("hour")).persist()
         the_day = F.lit(start.date().isoformat()).cast("date")
-        stored = _stored_or_empty(spark, path, HOURLY_STORED).filter(F.col("hour_date") == the_day)
+        stored = sinks.stored_or_empty(spark, path, HOURLY_STORED).filter(F.col("hour_date") == the_day)
         inserted, updated = _counts(stored, fresh, HOURLY_KEYS)
         merged = _upsert_dates(stored, fresh, HOURLY_KEYS, "hour_date", dates=[start.date()])
         sinks.replace_partitions(merged, path, ("hour_date",))
@@ -185,20 +183,10 @@ def run_hourly_rollup(spark: SparkSession, log: DataFrame, tables_dir: str, hour
     return {"hour": hour, "rows_inserted": inserted, "rows_updated": updated}
 
 
-def _stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The stored table, or an empty one when the table has not been written yet."""
-    try:
-        return sinks.read_stored(spark, path, schema)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def upsert_daily(spark: SparkSession, daily_path: str, fresh: DataFrame) -> None:
     """Merge fresh daily rows into the stored table, rewriting only their dates.
     Running it twice leaves the same table as once."""
-    stored = _stored_or_empty(spark, daily_path, OWNER_DAILY_STATS)
+    stored = sinks.stored_or_empty(spark, daily_path, OWNER_DAILY_STATS)
     sinks.replace_partitions(_upsert_dates(stored, fresh, DAILY_KEYS, "date"), daily_path, ("date",))
 
 
@@ -230,7 +218,7 @@ def rebuild_daily_range(
     hourly = rollups.hourly_link_rollup(span).withColumn("hour_date", F.to_date("hour")).persist()
     # Rebuilt snapshots keep the created_at of an existing snapshot of the same owner-day.
     snap_path = f"{tables_dir}/snapshots"
-    prior = _stored_or_empty(spark, snap_path, DAY_SNAPSHOTS).filter(
+    prior = sinks.stored_or_empty(spark, snap_path, DAY_SNAPSHOTS).filter(
         recovery.in_dates("snapshot_date", start, end)
     ).select(*SNAPSHOT_KEYS, F.col("created_at").alias("_prior_created_at"))
     snaps = rollups.as_snapshot_rows(per_day).join(prior, SNAPSHOT_KEYS, "left").withColumn(
@@ -255,38 +243,53 @@ def rebuild_daily_range(
         hourly.unpersist()
 
 
-def sweep_retention(spark: SparkSession, log_dir: str, as_of: str, days: int = recovery.RETENTION_DAYS) -> int:
+def sweep_retention(
+    spark: SparkSession, log_dir: str, as_of: str, days: int = recovery.RETENTION_DAYS,
+    stored_log: DataFrame | None = None, key_index: KeyIndex | None = None,
+) -> int:
     """Remove appended-log events older than ``as_of - days``; return how many were removed.
 
-    Partitions (event date, batch id) holding expired events are the only ones
-    touched: those left without events are emptied, and those on the cutoff
-    date keep their remaining events.
+    Their idempotency keys leave the key index first (``key_index``, or the one under
+    ``log_dir``), so that a click with such a key counts as new again; with
+    ``stored_log``, so do the keys of its expired events. Whole expired days are emptied
+    with one job each. Of the cutoff's own day, batches keep their remaining events.
     """
     path = f"{log_dir}/events"
     cutoff_day = dt.datetime.fromisoformat(recovery.retention_cutoff(as_of, days)).date()
     # Only dates up to the cutoff's can hold expired events; the rest of the log is not read.
     log = sinks.read_stored(spark, path, with_batch(EVENT_SCHEMA)).filter(F.col("event_date") <= F.lit(cutoff_day))
+    expired = recovery.expired(log, as_of, days)
+
+    if key_index is None:
+        key_index = KeyIndex.stored(spark, f"{log_dir}/keys")
+    if key_index is not None:
+        keys = expired.select("idempotency_key")
+        if stored_log is not None:
+            keys = keys.unionByName(recovery.expired(stored_log, as_of, days).select("idempotency_key"))
+        key_index.remove(keys)
+
+    # At most one row per expired day reaches the driver.
+    whole_days = expired.filter(F.col("event_date") < F.lit(cutoff_day)).groupBy("event_date").count().collect()
+    for row in whole_days:
+        sinks.empty_batches(spark, f"{path}/event_date={row['event_date'].isoformat()}", with_batch(CLICK_LOG))
+
     cutoff = F.lit(recovery.retention_cutoff(as_of, days) + "+00:00").cast("timestamp")
-    # One row per (date, batch) partition holding expired events reaches the driver.
-    parts = (
-        log.groupBy("event_date", "batch_id")
-        .agg(F.count_if(F.col("event_time") < cutoff).alias("old"), F.count_if(F.col("event_time") >= cutoff).alias("kept"))
-        .filter(F.col("old") > 0)
-        .collect()
+    last_day = log.filter(F.col("event_date") == F.lit(cutoff_day))
+    counts = last_day.groupBy("batch_id").agg(
+        F.count_if(F.col("event_time") < cutoff).alias("old"), F.count_if(F.col("event_time") >= cutoff).alias("kept")
     )
-    removed = sum(r["old"] for r in parts)
-    partial = [(r["event_date"], r["batch_id"]) for r in parts if r["kept"] > 0]
+    # One row per batch of a single day.
+    parts = counts.filter("old > 0").collect()
+    partial = [r["batch_id"] for r in parts if r["kept"]]
     if partial:
-        touched = spark.createDataFrame(partial, "event_date date, batch_id long")
-        keep = recovery.retained(log.join(touched, ["event_date", "batch_id"], "left_semi"), as_of, days)
+        keep = recovery.retained(last_day.filter(F.col("batch_id").isin(partial)), as_of, days)
         sinks.replace_partitions(keep, path, ("event_date", "batch_id"))
-    data_schema = with_batch(StructType([f for f in EVENT_SCHEMA.fields if f.name != "event_date"]))
     for r in parts:
-        if r["kept"] == 0:
+        if not r["kept"]:
             sinks.empty_partition(
-                spark, f"{path}/event_date={r['event_date'].isoformat()}", "batch_id", str(r["batch_id"]), data_schema
+                spark, f"{path}/event_date={cutoff_day.isoformat()}", "batch_id", str(r["batch_id"]), with_batch(CLICK_LOG)
             )
-    return removed
+    return sum(r["count"] for r in whole_days) + sum(r["old"] for r in parts)
 
 
 # ---------------------------------------------------------------- accounts, sessions, links

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktide.plans.common import Tables
 from clicktide.session import configure, fresh_dir
 from clicktide.streaming.counters import LinkCounterStream
-from clicktide.streaming.stateful import StatefulRollupStream
 from clicktide.streaming.ingest import ClickIngestStream
 from clicktide.streaming.metrics import MetricStream
+from clicktide.streaming.rollups import RollupStream
 from clicktide.streaming.sinks import source_path
 
 
@@ -43,23 +43,23 @@ def stream_link_counters(spark: SparkSession, root: str) -> DataFrame:
     return job.table()
 
 
-def _stateful_rollups(spark: SparkSession, root: str) -> StatefulRollupStream:
+def _rollups(spark: SparkSession, root: str, **tables: bool) -> RollupStream:
     configure(spark)
-    job = StatefulRollupStream(spark, fresh_dir(spark, "stream-rollups"))
-    job.run_available(source_path(root, "click_log"))
+    job = RollupStream(spark, lambda: Tables(spark, root).click_log, fresh_dir(spark, "stream-rollups"), **tables)
+    job.start(source_path(root, "click_log")).awaitTermination()
     return job
 
 
 def stream_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly per-link clicks and unique visitors maintained over the click-log stream
-    (visitor-hours deduplicated in the state store; each batch costs its own size)."""
-    return _stateful_rollups(spark, root).hourly_table()
+    """Stored hourly clicks and unique visitors per link, kept current over the click-log
+    stream by computing the days of each batch again."""
+    return _rollups(spark, root, daily=False).hourly_table()
 
 
 def stream_daily_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Daily owner rollups maintained over the click-log stream (visitor-days
-    deduplicated in the state store; each batch costs its own size)."""
-    return _stateful_rollups(spark, root).daily_table()
+    """Stored daily owner rollups (and snapshots), kept current over the click-log stream
+    by computing the days of each batch again."""
+    return _rollups(spark, root, hourly=False).daily_table()
 
 
 def stream_metric_counters(spark: SparkSession, root: str) -> DataFrame:

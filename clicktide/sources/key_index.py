@@ -89,7 +89,7 @@ class KeyIndex:
                 keep = keep | (ids == _compacted_id(upto))
             since = upto
         keep = keep | ((ids > since) & (ids != batch_id))
-        return self.spark.table(self.table).filter(keep).select(KEY)
+        return self.spark.table(self.table).filter(keep & F.col(KEY).isNotNull()).select(KEY)
 
     def add_batch(self, keys: DataFrame, batch_id: int) -> None:
         """Store a batch's new keys; every ``compact_every`` batches, merge the batches
@@ -108,7 +108,10 @@ class KeyIndex:
 
     def put(self, keys: DataFrame, batch_id: int) -> None:
         """Store keys as partition ``batch_id``, replacing that partition's earlier write if any."""
-        rows = keys.select(KEY).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self._replace(keys.select(KEY).withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    def _replace(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` belong to."""
         # insertInto follows the session setting, not a write option; set it for this write only.
         conf = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(conf)
@@ -118,6 +121,31 @@ class KeyIndex:
         finally:
             self.spark.conf.set(conf, previous)
 
+    @classmethod
+    def stored(cls, spark: SparkSession, path: str) -> KeyIndex | None:
+        """The index that an earlier run created at ``path``, if any."""
+        try:
+            buckets = spark.read.schema("buckets int").parquet(f"{path.rstrip('/')}_layout").first()["buckets"]
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return None
+        return cls(spark, path, buckets)
+
+    def remove(self, keys: DataFrame) -> None:
+        """Free ``keys``, so that they count as new again.
+
+        Only partitions that hold some of them are rewritten. Each gets one row without
+        a key, because a partition is replaced only if it has rows to write.
+        """
+        stored = self.spark.table(self.table)
+        # One row per partition of the index.
+        holding = [r["batch_id"] for r in stored.join(keys, KEY, "left_semi").select("batch_id").distinct().collect()]
+        if holding:
+            kept = stored.filter(F.col("batch_id").isin(holding) & F.col(KEY).isNotNull()).join(keys, KEY, "left_anti")
+            marks = self.spark.createDataFrame([(None, i) for i in holding], f"{KEY} string, batch_id long")
+            self._replace(kept.select(KEY, "batch_id").unionByName(marks))
+
     def load_log(self, log: DataFrame) -> None:
         """Index the stored log's keys (as batch -1)."""
         self.put(log.select(KEY), BASE_BATCH)

@@ -10,6 +10,7 @@ with an empty frame, which removes its rows through the same writer.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,12 +38,27 @@ def empty_partition(spark: SparkSession, path: str, column: str, value: str, sch
     spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
+def empty_batches(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Leave a folder partitioned by ``batch_id`` without rows, in one job."""
+    spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table folder written by these sinks with its declared schema; partition
     columns not in the schema are discovered by Spark and dropped here."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored table, or an empty one when the table has not been written yet."""
+    try:
+        return read_stored(spark, path, schema)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_text(lines: DataFrame, path: str) -> None:
     """Write a one-column string frame as text files into a new folder."""
     lines.write.text(path)

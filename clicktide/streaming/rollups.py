@@ -1,123 +1,74 @@
-"""Rollups kept current while click-log batches arrive.
-
-A micro-batch names the owner-days and link-hours it touches; those keys are
-recomputed from all of their events in the log, never by adding partial
-results, so late events (up to days behind) are absorbed exactly and nothing
-depends on a watermark. The hourly recompute reads only the touched hours (as
-time ranges that prune date partitions and skip Parquet files and row groups
-by their event-time statistics); the daily recompute reads the touched dates.
+"""Stored rollup tables kept current while click-log batches arrive.
+
+A micro-batch only tells which UTC days it touches. Those days are computed
+again from all of their events in the log, never by adding partial results, and
+replace the same days of the stored hourly, daily and snapshot tables. So a
+click counts with its visitor however late it arrives, rows missing from a
+touched day are repaired, and a replayed batch writes the same tables again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from clicktide.operators import rollups
+from clicktide.operators import recovery, rollups
 from clicktide.schemas import CLICK_LOG, DAY_SNAPSHOTS, HOURLY_LINK_STATS, OWNER_DAILY_STATS
-from clicktide.streaming.sinks import BatchTable
-
-
-MAX_SPANS = 256
-
-
-def _spans(starts: list[dt.datetime], step: dt.timedelta) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Merge [start, start + step) intervals into contiguous spans; past MAX_SPANS, one
-    covering span (a superset, so still correct, only less selective)."""
-    spans: list[list[dt.datetime]] = []
-    for t in sorted(set(starts)):
-        if spans and spans[-1][1] == t:
-            spans[-1][1] = t + step
-        else:
-            spans.append([t, t + step])
-    if len(spans) > MAX_SPANS:
-        return [(spans[0][0], spans[-1][1])]
-    return [(a, b) for a, b in spans]
-
-
-def _any(conds: list):
-    """OR of the conditions as a balanced tree (a long chain overflows the planner's stack)."""
-    while len(conds) > 1:
-        conds = [conds[i] | conds[i + 1] if i + 1 < len(conds) else conds[i] for i in range(0, len(conds), 2)]
-    return conds[0] if conds else F.lit(False)
-
-
-def _in_spans(log: DataFrame, spans: list[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
-    def ts(t: dt.datetime):
-        return F.lit(f"{t.isoformat(sep=' ')}+00:00").cast("timestamp")
-
-    cond = _any([(F.col("event_time") >= ts(a)) & (F.col("event_time") < ts(b)) for a, b in spans])
-    if "event_date" in log.columns:
-        days = _spans([dt.datetime.combine(a.date(), dt.time()) for a, _ in spans]
-                      + [dt.datetime.combine((b - dt.timedelta(microseconds=1)).date(), dt.time()) for _, b in spans],
-                      dt.timedelta(days=1))
-        cond = cond & _any([F.col("event_date").between(F.lit(a.date()), F.lit((b - dt.timedelta(days=1)).date()))
-                            for a, b in days])
-    return log.filter(cond)
-
+from clicktide.sources import sinks
 
-def _in_hours(log: DataFrame, hours: list[dt.datetime]) -> DataFrame:
-    """Events of the given UTC hours, as static time ranges that Parquet statistics can
-    use to skip files and row groups; a date-partitioned log is also pruned by date."""
-    return _in_spans(log, _spans(hours, dt.timedelta(hours=1)))
+HOURLY_STORED = StructType([*HOURLY_LINK_STATS.fields, StructField("hour_date", DateType())])
 
 
-def _on_dates(log: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """Events of the given UTC dates; a log partitioned by ``event_date`` is pruned to them."""
-    starts = [dt.datetime.combine(d, dt.time()) for d in dates]
-    return _in_spans(log, _spans(starts, dt.timedelta(days=1)))
+def on_days(log: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Events of the given UTC days; a log partitioned by ``event_date`` is pruned to them."""
+    day = F.col("event_date") if "event_date" in log.columns else F.to_date("event_time")
+    return recovery.log_for_dates(log, min(days).isoformat(), max(days).isoformat()).filter(day.isin(days))
 
 
 class RollupStream:
     """Keep the hourly, daily and snapshot tables current over a click-log stream."""
 
-    def __init__(self, spark: SparkSession, log: DataFrame, out_dir: str, hourly: bool = True, daily: bool = True):
-        """``hourly`` keeps the hourly table; ``daily`` keeps the daily and snapshot tables."""
+    def __init__(
+        self, spark: SparkSession, log: DataFrame | Callable[[], DataFrame], out_dir: str, hourly: bool = True,
+        daily: bool = True, retained_from: Callable[[], dt.date] | None = None,
+    ):
+        """``log`` may be a function that reads the log: it is called for every batch, so
+        that events appended meanwhile are seen. ``hourly`` keeps the hourly table;
+        ``daily`` keeps the daily and snapshot tables. ``retained_from`` gives the first
+        day of which the log still holds all events; earlier days stay as stored."""
         self.spark = spark
-        self.log = log
+        self.read_log = log if callable(log) else lambda: log
         self.out_dir = out_dir.rstrip("/")
         self.keep_hourly, self.keep_daily = hourly, daily
-        self.hourly = BatchTable(spark, f"{self.out_dir}/hourly", HOURLY_LINK_STATS)
-        self.daily = BatchTable(spark, f"{self.out_dir}/daily", OWNER_DAILY_STATS)
-        self.snapshots = BatchTable(spark, f"{self.out_dir}/snapshots", DAY_SNAPSHOTS)
+        self.retained_from = retained_from
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(
-            "user_id", "link_id", F.to_date("event_time").alias("date"), rollups.event_hour().alias("hour")
-        ).distinct().persist()
-        try:
-            # The batch's distinct (date, hour) pairs: bounded by its time span, not its rows.
-            spans = touched.select("date", "hour").distinct().collect()
-            if not spans:
-                return
-            dates = sorted({r["date"] for r in spans})
-            log = _on_dates(self.log, dates)
-            if self.keep_hourly:
-                link_hours = touched.select("link_id", "hour").distinct()
-                in_hours = _in_hours(self.log, sorted({r["hour"] for r in spans}))
-                hour_events = in_hours.join(
-                    link_hours,
-                    (in_hours["link_id"] == link_hours["link_id"]) & (rollups.event_hour() == link_hours["hour"]),
-                    "left_semi",
-                )
-                self.hourly.write(rollups.hourly_link_rollup(hour_events), batch_id)
-            if self.keep_daily:
-                owner_days = touched.select("user_id", "date").distinct()
-                day_events = log.join(
-                    owner_days,
-                    (log["user_id"] == owner_days["user_id"]) & (F.to_date(log["event_time"]) == owner_days["date"]),
-                    "left_semi",
-                )
-                per_day = rollups.owner_day_aggregates(day_events).persist()
-                try:
-                    self.daily.write(rollups.as_daily_rows(per_day), batch_id)
-                    self.snapshots.write(rollups.as_snapshot_rows(per_day), batch_id)
-                finally:
-                    per_day.unpersist()
-        finally:
-            touched.unpersist()
+        # At most one row per calendar day reaches the driver.
+        days = [r["day"] for r in batch.select(F.to_date("event_time").alias("day")).distinct().collect()]
+        if self.retained_from:
+            first = self.retained_from()
+            days = [day for day in days if day >= first]
+        if not days:
+            return
+        events = on_days(self.read_log(), days)
+        if self.keep_hourly:
+            hourly = rollups.hourly_link_rollup(events).withColumn("hour_date", F.to_date("hour"))
+            sinks.replace_partitions(hourly, f"{self.out_dir}/hourly", ("hour_date",))
+        if self.keep_daily:
+            per_day = rollups.owner_day_aggregates(events).persist()
+            try:
+                sinks.replace_partitions(rollups.as_daily_rows(per_day), f"{self.out_dir}/daily", ("date",))
+                stored = self.snapshot_table().filter(F.col("snapshot_date").isin(days))
+                created = stored.select("user_id", "snapshot_date", F.col("created_at").alias("first_created"))
+                snapshots = rollups.as_snapshot_rows(per_day).join(created, ["user_id", "snapshot_date"], "left")
+                snapshots = snapshots.withColumn("created_at", F.coalesce("first_created", "created_at")).drop("first_created")
+                sinks.replace_partitions(snapshots, f"{self.out_dir}/snapshots", ("snapshot_date",))
+            finally:
+                per_day.unpersist()
 
     def start(self, log_path: str, trigger_once: bool = True, max_files_per_trigger: int | None = None):
         reader = self.spark.readStream.schema(CLICK_LOG)
@@ -130,11 +81,11 @@ class RollupStream:
         return writer.start()
 
     def hourly_table(self) -> DataFrame:
-        return self.hourly.latest_by_key(["link_id", "hour"])
+        return sinks.stored_or_empty(self.spark, f"{self.out_dir}/hourly", HOURLY_STORED).drop("hour_date")
 
     def daily_table(self) -> DataFrame:
-        return self.daily.latest_by_key(["user_id", "date"])
+        return sinks.stored_or_empty(self.spark, f"{self.out_dir}/daily", OWNER_DAILY_STATS)
 
     def snapshot_table(self) -> DataFrame:
         """Snapshots keep the created_at of their first write."""
-        return self.snapshots.latest_by_key(["user_id", "snapshot_date"], first_written=("created_at",))
+        return sinks.stored_or_empty(self.spark, f"{self.out_dir}/snapshots", DAY_SNAPSHOTS)

@@ -38,3 +38,14 @@ def test_links_created_between_batches_are_admitted(spark, scratch):
     job.process(t.track_requests.filter("pmod(hash(request_id), 2) = 1"), 1)
     odd_links = {r.batch_id for r in job.events.read().filter("link_id % 2 = 1").select("batch_id").distinct().collect()}
     assert odd_links == {1}
+
+
+def test_expired_keys_can_be_ingested_again(spark, scratch):
+    root = data_root("odd")
+    first = batch_jobs.ingest_requests(spark, root, f"{scratch}/log", 0)
+    stored = Tables(spark, root).click_log
+    assert batch_jobs.sweep_retention(spark, f"{scratch}/log", "2027-01-01 12:00:00") == first["new_events"]
+    assert batch_jobs.ingest_requests(spark, root, f"{scratch}/log", 1) == {"batch_id": 1, "new_events": first["new_events"]}
+    # With the stored log expired too, its clicks that were sent again are new as well.
+    batch_jobs.sweep_retention(spark, f"{scratch}/log", "2027-01-01 12:00:00", stored_log=stored)
+    assert batch_jobs.ingest_requests(spark, root, f"{scratch}/log", 2)["new_events"] > first["new_events"]

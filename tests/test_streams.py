@@ -1,15 +1,19 @@
 """Streams end equal to their batch jobs, whatever the micro-batch split, across a
 stop and restart from the checkpoint, and when a micro-batch is replayed."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clicktide.operators import ingest as ingest_ops
 from clicktide.operators import metrics as metric_ops
 from clicktide.operators import rollups as rollup_ops
+from clicktide.plans import streams
 from clicktide.plans.common import Tables
+from clicktide.schemas import CLICK_LOG
 from clicktide.streaming.counters import LinkCounterStream
 from clicktide.streaming.ingest import ClickIngestStream
 from clicktide.streaming.metrics import MetricStream
@@ -175,46 +179,53 @@ def test_key_index_join_reads_buckets_without_exchange(spark, scratch):
     assert "Exchange" not in index_scan
 
 
-def test_hour_filters_scale_to_many_touched_hours(spark):
-    import datetime as dt
+def _click(i, ip, when):
+    # A made-up stored click.
+    return (i, f"key-{i}", 5, 50, "", "ua", ip, "US", "desktop", "Other", when, when)
 
-    from clicktide.streaming.rollups import _in_hours
 
-    log = Tables(spark, data_root("sf0.01")).click_log
-    rows = [r.event_time for r in log.select("event_time").collect()]
-    base = min(rows).replace(minute=0, second=0, microsecond=0)
-    for hours in (
-        [base + dt.timedelta(hours=i) for i in range(3000)],  # contiguous: one span
-        [base + dt.timedelta(hours=2 * i) for i in range(200)],  # 200 separate spans
-        [base + dt.timedelta(hours=3 * i) for i in range(1000)],  # too many spans: one covering span
-    ):
-        got = _in_hours(log, hours).count()
-        wanted = set(hours)
-        expected = sum(1 for t in rows if t.replace(minute=0, second=0, microsecond=0) in wanted)
-        if len(hours) == 1000:
-            assert got >= expected
-        else:
-            assert got == expected
+def test_late_clicks_count_with_their_visitors(spark, scratch):
+    day = dt.datetime(2026, 5, 20, 9, 30)
+    late = day - dt.timedelta(days=10)
+    live = f"{scratch}/live"
+    batches = [[_click(1, "a", late), _click(2, "a", day)], [_click(3, "b", day + dt.timedelta(days=400))], [_click(4, "b", late), _click(5, "a", late)]]
+    for rows in batches:
+        spark.createDataFrame(rows, CLICK_LOG).coalesce(1).write.mode("append").parquet(live)
+        # Every run is a restart from the checkpoint; the last one has an hour and a day to repair.
+        job = RollupStream(spark, lambda: spark.read.schema(CLICK_LOG).parquet(live), f"{scratch}/out")
+        job.start(live).awaitTermination()
+    daily = {r.date: (r.total_clicks, r.unique_visitors) for r in job.daily_table().collect()}
+    assert daily == {late.date(): (3, 2), day.date(): (1, 1), (day + dt.timedelta(days=400)).date(): (1, 1)}
+    log = spark.read.parquet(live)
+    _same(job.hourly_table(), rollup_ops.hourly_link_rollup(log), drop=("updated_at",))
+    _same(job.snapshot_table(), rollup_ops.daily_snapshot_rollup(log), drop=("created_at",))
+    before = [spark_rows(t) for t in (job.hourly_table(), job.daily_table(), job.snapshot_table())]
+    job.start(live).awaitTermination()
+    assert before == [spark_rows(t) for t in (job.hourly_table(), job.daily_table(), job.snapshot_table())]
 
 
-@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
-def test_stateful_rollup_stream_matches_batch_across_restart(spark, scratch, table_set):
-    from clicktide.streaming.stateful import StatefulRollupStream
+def test_days_before_the_retained_log_stay_as_stored(spark, scratch):
+    day = dt.datetime(2026, 5, 20, 9, 30)
+    first = spark.createDataFrame([_click(1, "a", day), _click(2, "b", day)], CLICK_LOG)
+    RollupStream(spark, first, f"{scratch}/out").process(first, 0)
+    left = spark.createDataFrame([_click(3, "a", day)], CLICK_LOG)
+    job = RollupStream(spark, left, f"{scratch}/out", retained_from=lambda: dt.date(2026, 5, 21))
+    job.process(left, 1)
+    assert [r.total_clicks for r in job.daily_table().collect()] == [2]
 
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_stream_jobs_equal_their_batch_jobs(spark, table_set):
     root = data_root(table_set)
-    log = Tables(spark, root).click_log
-    paths = _split(f"{root}/click_log.parquet", f"{scratch}/parts", "id", 5)
-    live = f"{scratch}/live"
-    _stage(paths, live, 2)
-    StatefulRollupStream(spark, f"{scratch}/out", compact_every=2).run_available(live, max_files_per_trigger=1)
-    _stage(paths, live, 5)
-    job = StatefulRollupStream(spark, f"{scratch}/out", compact_every=2)
-    job.run_available(live, max_files_per_trigger=1)
-    assert job.visitors.batches.read().select("batch_id").distinct().count() >= 3
-    assert job.day_links._compacted().select("upto").distinct().count() >= 1
-    _same(job.daily_table(), rollup_ops.daily_owner_rollup(log), drop=("updated_at",))
-    _same(job.snapshot_table(), rollup_ops.daily_snapshot_rollup(log), drop=("created_at",))
-    _same(job.hourly_table(), rollup_ops.hourly_link_rollup(log), drop=("updated_at",))
+    t = Tables(spark, root)
+    _same(streams.stream_daily_stats(spark, root), rollup_ops.daily_owner_rollup(t.click_log), drop=("updated_at",))
+    _same(streams.stream_hourly_stats(spark, root), rollup_ops.hourly_link_rollup(t.click_log), drop=("updated_at",))
+    _same(streams.stream_link_counters(spark, root), t.click_log.groupBy("link_id").agg(F.count("*").alias("clicks")))
+    _same(streams.stream_metric_counters(spark, root), metric_ops.metrics_report(t.metric_samples).drop("line"))
+    enriched = ingest_ops.enriched_requests(t.track_requests, t.link_catalog)
+    fresh = ingest_ops.new_events(enriched, t.click_log)
+    _same(streams.stream_ingest_clicks(spark, root), fresh, drop=("ingested_at",))
+    _same(streams.stream_ingest_outcomes(spark, root), ingest_ops.ingest_outcomes(enriched, fresh))
 
 
 def test_folded_table_compaction_is_replay_safe(spark, scratch):
