@@ -42,23 +42,21 @@ def metric_trailing_mean(samples: DataFrame, n: int = TRAILING_TIMINGS) -> DataF
     )
 
 
-def report_line(name, kind, value):
-    """Exposition line: integers for counters and gauges, six decimals for timings."""
-    return F.when(
-        kind == "timing", F.format_string("%s %.6f", name, value)
-    ).otherwise(F.format_string("%s %d", name, value.cast("long")))
-
-
 def metrics_report(samples: DataFrame) -> DataFrame:
     """One row per (name, kind): counter sum, last gauge, or trailing mean in seconds
-    (named ``<name>_seconds``), with its text exposition line."""
-    counters = metric_counters(samples).select("name", F.lit("counter").alias("kind"), F.col("total").cast("double").alias("value"))
-    gauges = metric_gauges(samples).select("name", F.lit("gauge").alias("kind"), F.col("value").cast("double").alias("value"))
-    timings = metric_trailing_mean(samples).select(
-        F.concat("name", F.lit("_seconds")).alias("name"), F.lit("timing").alias("kind"), F.col("mean_seconds").alias("value")
+    (named ``<name>_seconds``), with its text exposition line: exact integers for
+    counters and gauges, six decimals for timings."""
+
+    def rows(df: DataFrame, kind: str, value: str, pattern: str) -> DataFrame:
+        line = F.format_string(pattern, "name", value)
+        return df.select("name", F.lit(kind).alias("kind"), F.col(value).cast("double").alias("value"), line.alias("line"))
+
+    timings = metric_trailing_mean(samples).withColumn("name", F.concat("name", F.lit("_seconds")))
+    return (
+        rows(metric_counters(samples), "counter", "total", "%s %d")
+        .unionByName(rows(metric_gauges(samples), "gauge", "value", "%s %d"))
+        .unionByName(rows(timings, "timing", "mean_seconds", "%s %.6f"))
     )
-    rows = counters.unionByName(gauges).unionByName(timings)
-    return rows.withColumn("line", report_line(F.col("name"), F.col("kind"), F.col("value")))
 
 
 def exposition_text(report: DataFrame) -> DataFrame:

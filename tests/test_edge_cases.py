@@ -229,3 +229,10 @@ def test_history_pages_without_owner_broadcast(spark, monkeypatch):
     monkeypatch.setattr(reports, "MAX_BROADCAST_OWNERS", 0)
     monkeypatch.setattr(reports, "MAX_BROADCAST_PAGE_ROWS", 0)
     assert run() == with_broadcast
+
+
+def test_large_counters_are_printed_exactly(spark):
+    from clicktide.operators.metrics import metrics_report
+
+    samples = spark.createDataFrame([(1, "clicks", "counter", 2**53), (2, "clicks", "counter", 1)], "seq long, name string, kind string, value long")
+    assert metrics_report(samples).first()["line"] == "clicks 9007199254740993"
