@@ -187,14 +187,14 @@ CONFORM_CLICK_LOG_SQL = "SELECT * FROM (\n" + "\nUNION ALL ".join(
 def _per_request(t: Tables, field) -> DataFrame:
     """One row per request id with one derived field. Repeated deliveries are identical
     rows, so the field is computed first and only (request_id, field) is shuffled."""
-    return t.track_requests.select("request_id", field).dropDuplicates(["request_id"])
+    return t.track_requests.select("request_id", field).distinct()
 
 
 def admit_click_requests(spark: SparkSession, root: str) -> DataFrame:
     """Requests naming an existing public link, one row per request id, with the owner."""
     t = Tables(spark, root)
     admitted = ops.admit_requests(t.track_requests.select("request_id", "link_id_raw"), t.link_catalog)
-    return admitted.select("request_id", "link_id", "user_id").dropDuplicates(["request_id"])
+    return admitted.select("request_id", "link_id", "user_id").distinct()
 
 
 def resolve_client_ips(spark: SparkSession, root: str) -> DataFrame:
@@ -224,12 +224,12 @@ def classify_browsers(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_requests(spark: SparkSession, root: str) -> DataFrame:
     """The derived idempotency key of every admitted request, with or without a client key."""
     t = Tables(spark, root)
-    admitted = ops.admit_requests(t.track_requests, t.link_catalog).dropDuplicates(["request_id"])
+    admitted = ops.admit_requests(t.track_requests, t.link_catalog)
     ip = client_ip("forwarded_for", "remote_addr")
     return admitted.select(
         "request_id",
         derived_key("link_id", ip, "user_agent", "referrer", "request_time").alias("derived_key"),
-    )
+    ).distinct()
 
 
 def enrich_click_requests(spark: SparkSession, root: str) -> DataFrame:
