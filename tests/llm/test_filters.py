@@ -5,7 +5,8 @@ import re
 
 import numpy as np
 
-from clicktide.llm import near_duplicates, personal_data, quality_model, quality_rules
+from clicktide.llm import components, near_duplicates, personal_data, quality_model, quality_rules
+from clicktide.llm.common import staged
 from clicktide.llm.tagger import Tagger
 
 DOCS = "doc_id long, text string, lang string, source string, label string, n_words int"
@@ -34,6 +35,17 @@ def brute_components(texts, percent, size):
     return label
 
 
+def test_long_chains_and_stars_are_joined_in_few_turns(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "staged", lambda df, label: stored.append(label) or staged(df, label))
+    chain = [(i, i + 1) for i in range(300)]
+    star = [(1500, 1000 + i) for i in range(300)]
+    links = spark.createDataFrame([*chain, *star, (7, 7), (None, 3), (4, None)], "a long, b long")
+    found = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert found == dict.fromkeys(range(301), 0) | dict.fromkeys([*range(1000, 1300), 1500], 1000)
+    assert stored.count("moves") <= 30
+
+
 def test_components_equal_brute_force(spark):
     chance = random.Random(4)
     texts = ["", None, " \n", "one", "ONE", "one two", "Ünter"]
