@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAILY_KEYS = ["user_id", "date"]
@@ -117,6 +117,29 @@ def reconcile_counters(links: DataFrame, log: DataFrame) -> DataFrame:
     return joined.select("link_id", "click_count", n.alias("logged_clicks"), (F.col("click_count") - n).alias("drift"))
 
 
+def reconcile_batches(links: DataFrame, log: DataFrame, fresh: DataFrame, first_id: Column, batch_ids: int) -> DataFrame:
+    """Each link's counter against its logged clicks, before and after every ingestion batch.
+
+    ``fresh`` holds the new events of all batches; batch n takes the ``batch_ids``
+    request ids from ``first_id`` + (n - 1) * ``batch_ids`` on. Batch 0 is the stored
+    state of every link; later batches list the links that got new events. Both
+    totals advance by the same events, so a link's drift must stay what it was.
+    """
+    logged = log.groupBy("link_id").agg(F.count("*").alias("logged"))
+    before = links.select(F.col("id").alias("link_id"), "click_count").join(logged, "link_id", "left").select(
+        "link_id", F.lit(0).cast("long").alias("batch"), F.lit(0).cast("long").alias("new_events"),
+        F.col("click_count").alias("counted"), F.coalesce("logged", F.lit(0).cast("long")).alias("logged"),
+    )
+    offset = F.col("id") - first_id
+    number = ((offset - F.pmod(offset, F.lit(batch_ids))) / batch_ids).cast("long") + 1
+    added = fresh.groupBy("link_id", number.alias("batch")).agg(F.count("*").alias("new_events"))
+    steps = before.unionByName(added.withColumn("counted", F.col("new_events")).withColumn("logged", F.col("new_events")))
+    so_far = Window.partitionBy("link_id").orderBy("batch")
+    return steps.select(
+        "batch", "link_id", "new_events", F.sum("counted").over(so_far).alias("counter"), F.sum("logged").over(so_far).alias("logged")
+    ).withColumn("drift", F.col("counter") - F.col("logged"))
+
+
 def daily_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Owner-days where the stored daily rollup and a fresh one disagree or one side is missing."""
     s = stored.select(*DAILY_KEYS, *[F.col(c).alias(f"s_{c}") for c in DAILY_MEASURES], F.lit(True).alias("_s"))

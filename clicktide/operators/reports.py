@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.params import MAX_PAGE, page_limit, page_limit_value, parse_query_int
+from clicktide.functions.params import page_limit, page_limit_value, parse_query_int
 from clicktide.functions.text import initials, is_routable_slug
 from clicktide.operators.ordinals import running_count
 
@@ -141,25 +141,12 @@ def authorize_calls(calls: DataFrame, sessions: DataFrame, accounts: DataFrame)
     )
 
 
-# Calling owners broadcast to the log scan at most (8 bytes each: 16 MB).
-MAX_BROADCAST_OWNERS = 2_000_000
-# Page rows (seq, ordinal, id: 24 bytes each) broadcast to the log scan at most: 96 MB.
-MAX_BROADCAST_PAGE_ROWS = 4_000_000
+def page_events(pages: DataFrame, log: DataFrame, cols: list) -> DataFrame:
+    """Join page rows (seq, ordinal, id) to the log's ``cols`` by id, which is unique and so evenly spread."""
+    return log.select(*cols).join(pages, "id")
 
 
-def page_events(pages: DataFrame, log: DataFrame, cols: list, page_bound: int) -> DataFrame:
-    """Join page rows (seq, ordinal, id) to the log's ``cols`` by id.
-
-    ``page_bound`` is an upper bound on the page rows known from the input (calls
-    times the page size). Under MAX_BROADCAST_PAGE_ROWS the pages are broadcast, so
-    the log is only scanned and probed, never shuffled to fetch a few rows per call;
-    beyond it the join shuffles both sides by id (unique, so evenly spread).
-    """
-    side = F.broadcast(pages) if page_bound <= MAX_BROADCAST_PAGE_ROWS else pages
-    return log.select(*cols).join(side, "id")
-
-
-def history_pages(calls: DataFrame, log: DataFrame, block: int = 1 << 16, authorized_calls: int | None = None) -> DataFrame:
+def history_pages(calls: DataFrame, log: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Page of each authorized call: the caller's events with id > after, ascending, at most page_size.
 
     Pairing every call with all of its owner's events would be quadratic for a
@@ -170,19 +157,11 @@ def history_pages(calls: DataFrame, log: DataFrame, block: int = 1 << 16, author
     its (owner, ordinal) and every call into the page_size ordinals it wants; a
     window over (owner, ordinal) then hands each call row the event id at that
     ordinal. The ordinal pass runs once and nothing is collected per owner.
-    Returns (seq, ordinal, id) rows of the pages. ``authorized_calls`` (the number
-    of calls with a caller, counted if not given) bounds the calling owners.
+    Only calling owners' events take part; Spark chooses how to join them by the
+    owners' size. Returns (seq, ordinal, id) rows of the pages.
     """
     authorized = calls.filter(F.col("user_id").isNotNull())
-    if authorized_calls is None:
-        authorized_calls = authorized.count()
-    events = log.select("user_id", "id")
-    # Restrict the log to calling owners only when their set (at most one per authorized
-    # call) is proven small enough to broadcast; otherwise every owner's events take part
-    # (pages still pick callers only). Either way the log is never shuffled by owner.
-    if authorized_calls <= MAX_BROADCAST_OWNERS:
-        owners = authorized.select("user_id").distinct()
-        events = events.join(F.broadcast(owners), "user_id", "left_semi")
+    events = log.select("user_id", "id").join(authorized.select("user_id").distinct(), "user_id", "left_semi")
     marks = events.select(
         "user_id", F.col("id").alias("pos"), F.lit(0).alias("kind"),
         F.lit(None).cast("long").alias("seq"), F.lit(None).cast("long").alias("page_size"),
@@ -213,10 +192,7 @@ def event_history(log: DataFrame, cursors: DataFrame, limit: int = 50) -> DataFr
         F.col("user_id").alias("seq"), "user_id", F.col("after_id").alias("after"),
         F.lit(page_limit_value(limit)).cast("long").alias("page_size"),
     )
-    n_cursors = cursors.count()
-    pages = history_pages(calls, log, authorized_calls=n_cursors)
-    bound = n_cursors * page_limit_value(limit)
-    return page_events(pages, log, HISTORY_FIELDS, bound).select(
+    return page_events(history_pages(calls, log), log, HISTORY_FIELDS).select(
         *HISTORY_FIELDS, F.col("ordinal").alias("_o"), F.col("seq").alias("_owner")
     ).withColumn(
         "rank", F.row_number().over(Window.partitionBy("_owner").orderBy("_o"))
@@ -263,13 +239,10 @@ JSON_FIELDS = [
 def history_json(calls: DataFrame, log: DataFrame) -> DataFrame:
     """The API document of every authorized call: {"events": [...] or null, "next_after": n}."""
     authorized = calls.filter(F.col("user_id").isNotNull())
-    n_authorized = authorized.count()
-    pages = history_pages(calls, log, authorized_calls=n_authorized)
     payload = log.select(
         "id", F.struct(*[F.col(c).alias(k) for k, c in JSON_FIELDS], rfc3339_utc(F.col("event_time")).alias("EventTime")).alias("doc")
     )
-    bound = n_authorized * MAX_PAGE
-    docs = page_events(pages, payload, ["id", "doc"], bound).groupBy("seq").agg(
+    docs = page_events(history_pages(calls, log), payload, ["id", "doc"]).groupBy("seq").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("ordinal", "doc"))), lambda e: e["doc"]).alias("events"),
         F.max_by("id", "ordinal").alias("last_id"),
     )

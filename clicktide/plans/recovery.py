@@ -8,10 +8,12 @@ partition by partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clicktide.operators import ingest, rollups
 from clicktide.operators import recovery as ops
-from clicktide.operators import rollups
 from clicktide.plans.common import Tables
+from clicktide.plans.ingest import NEW_EVENTS
 from clicktide.plans.rollups import OWNER_DAY_SQL
 
 # The week merged and audited by the upsert and audit jobs, and the month rebuilt.
@@ -19,6 +21,8 @@ UPSERT_START, UPSERT_END = "2026-05-25", "2026-05-31"
 REBUILD_START, REBUILD_END = "2026-05-01", "2026-05-31"
 # Retention runs at this time and keeps 90 days.
 RETENTION_AS_OF = "2026-06-06 12:00:00"
+# Request ids that one ingestion batch spans.
+BATCH_IDS = 1_000_000
 
 UPSERT_DAILY_STATS_SQL = f"""WITH {OWNER_DAY_SQL},
 fresh AS (SELECT * FROM owner_day WHERE date BETWEEN DATE '{UPSERT_START}' AND DATE '{UPSERT_END}')
@@ -60,6 +64,20 @@ SELECT coalesce(l.id, g.link_id) AS link_id, l.click_count, coalesce(g.n, 0) AS
        l.click_count - coalesce(g.n, 0) AS drift
 FROM link_catalog l FULL JOIN logged g ON g.link_id = l.id"""
 
+LINK_LIFETIME_RECONCILE_SQL = f"""WITH {NEW_EVENTS},
+added AS (
+  SELECT link_id, (request_id - (SELECT min(request_id) FROM track_requests)) // {BATCH_IDS} + 1 AS batch, count(*) AS new_events
+  FROM fresh GROUP BY ALL),
+stored AS (
+  SELECT l.id AS link_id, l.click_count, (SELECT count(*) FROM click_log c WHERE c.link_id = l.id) AS logged FROM link_catalog l),
+steps AS (
+  SELECT 0 AS batch, link_id, 0 AS new_events, 0 AS total FROM stored
+  UNION ALL
+  SELECT batch, link_id, new_events, sum(new_events) OVER (PARTITION BY link_id ORDER BY batch) FROM added)
+SELECT p.batch, p.link_id, p.new_events, s.click_count + p.total AS counter, s.logged + p.total AS logged,
+       s.click_count - s.logged AS drift
+FROM steps p JOIN stored s ON s.link_id = p.link_id"""
+
 DAILY_STATS_DRIFT_SQL = f"""WITH {OWNER_DAY_SQL}
 SELECT coalesce(s.user_id, o.user_id) AS user_id, coalesce(s.date, o.date) AS date,
        CASE WHEN s.user_id IS NULL THEN 'missing_stored' WHEN o.user_id IS NULL THEN 'missing_fresh'
@@ -114,6 +132,14 @@ def reconcile_link_counters(spark: SparkSession, root: str) -> DataFrame:
     return ops.reconcile_counters(t.link_catalog, t.click_log)
 
 
+def link_lifetime_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Counter, logged clicks and their drift per link after each batch of requests, to find counters that drift."""
+    t = Tables(spark, root)
+    fresh = ingest.new_events(ingest.enriched_requests(t.track_requests, t.link_catalog), t.click_log)
+    first_id = t.track_requests.select(F.min("request_id")).scalar()
+    return ops.reconcile_batches(t.link_catalog, t.click_log, fresh, first_id, BATCH_IDS)
+
+
 def daily_stats_drift(spark: SparkSession, root: str) -> DataFrame:
     """Owner-days where the stored daily table and a fresh rollup disagree."""
     t = Tables(spark, root)

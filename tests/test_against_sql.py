@@ -118,6 +118,7 @@ MORE_CASES = [
     (recovery, "rebuild_rollups_range", ("updated_at",)),
     (recovery, "snapshot_backlog", ()),
     (recovery, "reconcile_link_counters", ()),
+    (recovery, "link_lifetime_reconcile", ()),
     (recovery, "daily_stats_drift", ()),
     (analytics, "device_browser_daily", ()),
     (analytics, "country_daily", ()),

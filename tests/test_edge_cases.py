@@ -216,7 +216,7 @@ def test_login_emails_are_not_trimmed(spark):
     assert opened.id == "t1" and opened.expires_at == at + dt.timedelta(days=30)
 
 
-def test_history_pages_without_owner_broadcast(spark, monkeypatch):
+def test_history_pages_do_not_depend_on_the_join_strategy(spark):
     from clicktide.plans import reports as report_plans
     from conftest import data_root
 
@@ -226,9 +226,24 @@ def test_history_pages_without_owner_broadcast(spark, monkeypatch):
         return pages, docs
 
     with_broadcast = run()
-    monkeypatch.setattr(reports, "MAX_BROADCAST_OWNERS", 0)
-    monkeypatch.setattr(reports, "MAX_BROADCAST_PAGE_ROWS", 0)
-    assert run() == with_broadcast
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        assert run() == with_broadcast
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_batch_reconciliation_keeps_a_known_drift(spark):
+    from clicktide.operators.recovery import reconcile_batches
+
+    # Made up: link 1 counted 5 clicks but only 3 are logged; link 2 agrees and gets nothing new.
+    links = spark.createDataFrame([(1, 5), (2, 1)], "id long, click_count long")
+    log = spark.createDataFrame([(1,), (1,), (1,), (2,)], "link_id long")
+    fresh = spark.createDataFrame([(10, 1), (19, 1), (20, 1), (45, 1)], "id long, link_id long")
+    rows = reconcile_batches(links, log, fresh, F.lit(10), 10).orderBy("link_id", "batch").collect()
+    assert [tuple(r) for r in rows] == [(0, 1, 0, 5, 3, 2), (1, 1, 2, 7, 5, 2), (2, 1, 1, 8, 6, 2), (4, 1, 1, 9, 7, 2), (0, 2, 0, 1, 1, 0)]
 
 
 def test_large_counters_are_printed_exactly(spark):
