@@ -149,24 +149,39 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_PARTS == 0
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` (probability of quality label 1) and ``predicted``.
-
-    Only the text decides a score. At most ``training_rows`` labelled documents
-    are used for fitting; every document is scored over its whole text. Null
-    and empty texts are scored as texts without words. Labels that are null or
-    whose document is missing are ignored.
-    """
+def describe(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``features`` of every document."""
 
     def make(rows: Iterable[dict]) -> Iterator[dict]:
         hashes = WordHashes()
         for row in rows:
             yield {"doc_id": row["doc_id"], "features": [float(v) for v in features_of(row["text"] or "", hashes)]}
 
-    described = staged(map_rows(docs.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, features array<double>"), "features")
+    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, features array<double>")
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, examples: DataFrame | None = None) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` (probability of quality label 1) and ``predicted``.
+
+    Only the text decides a score. At most ``training_rows`` labelled documents
+    are used for fitting; every document is scored over its whole text. They
+    come from ``examples``, or from ``docs`` itself: if ``docs`` was filtered
+    before, it holds too few bad documents to learn from. Null and empty texts
+    are scored as texts without words. Labels that are null or whose document
+    is missing are ignored.
+    """
+    described = staged(describe(docs), "features")
     known = labels.filter("quality in (0, 1)").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
-    chosen = described.join(known, "doc_id").filter(~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    sample = chosen.select("features", "quality").toArrow()
+
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.filter(~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
+
+    source = described
+    if examples is not None:
+        # Only the texts of the chosen documents are described.
+        texts = examples.select(F.col("doc_id").cast("long"), "text")
+        source = describe(texts.join(first(texts.select("doc_id").join(known, "doc_id", "left_semi").distinct()), "doc_id", "left_semi"))
+    sample = first(source.join(known, "doc_id")).select("features", "quality").toArrow()
     x = np.array(sample["features"].to_pylist(), dtype=float).reshape(-1, len(FEATURES))
     model = fit(x, sample["quality"].to_numpy().astype(float))
 

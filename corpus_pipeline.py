@@ -28,8 +28,12 @@ def drop_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def drop_by_score(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove documents that the quality classifier rejects."""
-    return _only(docs, score_quality(docs, read_table(spark, tables_dir, "labels")).filter("predicted = 1"))
+    """Remove documents that the quality classifier rejects.
+
+    It learns from the whole ``documents`` table, since few bad documents get as far as this stage.
+    """
+    labels, examples = (read_table(spark, tables_dir, name) for name in ("labels", "documents"))
+    return _only(docs, score_quality(docs, labels, examples=examples).filter("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

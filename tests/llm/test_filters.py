@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from clicktide.llm import components, near_duplicates, personal_data, quality_model, quality_rules
 from clicktide.llm.common import staged
 from clicktide.llm.tagger import Tagger
@@ -88,6 +89,18 @@ def test_classifier_separates_held_out_rows(spark):
     assert {r.score for r in unlabelled} == {0.5}
 
 
+def test_pipeline_classifier_learns_from_documents_dropped_before(spark, scratch):
+    chance = random.Random(9)
+    docs = frame(spark, [sentence(chance) if i % 2 else " | ".join(sentence(chance).upper().split()) for i in range(300)])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(280)], "doc_id long, quality int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    # Of the bad documents, only some without a label have passed the stage before.
+    passed = docs.filter("doc_id % 2 = 1 or doc_id >= 280")
+    kept = {r.doc_id for r in corpus_pipeline.drop_by_score(spark, passed, scratch).collect()}
+    assert kept == set(range(1, 300, 2))
+
+
 # Addresses and numbers below are made up for the tests.
 PRIVATE = "Mail a.b+c@mail.example.com, call +1 (407) 555-1234 or pay 4111 1111 1111 1111 from 10.0.0.255."
 
