@@ -1,10 +1,13 @@
 """Nearest neighbours by inner product, with cross-polytope hashing.
 
-Vectors are scaled to unit length after a column is appended that makes the
-largest inner product the smallest angle. A pseudo-rotation (random signs and
-a fast Hadamard transform, three times) is applied per table, and the nearest
-signed axis is the bucket. Queries probe their nearest axes in every table, and
-what they find is ranked by the exact inner product of the original vectors.
+A pseudo-rotation (random signs and a fast Hadamard transform, three times) is
+applied per table, and the nearest signed axis is the bucket. Queries probe
+their nearest axes in every table, and what they find is ranked by the exact
+inner product of the vectors.
+
+Buckets depend on directions only. A vector much longer than the others can be
+among the nearest at a wide angle, where buckets miss it; so if lengths differ,
+the longest vectors are also compared with every query.
 
 Equal vectors count once: a class keeps its smallest ids, which is all that a
 list of the k nearest can show. Buckets are cut into blocks of bounded size, and
@@ -26,6 +29,8 @@ TABLES = 8
 PROBES = 16
 BLOCK_VECTORS = 4096
 QUERY_BLOCK = 1024
+# Vectors that every query is compared with if lengths differ.
+LONGEST_VECTORS = 1024
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -68,20 +73,15 @@ def packed_vectors(vectors: DataFrame) -> DataFrame:
     return map_rows(source, make, "vec_id long, vector binary, square double").distinct()
 
 
-def bucket_blocks(vectors: DataFrame, width: int, longest: float | None, tables: int, probes: int, block: int) -> DataFrame:
-    """Vectors under their buckets, in blocks of about ``block``: ``bucket``, ``ids`` and ``vectors``.
-
-    With ``longest`` (a squared length), the length missing to it becomes one more column.
-    """
-    size = 1 << (width - (longest is None)).bit_length()
+def bucket_blocks(vectors: DataFrame, width: int, tables: int, probes: int, block: int) -> DataFrame:
+    """Vectors under their buckets, in blocks of about ``block``: ``bucket``, ``ids`` and ``vectors``."""
+    size = 1 << (width - 1).bit_length()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
                 x = matrix(part["vector"], width)
-                if longest is not None:
-                    x = np.column_stack([x, np.sqrt(np.maximum(longest - (x**2).sum(1), 0))])
                 for table in range(tables):
                     axes = nearest_axes(x, size, table, probes)
                     for column in axes.T:
@@ -95,23 +95,42 @@ def bucket_blocks(vectors: DataFrame, width: int, longest: float | None, tables:
     return packed.select("bucket", "rows.id", "rows.vector").toDF("bucket", "ids", "vectors")
 
 
+def best_pairs(questions: pa.Array, asked: np.ndarray, ids: np.ndarray, known: np.ndarray, keep: int) -> pa.RecordBatch:
+    """For every question its ``keep`` best known vectors, by exact inner product."""
+    scores = asked @ known.T
+    best = np.argpartition(-scores, keep - 1, axis=1)[:, :keep] if scores.shape[1] > keep else np.tile(np.arange(scores.shape[1]), (len(asked), 1))
+    values = np.take_along_axis(scores, best, 1).ravel()
+    repeated = np.repeat(np.asarray(questions), best.shape[1])
+    return pa.RecordBatch.from_arrays([pa.array(repeated), pa.array(ids[best.ravel()]), pa.array(values)], ["question", "class_id", "score"])
+
+
 def best_in_blocks(pairs: DataFrame, width: int, keep: int) -> DataFrame:
-    """For every question of a block its ``keep`` best vectors of the other block, by exact inner product."""
+    """For every question of a block its ``keep`` best vectors of the other block."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
                 asked, known = (matrix(row[c].flatten(), width) for c in ("asked", "vectors"))
-                scores = asked @ known.T
-                best = np.argpartition(-scores, keep - 1, axis=1)[:, :keep] if scores.shape[1] > keep else np.tile(np.arange(scores.shape[1]), (len(asked), 1))
-                questions = np.repeat(np.asarray(row["questions"].flatten()), best.shape[1])
-                values = np.take_along_axis(scores, best, 1).ravel()
-                yield pa.RecordBatch.from_arrays([pa.array(questions), pa.array(np.asarray(row["ids"].flatten())[best.ravel()]), pa.array(values)], ["question", "class_id", "score"])
+                yield best_pairs(row["questions"].flatten(), asked, np.asarray(row["ids"].flatten()), known, keep)
 
     return pairs.select("questions", "asked", "ids", "vectors").mapInArrow(rank, "question long, class_id long, score double")
 
 
+def best_of_longest(questions: DataFrame, classes: DataFrame, width: int, keep: int) -> DataFrame:
+    """For every question its ``keep`` best among the longest vectors, whatever their direction."""
+    longest = classes.orderBy(F.desc("square"), "id").limit(LONGEST_VECTORS).select("id", "vector").toArrow()
+    ids, known = longest["id"].to_numpy(), matrix(longest["vector"], width)
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, QUERY_BLOCK):
+                part = batch.slice(start, QUERY_BLOCK)
+                yield best_pairs(part["id"], matrix(part["vector"], width), ids, known, keep)
+
+    return questions.select("id", "vector").mapInArrow(rank, "question long, class_id long, score double")
+
+
 def find_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the nearest vectors found.
 
@@ -124,20 +143,22 @@ def find_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, tabl
     known = staged(packed_vectors(vectors), "vectors")
     facts = known.agg(F.max(F.length("vector")), F.min("square"), F.max("square")).first()
     width = (facts[0] or 8) // 8
-    longest = facts[2] if facts[0] and facts[1] < 0.999 * facts[2] else None
+    lengths_differ = bool(facts[0]) and facts[1] < 0.999 * facts[2]
 
     order = Window.partitionBy("vector").orderBy("vec_id")
     first = known.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= keep)
-    classes = first.groupBy("vector").agg(F.min("vec_id").alias("id"), F.collect_list("vec_id").alias("own_ids"))
+    classes = first.groupBy("vector").agg(F.min("vec_id").alias("id"), F.max("square").alias("square"), F.collect_list("vec_id").alias("own_ids"))
     classes = staged(classes, "classes")
     queries = known.filter(F.col("vec_id") % query_every == 0)
     questions = staged(queries.groupBy("vector").agg(F.min("vec_id").alias("id")), "questions")
 
-    index = bucket_blocks(classes.select("id", "vector"), width, longest, tables, 1, BLOCK_VECTORS)
-    # A question has no missing length, so its extra column stays zero.
-    asked = bucket_blocks(questions, width + (longest is not None), None, tables, probes, QUERY_BLOCK)
+    index = bucket_blocks(classes.select("id", "vector"), width, tables, 1, BLOCK_VECTORS)
+    asked = bucket_blocks(questions, width, tables, probes, QUERY_BLOCK)
     pairs = staged(asked.withColumnsRenamed({"ids": "questions", "vectors": "asked"}), "asked").join(staged(index, "index"), "bucket")
-    found = best_in_blocks(pairs, width, keep).groupBy("question", "class_id").agg(F.max("score").alias("score"))
+    found = best_in_blocks(pairs, width, keep)
+    if lengths_differ:
+        found = found.unionByName(best_of_longest(questions, classes, width, keep))
+    found = found.groupBy("question", "class_id").agg(F.max("score").alias("score"))
     nearest = Window.partitionBy("question").orderBy(F.desc("score"), "class_id")
     found = found.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= keep)
     rows = found.join(classes.select(F.col("id").alias("class_id"), "own_ids"), "class_id").select("question", "score", F.explode("own_ids").alias("vec_id"))

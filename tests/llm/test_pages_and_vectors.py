@@ -1,6 +1,7 @@
 """Archives, page text and neighbour search on small rows made here."""
 
 import numpy as np
+import pytest
 
 from clicktide.llm import html_text, neighbours, warc
 from clicktide.session import fresh_dir
@@ -56,3 +57,20 @@ def test_neighbours_have_high_recall_and_exact_scores(spark):
         assert all(abs(r.score - scores[r.vec_id]) < 1e-9 for r in mine)
         hits += len({r.vec_id for r in mine} & set(best.tolist()))
     assert hits / (40 * 20) >= 0.9
+
+
+@pytest.mark.parametrize("lengths", ["one long", "few long", "spread"])
+def test_neighbours_of_vectors_with_different_lengths(spark, lengths):
+    random_values = np.random.default_rng(3)
+    values = random_values.normal(size=(3000, 64))
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    if lengths == "spread":
+        values *= np.exp(random_values.normal(size=(3000, 1)))
+    else:
+        values[7 : 8 if lengths == "one long" else 37] *= 10
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.find_neighbours(rows).collect()}
+    scores = values[::20] @ values.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([(20 * i, j) in found for i, near in enumerate(best.tolist()) for j in near]) >= 0.9
