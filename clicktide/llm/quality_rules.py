@@ -3,9 +3,10 @@
 Fixed rules catch very short and repetitive texts. Beyond them, what is normal
 differs by language and source: so each measure is summarised in one quantile
 sketch per (language, source), and a document is rejected if a measure lies far
-above its group's usual range. Sketches merge, so a source with few documents
-is judged by the sketch of its whole language, and a hot source costs no more
-than any other.
+above the usual range. Sketches merge, so each language and the whole corpus
+have one too, and the strictest of the three ranges counts: a source full of
+junk cannot make junk usual. A source with few documents has no range of its
+own, and a hot source costs no more than any other.
 """
 
 from __future__ import annotations
@@ -57,18 +58,26 @@ def share(part: str, whole: str) -> Column:
     return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
 
 
+def fence(sketch: str, slack: float) -> Column:
+    """The largest usual value by one sketch."""
+    middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in QUANTILES)
+    return upper + F.greatest(F.lit(slack), FENCE_RANGES * (upper - middle))
+
+
 def adaptive_fences(measured: DataFrame) -> DataFrame:
-    """Per language and source, the largest usual value of every measure (``fence_<measure>``)."""
+    """Per language and source, the largest usual value of every measure (``fence_<measure>``).
+
+    It is the smallest of those of the source, its language and all documents.
+    """
     sketch = [F.kll_sketch_agg_double(m).alias(m) for m in SLACK]
     groups = staged(measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketch), "sketches")
-    merged = [F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in SLACK]
-    languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(*merged)
-    joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
+    languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(*[F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in SLACK])
+    corpus = languages.agg(*[F.kll_merge_agg_double(f"lang_{m}").alias(f"all_{m}") for m in SLACK])
+    joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(corpus))
     fences = []
     for m, slack in SLACK.items():
-        own = F.when(F.col("n") >= MIN_GROUP_DOCUMENTS, F.col(m)).otherwise(F.col(f"lang_{m}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in QUANTILES)
-        fences.append((upper + F.greatest(F.lit(slack), FENCE_RANGES * (upper - middle))).alias(f"fence_{m}"))
+        own = F.when(F.col("n") >= MIN_GROUP_DOCUMENTS, fence(m, slack))
+        fences.append(F.least(own, fence(f"lang_{m}", slack), fence(f"all_{m}", slack)).alias(f"fence_{m}"))
     return staged(joined.select("lang", "source", *fences), "fences")
 
 

@@ -77,6 +77,19 @@ def test_rules_count_exactly_and_use_group_fences(spark):
     assert rows[62].base_failed and rows[62].n_words == 0 and rows[63].base_failed
 
 
+def test_source_that_is_half_junk_keeps_its_limits(spark):
+    chance = random.Random(10)
+    rows = []
+    for lang, source, n in (("en", "clean", 300), ("en", "mixed", 120), ("de", "alone", 120)):
+        for i in range(n):
+            junk = source != "clean" and i % 2
+            text = " ".join(w + "###" * (junk and k % 4 == 0) for k, w in enumerate(sentence(chance).split()))
+            rows.append((len(rows), text, lang, source, "junk" if junk else "good", 0))
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = {r.doc_id for r in quality_rules.judge_quality(docs).filter("kept").collect()}
+    assert kept == {r[0] for r in rows if r[4] == "good"}
+
+
 def test_classifier_separates_held_out_rows(spark):
     chance = random.Random(6)
     texts = [sentence(chance) if i % 2 else " | ".join(sentence(chance).upper().split()) for i in range(300)] + [None]
