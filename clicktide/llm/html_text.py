@@ -5,6 +5,8 @@ text they hold outside links, and votes for the path (tags and classes without
 numbers) of its best one. Spark adds the votes up per host, and the text is
 taken from the host's winning path; a page without it uses its own best
 container. Menus, forms, adverts, notices and comments are left out everywhere.
+A class alone can mislead ("has-sidebar" on a whole page), so an element marked
+by its class stays if the page's text lies in it.
 """
 
 from __future__ import annotations
@@ -44,24 +46,57 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 @dataclass
 class Page:
-    """Containers (parent's number and path) and text blocks (container, text, characters in links)."""
+    """Containers (parent's number and path) and text blocks (container, text, characters in links).
 
-    containers: list[tuple[int, str]] = field(default_factory=lambda: [(-1, "")])
+    The path is None in elements that are left out.
+    """
+
+    containers: list[tuple[int, str | None]] = field(default_factory=lambda: [(-1, "")])
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
 
-def words_of(attributes: str) -> list[str]:
-    """Words in the classes and the id of a tag, without numbers."""
-    if "=" not in attributes:
-        return []
-    return LETTERS.findall(" ".join(a or b or c for a, b, c in LABELS.findall(attributes)).lower())
+@dataclass
+class Marks:
+    """Elements marked as boilerplate by their class or id; number 0 stands for the rest of the page."""
+
+    # The marked element around each, and whether a whole name says so ("sidebar", unlike "has-sidebar").
+    elements: list[tuple[int, bool]] = field(default_factory=lambda: [(-1, False)])
+    # The innermost marked element around every container and block.
+    containers: list[int] = field(default_factory=lambda: [0])
+    blocks: list[int] = field(default_factory=list)
+
+
+def names_of(attributes: str) -> list[str]:
+    """Classes and id of a tag."""
+    return " ".join(a or b or c for a, b, c in LABELS.findall(attributes)).lower().split() if "=" in attributes else []
+
+
+def without_marked(page: Page, marks: Marks) -> Page:
+    """The page without its marked elements, except one that holds the page's text, and those around it.
+
+    That is one with over ten times the text of the unmarked rest or, if no
+    whole name marks it, over half of all text. Text in links does not count,
+    and text in a marked element inside another counts for the inner one only.
+    """
+    own = [0] * len(marks.elements)
+    for mark, (_, text, linked) in zip(marks.blocks, page.blocks, strict=True):
+        own[mark] += max(0, len(text) - linked)
+    half = sum(own) / 2
+    holders = [k for k, (_, named) in enumerate(marks.elements) if k and (own[k] > 10 * own[0] or not named and own[k] > half)]
+    mark = max(holders, key=lambda k: (not marks.elements[k][1], own[k]), default=0)
+    kept = {0}
+    while mark > 0:
+        kept.add(mark)
+        mark = marks.elements[mark][0]
+    containers = [(parent, path if mark in kept else None) for mark, (parent, path) in zip(marks.containers, page.containers, strict=True)]
+    return Page(containers, [block for mark, block in zip(marks.blocks, page.blocks, strict=True) if mark in kept])
 
 
 def read_page(source: str) -> Page:
     """Parse a page as browsers would roughly do: broken nesting never loses text."""
-    page = Page()
-    # Open elements: tag, the container around their text, and whether their text is left out.
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    page, marks = Page(), Marks()
+    # Open elements: tag, the container around their text, whether their text is left out, and the marked element around it.
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
     parts: list[str] = []
     linked, links, at = 0, 0, 0
 
@@ -70,14 +105,15 @@ def read_page(source: str) -> Page:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             page.blocks.append((stack[-1][1], text, linked))
+            marks.blocks.append(stack[-1][3])
         parts.clear()
         linked = 0
 
     def close(depth: int) -> None:
         nonlocal links
-        if any(tag in BLOCKS for tag, _, _ in stack[depth:]):
+        if any(tag in BLOCKS for tag, *_ in stack[depth:]):
             end_block()
-        links -= sum(tag == "a" for tag, _, _ in stack[depth:])
+        links -= sum(tag == "a" for tag, *_ in stack[depth:])
         del stack[depth:]
 
     while at < len(source):
@@ -118,21 +154,25 @@ def read_page(source: str) -> Page:
             if not stack[-1][2]:
                 parts.append(" ")
             continue
-        _, container, left_out = stack[-1]
+        _, container, left_out, mark = stack[-1]
         if not left_out:
-            words = words_of(token[3])
-            if tag == "body" and container == 0 or tag == "html":
-                words = []
-            left_out = tag in LEFT_OUT or tag not in ("html", "body") and (not BOILERPLATE.isdisjoint(words) or bool(token[3] and ROLE.search(token[3])))
+            names = [] if tag == "body" and container == 0 or tag == "html" else [LETTERS.findall(name) for name in names_of(token[3])]
+            words = [word for name in names for word in name]
+            marked = tag not in ("html", "body") and not BOILERPLATE.isdisjoint(words)
+            left_out = tag in LEFT_OUT or tag not in ("html", "body") and bool(token[3] and ROLE.search(token[3])) or marked and tag not in BLOCKS
+            if marked and not left_out:
+                marks.elements.append((mark, any(name and BOILERPLATE.issuperset(name) for name in names)))
+                mark = len(marks.elements) - 1
             if tag in CONTAINERS and not left_out:
                 page.containers.append((container, f"{page.containers[container][1]}/{'.'.join([tag, *words])}"))
+                marks.containers.append(mark)
                 container = len(page.containers) - 1
         if left_out and not stack[-1][2]:
             end_block() if tag in BLOCKS or tag in LEFT_OUT else None
         links += tag == "a"
-        stack.append((tag, container, left_out))
+        stack.append((tag, container, left_out, mark))
     end_block()
-    return page
+    return without_marked(page, marks)
 
 
 def best_container(page: Page) -> tuple[int, float]:

@@ -40,6 +40,19 @@ def test_host_agrees_on_the_article(spark):
     assert found[8].text == "" and found[9].text == "just text < more" and found[0].n_chars == len(found[0].text)
 
 
+LONG = "The river rose for three days before the bridge was closed to all traffic. " * 4
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="site has-sidebar"><div class="sidebar">Old posts</div><div class="text"><p>{}</p></div></div>',
+    '<article class="post comments-open"><p>{}</p><div class="comments"><p>I disagree.</p></div></article><div>About us</div>',
+    '<div class="has-sidebar"><div class="header-fixed"><p>{}</p></div><ol class="comments">' + f'<li class="comment">{LONG}</li>' * 5 + "</ol></div>",
+    f'<div class="text"><p>{{}}</p></div><div class="cookie-notice">{LONG * 3}</div>',
+])
+def test_classes_do_not_hide_the_article(page):
+    assert html_text.main_text(page.format(LONG), None) == LONG.strip()
+
+
 def test_neighbours_have_high_recall_and_exact_scores(spark):
     random_values = np.random.default_rng(2)
     values = random_values.normal(size=(800, 16)) * random_values.uniform(0.5, 2, (800, 1))
