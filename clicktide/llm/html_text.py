@@ -25,6 +25,7 @@ TOKEN = re.compile(r"""<!--|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^'">])*
 LABELS = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 ROLE = re.compile(r"""\b(?:role\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|dialog|form)|hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE)
 LETTERS = re.compile("[a-z]+")
+ARTICLE = re.compile(r"/article[^/]*$")
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 LEFT_OUT = {"head", "nav", "header", "footer", "aside", "form", "noscript", "template", "svg", "math", "button", "select", "dialog", "menu", "object", "canvas", "video", "audio"}
@@ -176,7 +177,13 @@ def read_page(source: str) -> Page:
 
 
 def best_container(page: Page) -> tuple[int, float]:
-    """The container with most text outside links; text counts half for each level above its own."""
+    """The container of the article, and the score that led to it.
+
+    The search starts at the container with most text outside links, where text
+    counts half for each level above its own. From there it moves up while that
+    adds mostly text outside links, such as a heading, a lead or short sections.
+    An article element is complete.
+    """
     scores = [0.0] * len(page.containers)
     for container, text, linked in page.blocks:
         worth = max(0.0, len(text) - 2.0 * linked)
@@ -184,7 +191,22 @@ def best_container(page: Page) -> tuple[int, float]:
             scores[container] += worth
             container, worth = page.containers[container][0], worth / 2
     best = max(range(len(scores)), key=lambda k: (scores[k], -k))
-    return best, scores[best]
+    score = scores[best]
+    sizes = [[0, 0] for _ in page.containers]
+    for container, text, linked in page.blocks:
+        while container >= 0:
+            sizes[container][0] += len(text)
+            sizes[container][1] += linked
+            container = page.containers[container][0]
+    above = best
+    while above > 0 and not ARTICLE.search(page.containers[best][1] or ""):
+        above = page.containers[above][0]
+        text, linked = (whole - part for whole, part in zip(sizes[above], sizes[best], strict=True))
+        if 2 * linked > text:
+            break
+        if text:
+            best = above
+    return best, score
 
 
 def text_under(page: Page, chosen: set[int]) -> str:

@@ -53,6 +53,17 @@ def test_classes_do_not_hide_the_article(page):
     assert html_text.main_text(page.format(LONG), None) == LONG.strip()
 
 
+@pytest.mark.parametrize("inner", [
+    '<h1>Flood</h1><p>A short lead.</p><div class="body"><p>{}</p></div>',
+    '<section class="a"><p>Flood</p></section><section class="b"><p>A short lead.</p></section><section class="c"><p>{}</p></section>',
+])
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_heading_lead_and_short_sections_belong_to_the_article(inner, outer):
+    links = "<div>" + "<p><a href=x>Another story</a></p>" * 5 + "</div>"
+    page = f"<body>{links}<{outer}>{inner.format(LONG)}</{outer}></body>"
+    assert html_text.main_text(page, None) == f"Flood\n\nA short lead.\n\n{LONG.strip()}"
+
+
 def test_neighbours_have_high_recall_and_exact_scores(spark):
     random_values = np.random.default_rng(2)
     values = random_values.normal(size=(800, 16)) * random_values.uniform(0.5, 2, (800, 1))
