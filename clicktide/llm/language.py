@@ -113,7 +113,8 @@ def training_rows(docs: DataFrame, rows: int) -> DataFrame:
     # Twice the rows needed, since some have no letter.
     share = usable.groupBy("lang").agg((F.lit(2.0 * rows) / F.count("*")).alias("share"))
     hashed = usable.select("lang", "text", F.xxhash64("doc_id", "text").alias("place"))
-    near = hashed.join(share, "lang").filter(F.col("place").cast("double") / 2.0**63 < 2 * F.col("share") - 1)
+    # One row per language, of which the driver keeps a list too; so no text moves to be joined.
+    near = hashed.join(F.broadcast(share), "lang").filter(F.col("place").cast("double") / 2.0**63 < 2 * F.col("share") - 1)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     return near.filter(F.col("text").rlike(r"\p{L}")).withColumn("rank", rank).filter(F.col("rank") <= rows).select("lang", "text", "rank")
 
