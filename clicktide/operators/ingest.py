@@ -38,19 +38,28 @@ EVENT_COLUMNS = [
     "idempotency_key", "user_id", "link_id", "referrer", "user_agent", "ip_address",
     "country_code", "device_type", "browser_name", "event_time",
 ]
+# Optional column of a link table: the time from which a link takes clicks.
+LIVE_FROM = "live_from"
 LOG_COLUMNS = ["id"] + EVENT_COLUMNS + ["ingested_at"]
 
 
 def public_links(links: DataFrame) -> DataFrame:
-    """Public links as (link_id, owner user_id)."""
-    return links.filter(F.col("public")).select(F.col("id").alias("link_id"), "user_id")
+    """Public links as (link_id, owner user_id), with ``live_from`` if the link table has it."""
+    times = [c for c in links.columns if c == LIVE_FROM]
+    return links.filter(F.col("public")).select(F.col("id").alias("link_id"), "user_id", *times)
 
 
 def admit_requests(requests: DataFrame, links: DataFrame) -> DataFrame:
     """Requests whose path id parses as int64 and names a public link, with ``link_id``
-    and the owner ``user_id`` attached. Repeated deliveries stay repeated."""
+    and the owner ``user_id`` attached. Repeated deliveries stay repeated.
+
+    A link table with a ``live_from`` time admits only requests made at or after it, so
+    the outcome is the same whether a link is known before its first request or not."""
     parsed = requests.withColumn("link_id", parse_int64("link_id_raw"))
-    return parsed.join(public_links(links), "link_id", "inner")
+    admitted = parsed.join(public_links(links), "link_id", "inner")
+    if LIVE_FROM in links.columns:
+        admitted = admitted.filter(F.col("request_time") >= F.col(LIVE_FROM)).drop(LIVE_FROM)
+    return admitted
 
 
 def enrich_requests(admitted: DataFrame) -> DataFrame:

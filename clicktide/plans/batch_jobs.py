@@ -265,7 +265,10 @@ def sweep_retention(
     if key_index is not None:
         keys = expired.select("idempotency_key")
         if stored_log is not None:
-            keys = keys.unionByName(recovery.expired(stored_log, as_of, days).select("idempotency_key"))
+            # The stored log keeps its expired rows, so an event accepted since an earlier sweep may hold such a key.
+            freed = recovery.expired(stored_log, as_of, days).select("idempotency_key")
+            held = recovery.retained(sinks.read_stored(spark, path, with_batch(EVENT_SCHEMA)), as_of, days)
+            keys = keys.unionByName(freed.join(held, "idempotency_key", "left_anti"))
         key_index.remove(keys)
 
     # At most one row per expired day reaches the driver.

@@ -70,6 +70,7 @@ TABLES = {
     "accounts": ACCOUNTS,
     "link_catalog": LINK_CATALOG,
     "track_requests": TRACK_REQUESTS,
+    "burst_requests": TRACK_REQUESTS,
     "click_log": CLICK_LOG,
     "login_sessions": LOGIN_SESSIONS,
     "auth_requests": AUTH_REQUESTS,

@@ -15,7 +15,7 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 TABLE_NAMES = [
     "accounts", "link_catalog", "track_requests", "click_log", "login_sessions", "auth_requests",
     "account_forms", "link_submissions", "history_calls", "metric_samples", "owner_daily_stats",
-    "day_snapshots",
+    "day_snapshots", "burst_requests",
 ]
 
 

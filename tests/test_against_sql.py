@@ -3,7 +3,7 @@ on the regular tables and on the copy with nulls, repeated rows and keys."""
 
 import pytest
 
-from clicktide.plans import accounts, analytics, ingest, metrics, recovery, reports, rollups
+from clicktide.plans import accounts, analytics, ingest, metrics, recovery, refresh, reports, rollups
 from conftest import data_root
 from oracle import assert_same
 
@@ -120,6 +120,7 @@ MORE_CASES = [
     (recovery, "reconcile_link_counters", ()),
     (recovery, "link_lifetime_reconcile", ()),
     (recovery, "daily_stats_drift", ()),
+    (refresh, "refresh_analytics", ("updated_at",)),
     (analytics, "device_browser_daily", ()),
     (analytics, "country_daily", ()),
     (analytics, "referrer_hosts_top", ()),

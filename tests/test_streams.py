@@ -244,3 +244,29 @@ def test_folded_table_compaction_is_replay_safe(spark, scratch):
     got = {r.k: (r.n, r.m) for r in table.current().collect()}
     assert got == {1: (4, 7), 2: (5, 9), 3: (3, 1)}
     assert sorted(r.upto for r in table._compacted().select("upto").distinct().collect()) == [2, 4]
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_clicks_count_from_the_time_their_link_exists(spark, scratch, parts):
+    """Links are published while requests arrive; the batch split makes no difference."""
+    t = Tables(spark, data_root("odd"))
+    # Creation times made up for the test, spread over the days of the requests.
+    created = F.lit("2026-05-30 00:00:00+00:00").cast("timestamp") + F.make_dt_interval(hours=(F.col("id") % 150).cast("int"))
+    links = t.link_catalog.withColumn("live_from", created)
+    step = -(-t.track_requests.agg(F.max("request_id") - F.min("request_id") + 1).first()[0] // parts)
+    first = t.track_requests.agg(F.min("request_id")).first()[0]
+    job = ClickIngestStream(spark, lambda: spark.read.parquet(f"{scratch}/links"), t.click_log, f"{scratch}/out")
+    shown = "1970-01-01"
+    for part in range(parts):
+        batch = t.track_requests.filter(F.col("request_id").between(first + part * step, first + (part + 1) * step - 1))
+        until = str(max(batch.agg(F.max("request_time")).first()[0], dt.datetime.fromisoformat(shown)))
+        links.filter((F.col("live_from") > shown) & (F.col("live_from") <= until)).write.mode("append").parquet(f"{scratch}/links")
+        shown = until
+        job.process(batch, part)
+
+    early = ingest_ops.enriched_requests(t.track_requests, t.link_catalog)
+    lives = links.select(F.col("id").alias("link_id"), "live_from")
+    admitted = early.join(lives, "link_id").filter("event_time >= live_from").drop("live_from")
+    want = ingest_ops.new_events(admitted, t.click_log)
+    _same(job.appended_events(), want, drop=("ingested_at",))
+    assert 0 < want.count() < ingest_ops.new_events(early, t.click_log).count()
