@@ -111,7 +111,7 @@ class WordEncoder:
             else:
                 self.inner[text] = token
         self.beginnings = {text[:n] for text in (*self.inner, *self.final) for n in range(len(text) + 1)}
-        self.steps: dict[str, tuple[str, tuple, tuple]] = {}
+        self.states: dict[str, dict] = {"": {"": ""}}
         self.follows: dict[int, bool] = {}
         # Ids of text between white space, and of the words it consists of.
         self.cache: dict[str, bytes] = {}
@@ -138,14 +138,15 @@ class WordEncoder:
                     return False
         return True
 
-    def _step(self, key: str) -> tuple[str, tuple, tuple]:
-        """For text ending in ``key``: what later tokens can build on, and the
-        tokens that end here inside a word and at its end, longest first."""
-        tails = [key[i:] for i in range(len(key))]
-        state = next((t for t in tails if t in self.beginnings), "")
+    def _step(self, state: dict, char: str) -> tuple[dict, tuple, tuple]:
+        """After ``char`` in ``state``: the next state, which knows its own text under the
+        empty key, and the tokens that end here inside a word and at its end, longest first."""
+        text = state[""] + char
+        tails = [text[i:] for i in range(len(text))]
+        name = next((t for t in tails if t in self.beginnings), "")
         inner = tuple((len(t), self.inner[t]) for t in tails if t in self.inner)
         final = tuple((len(t), self.final[t]) for t in tails if t in self.final)
-        found = self.steps[key] = (state, inner, final)
+        found = state[char] = (self.states.setdefault(name, {"": name}), inner, final)
         return found
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
@@ -154,24 +155,27 @@ class WordEncoder:
         Entry n of the three lists belongs to the current word's first n
         characters: their last token, where it starts, and the matcher's state.
         """
-        steps, follows, bytes_of = self.steps, self.follows, self.bytes_of
+        follows, bytes_of, step = self.follows, self.bytes_of, self._step
         out, before = {}, ""
-        last, begins, states = [-1], [0], [""]
+        last, begins, states = [-1], [0], [self.states[""]]
         for word in sorted(words):
             size = len(word)
             shared, most = 0, min(len(before), size - 1)
-            while shared < most and before[shared] == word[shared]:
-                shared += 1
+            if before[:most] == word[:most]:
+                shared = most
+            else:
+                while before[shared] == word[shared]:
+                    shared += 1
             del last[shared + 1 :], begins[shared + 1 :], states[shared + 1 :]
-            state = states[shared]
-            for end in range(shared + 1, size + 1):
-                key = state + word[end - 1]
-                state, inner, final = steps.get(key) or self._step(key)
-                for length, token in inner if end < size else final:
+            state, end = states[shared], shared
+            for char in word[shared : size - 1]:
+                end += 1
+                state, tokens, _ = state.get(char) or step(state, char)
+                for length, token in tokens:
                     start = end - length
                     if not start:
                         break
-                    pair = last[start] << 32 | token
+                    pair = last[start] << 20 | token
                     good = follows.get(pair)
                     if good is None:
                         good = follows[pair] = self._apart(last[start], token)
@@ -179,21 +183,41 @@ class WordEncoder:
                         break
                 else:
                     raise ValueError("the vocabulary lacks a base token")
-                if end < size:
-                    last.append(token)
-                    begins.append(start)
-                    states.append(state)
-            ids = bytes_of[token]
-            while start:
-                ids = bytes_of[last[start]] + ids
-                start = begins[start]
-            out[word] = ids
+                last.append(token)
+                begins.append(start)
+                states.append(state)
+            char = word[size - 1]
+            for length, token in (state.get(char) or step(state, char))[2]:
+                start = size - length
+                if not start or self._follows(last[start], token):
+                    break
+            else:
+                raise ValueError("the vocabulary lacks a base token")
+            if start:
+                ids = [bytes_of[token]]
+                while start:
+                    ids.append(bytes_of[last[start]])
+                    start = begins[start]
+                ids.reverse()
+                out[word] = b"".join(ids)
+            else:
+                out[word] = bytes_of[token]
             before = word[: size - 1]
         return out
 
+    def _follows(self, left: int, right: int) -> bool:
+        """Whether ``right`` may follow ``left``, remembered for each pair."""
+        pair = left << 20 | right
+        good = self.follows.get(pair)
+        if good is None:
+            good = self.follows[pair] = self._apart(left, right)
+        return good
+
     def _split(self, chunk: str) -> list[str | int]:
         """The words (in byte characters) and special ids of text without white space."""
         plain = chunk.isascii()
+        if plain and chunk.isalpha():
+            return [chunk.lower()]
         lowered = (chunk if plain else unicodedata.normalize("NFC", chunk)).lower()
         if chunk.isprintable() and "<|" not in chunk and (plain or max(lowered) < COMMON_LETTERS):
             if lowered.isalpha():

@@ -23,7 +23,9 @@ from clicktide.llm.common import map_rows, read_table, staged
 
 TOKEN = re.compile(r"""<!--|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?][^>]*+>""")
 LABELS = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-ROLE = re.compile(r"""\b(?:role\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|dialog|form)|hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE)
+ROLE = re.compile(r"""\b(?:role\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|dialog|form)|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE)
+VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s/=]|$)", re.IGNORECASE)
 LETTERS = re.compile("[a-z]+")
 ARTICLE = re.compile(r"/article[^/]*$")
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
@@ -93,6 +95,12 @@ def without_marked(page: Page, marks: Marks) -> Page:
     return Page(containers, [block for mark, block in zip(marks.blocks, page.blocks, strict=True) if mark in kept])
 
 
+def is_set_aside(attributes: str) -> bool:
+    """Whether attributes hide an element or give it a role beside the article."""
+    # Words inside other attributes' values, such as the class ``overflow-hidden``, hide nothing.
+    return bool(ROLE.search(attributes) or "hidden" in attributes.lower() and HIDDEN.search(VALUE.sub(" ", attributes)))
+
+
 def read_page(source: str) -> Page:
     """Parse a page as browsers would roughly do: broken nesting never loses text."""
     page, marks = Page(), Marks()
@@ -160,7 +168,7 @@ def read_page(source: str) -> Page:
             names = [] if tag == "body" and container == 0 or tag == "html" else [LETTERS.findall(name) for name in names_of(token[3])]
             words = [word for name in names for word in name]
             marked = tag not in ("html", "body") and not BOILERPLATE.isdisjoint(words)
-            left_out = tag in LEFT_OUT or tag not in ("html", "body") and bool(token[3] and ROLE.search(token[3])) or marked and tag not in BLOCKS
+            left_out = tag in LEFT_OUT or tag not in ("html", "body") and bool(token[3]) and is_set_aside(token[3]) or marked and tag not in BLOCKS
             if marked and not left_out:
                 marks.elements.append((mark, any(name and BOILERPLATE.issuperset(name) for name in names)))
                 mark = len(marks.elements) - 1

@@ -10,7 +10,7 @@ with a lower bound on its number of sequences from dual-feasible functions:
 * a group with a gap gives up every sequence that has room left.
 
 The pieces of opened sequences are exchanged between groups and packed again,
-until one group holds all that is left or ``rounds`` is reached.
+until one group holds all that is left or an exchange no longer leaves fewer.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from clicktide.llm.common import map_rows, read_table, staged
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 8192
-ROUNDS = 6
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 FULL_SEQUENCES = 1 << 61
 
@@ -103,7 +102,7 @@ def group_packer(capacity: int, turn: int, last: bool) -> Callable[[pa.Table], p
         group = table["pack_group"][0].as_py()
         return (
             table.drop_columns(["pack_group"])
-            .append_column("sequence_id", pa.array((turn << 56) + (group << 24) + bins, pa.int64()))
+            .append_column("sequence_id", pa.array((turn << 52) + (group << 24) + bins, pa.int64()))
             .append_column("offset", pa.array(offsets, pa.int64()))
             .append_column("opened", pa.array(opened[bins]))
         )
@@ -111,7 +110,7 @@ def group_packer(capacity: int, turn: int, last: bool) -> Callable[[pa.Table], p
     return pack
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES, rounds: int = ROUNDS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Give each piece (``length`` of 1 to ``capacity``) a ``sequence_id`` and an ``offset``.
 
     Offsets in a sequence are gapless from 0. Repeated rows are packed as often
@@ -126,17 +125,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     ]
     rest = pieces.filter(~full)
     columns = pieces.columns
-    for turn in range(rounds):
-        left = rest.count()
-        if not left:
-            break
+    turn, before, last = 0, None, False
+    while not last and (left := rest.count()):
         groups = -(-left // group_pieces)
-        last = groups == 1 or turn == rounds - 1
+        last = groups == 1 or (before is not None and left >= before)
         schema = pieces.schema.simpleString()[7:-1] + ",sequence_id:bigint,offset:bigint,opened:boolean"
         key = F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups))
         packed = staged(rest.withColumn("pack_group", key).groupBy("pack_group").applyInArrow(group_packer(capacity, turn, last), schema), "packed")
         done.append(packed.filter(~F.col("opened")).drop("opened"))
         rest = packed.filter("opened").select(*columns)
+        turn, before = turn + 1, left
     result = done[0]
     for part in done[1:]:
         result = result.unionByName(part)

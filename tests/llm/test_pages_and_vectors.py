@@ -48,6 +48,8 @@ LONG = "The river rose for three days before the bridge was closed to all traffi
     '<article class="post comments-open"><p>{}</p><div class="comments"><p>I disagree.</p></div></article><div>About us</div>',
     '<div class="has-sidebar"><div class="header-fixed"><p>{}</p></div><ol class="comments">' + f'<li class="comment">{LONG}</li>' * 5 + "</ol></div>",
     f'<div class="text"><p>{{}}</p></div><div class="cookie-notice">{LONG * 3}</div>',
+    '<article class="overflow-hidden rounded"><p>{}</p><p hidden>Draft</p><p class=a hidden="">Draft</p></article>',
+    '<div class="overflow-hidden relative"><p>{}</p></div><div hidden class="text"><p>Hidden text</p></div>',
 ])
 def test_classes_do_not_hide_the_article(page):
     assert html_text.main_text(page.format(LONG), None) == LONG.strip()

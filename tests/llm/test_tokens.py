@@ -77,6 +77,23 @@ def test_packed_corpus_is_gapless_over_several_groups(spark):
     assert len(sequences) <= 1.02 * packing.lower_bound(np.array([r[3] for r in rows]), 64)
 
 
+def test_small_groups_cost_few_sequences(spark):
+    """Each group rounds up; exchange keeps that to a few sequences a group."""
+    chance = random.Random(2)
+    lengths = [chance.randint(20, 44) for _ in range(1500)]
+    pieces = spark.createDataFrame([(i, 0, 0, n, 0) for i, n in enumerate(lengths)], packing.PIECE_COLUMNS)
+    packed = packing.pack_pieces(pieces, capacity=64, group_pieces=100).collect()
+    alone, _ = packing.best_fit_decreasing(np.array(lengths), 64)
+    assert len(packed) == 1500 and len({r.sequence_id for r in packed}) <= 1.05 * (alone.max() + 1)
+
+
+def test_very_long_words_take_time_in_proportion():
+    mine = bpe.encoder(VOCABULARY)
+    word = "abcdefgh" * 50_000
+    assert len(next(mine.encode_batch([word]))) > 4 * 50_000
+    assert mine.decode(next(mine.encode_batch([word]))).replace("</w>", "").replace(" ", "") == word
+
+
 def test_long_and_null_documents_are_cut(spark):
     docs = spark.createDataFrame([(1, "word " * 250, "x", 1), (2, None, "x", 1)], DOCS)
     cut = sorted(packing.cut_documents(docs, VOCABULARY, 100).collect())
