@@ -17,11 +17,12 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from clicktide.operators import recovery, rollups
+from clicktide.operators.ingest import admit_requests
 from clicktide.plans.batch_jobs import DAILY_KEYS, HOURLY_KEYS, SNAPSHOT_KEYS, sweep_retention
 from clicktide.plans.common import Tables
 from clicktide.plans.ingest import NEW_EVENTS
@@ -35,6 +36,7 @@ from clicktide.streaming.rollups import HOURLY_STORED, on_days
 from clicktide.streaming.sinks import BatchTable
 
 IMPORT_RUN = 0
+WHOLE_LOG_DAYS = 36_500
 STEPS = StructType(
     [StructField("run_id", LongType()), StructField("step", StringType()), StructField("rows", LongType()),
      StructField("path", StringType()), StructField("finished_at", TimestampType())]
@@ -69,6 +71,26 @@ FROM owner_daily_stats s
 WHERE NOT EXISTS (SELECT 1 FROM touched t WHERE t.user_id = s.user_id AND t.date = s.date)"""
 
 
+HOT_LINK_LOAD_SQL = f"""WITH
+track_requests AS (FROM main.burst_requests),
+{NEW_EVENTS},
+all_events AS (
+  SELECT link_id, ip_address, event_time FROM click_log UNION ALL SELECT link_id, ip_address, event_time FROM fresh),
+load AS (
+  SELECT min(user_id) AS user_id, link_id, date_trunc('hour', request_time) AS hour, count(DISTINCT request_id) AS requests
+  FROM admitted GROUP BY ALL)
+SELECT user_id, link_id, hour, requests,
+       (SELECT count(*) FROM fresh f WHERE f.link_id = l.link_id AND date_trunc('hour', f.event_time) = l.hour) AS new_clicks,
+       (SELECT count(*) FROM all_events e WHERE e.link_id = l.link_id AND date_trunc('hour', e.event_time) = l.hour) AS click_count,
+       (SELECT count(DISTINCT ip_address) FROM all_events e WHERE e.link_id = l.link_id AND date_trunc('hour', e.event_time) = l.hour) AS unique_visitors
+FROM load l"""
+
+
+def _utc(time: dt.datetime) -> dt.datetime:
+    """A recorded time; those read back from storage are in local time without a zone."""
+    return time.astimezone(dt.timezone.utc)
+
+
 class AnalyticsStore:
     """The click log and its derived tables in one folder, refreshed run by run."""
 
@@ -129,10 +151,13 @@ class AnalyticsStore:
         """
         expired = self._step(run_id, "count expired", lambda: recovery.expired(self.log(), as_of, days).count())
         self._step(run_id, "expire", lambda: sweep_retention(self.spark, self.path, as_of, days))
-        self._step(run_id, "ingest", lambda: self._ingestion().process(requests, run_id))
+        self._step(run_id, "start", lambda: None)
+        handled = self._step(run_id, "ingest", lambda: self._ingest(requests, run_id))
         added = self._step(run_id, "count new", lambda: self.events.of(run_id).count())
         cutoff = dt.datetime.fromisoformat(recovery.retention_cutoff(as_of, days) + "+00:00")
-        result = {"expired": expired["rows"], "new_events": added["rows"]}
+        seconds = (_utc(handled["finished_at"]) - _utc(self.done[run_id]["start"]["finished_at"])).total_seconds()
+        result = {"expired": expired["rows"], "requests": handled["rows"], "new_events": added["rows"]}
+        result["requests_per_second"] = handled["rows"] / max(seconds, 0.001)
         for name in ROLLUPS:
             merged = self._step(run_id, f"merge {name}", lambda name=name: self._merged(name, run_id, cutoff))
             self._step(run_id, f"store {name}", lambda name=name, merged=merged: self._store(name, merged["path"]))
@@ -140,6 +165,12 @@ class AnalyticsStore:
         self._step(run_id, "audit", lambda: self._audit(run_id, as_of, result))
         return result
 
+    def _ingest(self, requests: DataFrame, run_id: int) -> int:
+        """Ingest the requests, counted by the job that reads them."""
+        seen = Observation()
+        self._ingestion().process(requests.observe(seen, F.count(F.lit(1)).alias("requests")), run_id)
+        return seen.get["requests"]
+
     def _merged(self, name: str, run_id: int, cutoff: dt.datetime) -> str:
         """Write the touched dates of a table with their new rows to a folder of the run; returns the folder."""
         schema, date, keys, keep = ROLLUPS[name]
@@ -196,3 +227,27 @@ def refresh_analytics(spark: SparkSession, root: str) -> DataFrame:
     store.import_tables(t.click_log, t.owner_daily_stats)
     store.refresh(t.track_requests.unionByName(t.burst_requests), 1, RETENTION_AS_OF)
     return store.table("daily")
+
+
+def load_by_hour(store: AnalyticsStore, requests: DataFrame, links: DataFrame, run_id: int) -> DataFrame:
+    """Admitted requests of a run per link and hour, beside its new events and the hour's clicks and visitors."""
+    hour = F.date_trunc("hour", "request_time").alias("hour")
+    admitted = admit_requests(requests.select("request_id", "request_time", "link_id_raw"), links)
+    load = admitted.groupBy("link_id", hour).agg(F.min("user_id").alias("user_id"), F.count_distinct("request_id").alias("requests"))
+    event_hour = F.date_trunc("hour", "event_time").alias("hour")
+    new = store.events.of(run_id).groupBy("link_id", event_hour).agg(F.count("*").alias("new_clicks"))
+    log = store.log().withColumn("hour", event_hour).join(load.select("link_id", "hour"), ["link_id", "hour"], "left_semi")
+    measures = rollups.hourly_link_rollup(log).select("link_id", "hour", "click_count", "unique_visitors")
+    joined = load.join(new, ["link_id", "hour"], "left").join(measures, ["link_id", "hour"], "left")
+    counts = [F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in ("new_clicks", "click_count", "unique_visitors")]
+    return joined.select("user_id", "link_id", "hour", "requests", *counts)
+
+
+def hot_link_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per link and hour of a load test: requests, new clicks, and the hour's measures after it was ingested."""
+    t = Tables(spark, root)
+    store = AnalyticsStore(spark, fresh_dir(spark, "load-test"), lambda: t.link_catalog)
+    store.import_tables(t.click_log, t.owner_daily_stats)
+    # The load test runs against the whole log.
+    store.refresh(t.burst_requests, 1, RETENTION_AS_OF, days=WHOLE_LOG_DAYS)
+    return load_by_hour(store, t.burst_requests, t.link_catalog, 1)

@@ -3,7 +3,7 @@ on the regular tables and on the copy with nulls, repeated rows and keys."""
 
 import pytest
 
-from clicktide.plans import accounts, analytics, ingest, metrics, recovery, refresh, reports, rollups
+from clicktide.plans import accounts, analytics, ingest, metrics, recovery, refresh, reports, rollups, visitors
 from conftest import data_root
 from oracle import assert_same
 
@@ -121,6 +121,11 @@ MORE_CASES = [
     (recovery, "link_lifetime_reconcile", ()),
     (recovery, "daily_stats_drift", ()),
     (refresh, "refresh_analytics", ("updated_at",)),
+    (refresh, "hot_link_load", ()),
+    (visitors, "visitor_visits", ()),
+    (visitors, "trailing_visitors", ()),
+    (visitors, "links_clicked_together", ()),
+    (visitors, "export_click_history", ()),
     (analytics, "device_browser_daily", ()),
     (analytics, "country_daily", ()),
     (analytics, "referrer_hosts_top", ()),

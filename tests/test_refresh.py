@@ -49,7 +49,7 @@ def run(spark, path, tables, run_id=1):
 
 def test_run_equals_a_run_stopped_after_every_piece_of_work(spark, tables, scratch, monkeypatch):
     whole, report = run(spark, f"{scratch}/whole", tables)
-    assert (report["expired"], report["new_events"]) == (2, 4)
+    assert (report["expired"], report["requests"], report["new_events"]) == (2, 8, 4)
     assert report["daily"] == {"inserted": 2, "updated": 1}
     rows = {(r.user_id, str(r.date)): r[2:6] for r in whole.table("daily").collect()}
     assert rows == {
@@ -75,7 +75,8 @@ def test_run_equals_a_run_stopped_after_every_piece_of_work(spark, tables, scrat
             break
         except InterruptedError:
             pass
-    assert len(stops) == 13 and again == report
+    speed = again.pop("requests_per_second"), report.pop("requests_per_second")
+    assert len(stops) == 14 and again == report and min(speed) > 0
     assert content(stopped) == content(whole)
 
     before = content(whole)[:-1]
