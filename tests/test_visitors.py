@@ -104,7 +104,7 @@ def test_forecast_learns_weekdays_and_beats_repeating_last_week(spark):
     for user, _, _, at in clicks:
         real[user, at.date()] = real.get((user, at.date()), 0) + 1
     held = [(r.expected_clicks, r.actual_clicks, real.get((r.user_id, r.date - dt.timedelta(days=7)), 0)) for r in rows if r.held_out]
-    assert sum((e - a) ** 2 for e, a, _ in held) <= 2 * sum((p - a) ** 2 for _, a, p in held) + 400
+    assert sum((e - a) ** 2 for e, a, _ in held) <= sum((p - a) ** 2 for _, a, p in held)
     coming = {(r.user_id, r.date): r.expected_clicks for r in rows if not r.held_out}
     busiest = max((d for u, d in coming if u == 2), key=lambda d: coming[2, d])
     assert (busiest - START.date()).days % 7 == 3
