@@ -19,7 +19,7 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.request_fields import (
@@ -263,17 +263,21 @@ REQUEST_CHECKS = [
 ]
 
 
-def conform_requests(requests: DataFrame) -> DataFrame:
-    """Requests (one per request id) with NULL strings as '' and ``reject_reason``:
-    the first failing check, or NULL when the row fits the stored log."""
+def reject_reason() -> Column:
+    """The first check a request fails, or NULL when it fits the stored log."""
     reason = F.lit(None).cast("string")
     for name, check in reversed(REQUEST_CHECKS):
         reason = F.when(check(), F.lit(name)).otherwise(reason)
+    return reason.alias("reject_reason")
+
+
+def conform_requests(requests: DataFrame) -> DataFrame:
+    """Requests (one per request id) with NULL strings as '' and their ``reject_reason``."""
     cleaned = [
         text(f.name).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f.name)
         for f in requests.schema.fields
     ]
-    return requests.dropDuplicates(["request_id"]).select(*cleaned, reason.alias("reject_reason"))
+    return requests.dropDuplicates(["request_id"]).select(*cleaned, reject_reason())
 
 
 def split_conformed(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -286,7 +286,8 @@ def rejected_requests_daily(spark: SparkSession, root: str) -> DataFrame:
 def conform_track_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every request with the first limit it breaks, or NULL when it fits the log."""
     t = Tables(spark, root)
-    return ops.conform_requests(t.track_requests).select("request_id", "reject_reason")
+    # Repeated deliveries are equal in every column, so two columns are enough to tell them.
+    return t.track_requests.select("request_id", ops.reject_reason()).distinct()
 
 
 def conform_click_log(spark: SparkSession, root: str) -> DataFrame:
