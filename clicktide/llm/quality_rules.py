@@ -21,8 +21,6 @@ from clicktide.llm.text_stats import SYMBOLS, WordHashes, repeated_lines, repeat
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# Documents that a (language, source) sketch needs to speak for itself.
-MIN_GROUP_DOCUMENTS = 100
 # A fence is the upper quartile plus this many times the range from the median to it, and at least the slack.
 FENCE_RANGES = 6.0
 # Measures (shares of words or characters) with the smallest distance from the quartile that counts as unusual.
@@ -70,14 +68,13 @@ def adaptive_fences(measured: DataFrame) -> DataFrame:
     It is the smallest of those of the source, its language and all documents.
     """
     sketch = [F.kll_sketch_agg_double(m).alias(m) for m in SLACK]
-    groups = staged(measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketch), "sketches")
+    groups = staged(measured.groupBy("lang", "source").agg(*sketch), "sketches")
     languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(*[F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in SLACK])
     corpus = languages.agg(*[F.kll_merge_agg_double(f"lang_{m}").alias(f"all_{m}") for m in SLACK])
     joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(corpus))
     fences = []
     for m, slack in SLACK.items():
-        own = F.when(F.col("n") >= MIN_GROUP_DOCUMENTS, fence(m, slack))
-        fences.append(F.least(own, fence(f"lang_{m}", slack), fence(f"all_{m}", slack)).alias(f"fence_{m}"))
+        fences.append(F.least(fence(m, slack), fence(f"lang_{m}", slack), fence(f"all_{m}", slack)).alias(f"fence_{m}"))
     return staged(joined.select("lang", "source", *fences), "fences")
 
 

@@ -90,6 +90,22 @@ def test_source_that_is_half_junk_keeps_its_limits(spark):
     assert kept == {r[0] for r in rows if r[4] == "good"}
 
 
+def test_small_and_large_sources_are_judged_by_the_same_limits(spark):
+    chance = random.Random(12)
+    rows, kept = [], {}
+    for source, n in (("few", 99), ("enough", 100), ("other", 400)):
+        for i in range(n):
+            # Two documents in each small source have signs that only other sources are used to.
+            marked = (source != "other" and i < 2) or (source == "other" and i % 2)
+            text = " ".join(w + "#" * (marked and k % 2 == 0) for k, w in enumerate(sentence(chance).split()))
+            rows.append((len(rows), text, "en", source, "marked" if marked and source != "other" else "plain", 0))
+    for row in quality_rules.judge_quality(spark.createDataFrame(rows, DOCS)).collect():
+        _, _, _, source, label, _ = rows[row.doc_id]
+        kept.setdefault((source, label), set()).add(row.kept)
+    assert kept["few", "marked"] == kept["enough", "marked"] == {False}
+    assert kept["few", "plain"] == kept["enough", "plain"] == {True}
+
+
 def test_classifier_separates_held_out_rows(spark):
     chance = random.Random(6)
     texts = [sentence(chance) if i % 2 else " | ".join(sentence(chance).upper().split()) for i in range(300)] + [None]
