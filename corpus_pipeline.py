@@ -2,11 +2,15 @@
 
 Each stage takes the documents that the one before it kept. All but the last
 return the columns of ``documents``; the last returns one row per packed piece.
+
+Stages tell rows apart by a number of their own, so documents without an id or
+with the id of another are judged by themselves.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktide.llm.bpe import default_vocabulary
 from clicktide.llm.common import read_table, staged
@@ -17,14 +21,28 @@ from clicktide.llm.quality_model import score_quality
 from clicktide.llm.quality_rules import judge_quality
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose id is among the verdicts, with their own columns only."""
-    return docs.join(verdicts.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+ROW = "pipeline_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a row number, stored so that every later reading sees the same numbers."""
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The documents with their row number as ``doc_id``."""
+    return numbered.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
+
+def _only(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose row number is among the ``doc_id`` of ``rows``, as they came."""
+    return numbered.join(rows.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def drop_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that break the fixed or the adaptive quality rules."""
-    return _only(docs, judge_quality(docs).filter("kept"))
+    numbered = _numbered(docs)
+    return _only(numbered, judge_quality(_by_row(numbered)).filter("kept"))
 
 
 def drop_by_score(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,12 +51,20 @@ def drop_by_score(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     It learns from the whole ``documents`` table, since few bad documents get as far as this stage.
     """
     labels, examples = (read_table(spark, tables_dir, name) for name in ("labels", "documents"))
-    return _only(docs, score_quality(docs, labels, examples=examples).filter("predicted = 1"))
+    numbered = _numbered(docs)
+    return _only(numbered, score_quality(_by_row(numbered), labels, examples=examples).filter("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and all others."""
-    return _only(docs, near_duplicates(docs).filter("kept"))
+    """Keep the document with the smallest id of each group of near duplicates, and all others.
+
+    Rows repeated in full are near duplicates too. Documents without words are in no group.
+    """
+    numbered = _numbered(docs)
+    groups = near_duplicates(_by_row(numbered)).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = groups.join(numbered.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min_by(ROW, order).alias("doc_id"))
+    return _only(numbered, first)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
