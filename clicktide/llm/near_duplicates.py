@@ -13,8 +13,8 @@ Groups of copies can be large, so candidates are never listed pair by pair:
 2. each class is compared with its most frequent bucket leader, and links are
    contracted to components;
 3. components that still meet in buckets are compared with each other in blocks
-   of sets: registers first (with the similarity estimate corrected for chance
-   agreement), then the whole sets of those that may be linked.
+   of sets that share buckets: registers first (with the similarity estimate
+   corrected for chance agreement), then the whole sets of those that may be linked.
 
 Pairs inside one component need no comparison, as no link could change it.
 """
@@ -184,24 +184,48 @@ def leader_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return compared(left.join(sets.select(F.col("node").alias("leader"), single.alias("right")), "leader"), percent)
 
 
+def placed_in_blocks(own: DataFrame) -> DataFrame:
+    """``node``, ``cluster``, ``block`` and ``parts`` (about the cluster's number of blocks) for the sets of clusters.
+
+    Sets with the same largest bucket (``home``) share a block, or some blocks
+    of their own if they are many, so that few blocks have buckets in common.
+    """
+    share = F.greatest(F.sum(F.length("hashes")) / (8 * BLOCK_HASHES), F.count("*") / BLOCK_DOCUMENTS)
+    homes = staged(own.groupBy("cluster", "home").agg(share.alias("share")), "homes")
+    parts = homes.groupBy("cluster").agg(F.ceil(F.sum("share")).alias("parts"))
+    slot = F.when(F.col("share") > 1, F.col("home")).otherwise(F.pmod(F.xxhash64("home"), "parts"))
+    block = F.xxhash64("cluster", F.col("share") > 1, slot, F.pmod(F.xxhash64("node"), F.ceil("share")))
+    found = own.select("node", "cluster", "home").join(homes, ["cluster", "home"]).join(parts, "cluster")
+    return staged(found.select("node", "cluster", block.alias("block"), "parts"), "blocks")
+
+
 def cluster_links(members: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Compare all components that meet in buckets, directly or through others.
+    """Compare all components that meet in buckets.
 
-    Such components form a cluster. Its sets are cut into blocks, and every
-    block meets every other, so few rows carry many comparisons.
+    Those that meet directly or through others form a cluster. Its sets are cut
+    into blocks, and blocks with a bucket in common are compared, so few rows
+    carry many comparisons. The blocks of a large cluster are spread over tasks.
     """
-    named = staged(labelled(members, labels, "node").select("bucket", F.col("node_label").alias("b")).distinct(), "named")
-    lowest = staged(named.groupBy("bucket").agg(F.min("b").alias("a"), F.count("*").alias("n")).filter("n > 1"), "mixed")
-    clusters = connected_components(named.join(lowest, "bucket").select("a", "b"))
-    own = labelled(sets, labels, "node").withColumnRenamed("node_label", "label")
-    own = staged(own.join(clusters.select(F.col("node").alias("label"), F.col("component").alias("cluster")), "label"), "clustered")
-    parts = F.greatest(F.ceil(F.sum(F.length("hashes")) / (8 * BLOCK_HASHES)), F.ceil(F.count("*") / BLOCK_DOCUMENTS))
-    sizes = staged(own.groupBy("cluster").agg(parts.alias("parts")), "sizes")
-    block = F.pmod(F.xxhash64("node"), F.col("parts")).alias("block")
-    packed = own.join(sizes, "cluster").groupBy("cluster", block).agg(F.collect_list(F.struct("label", "registers", "hashes")).alias("sets"))
+    named = staged(labelled(members, labels, "node").withColumnRenamed("node_label", "label"), "named")
+    mixed = named.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.count("*").alias("n")).filter("a < b")
+    met = staged(named.join(mixed.drop("b"), "bucket"), "mixed")
+    clusters = connected_components(met.select("a", F.col("label").alias("b")))
+    homes = met.groupBy("node", "label").agg(F.max_by("bucket", F.struct("n", "bucket")).alias("home"))
+    homes = homes.join(clusters.select(F.col("node").alias("label"), F.col("component").alias("cluster")), "label")
+    own = staged(sets.join(homes, "node"), "clustered")
+    blocks = placed_in_blocks(own)
+
+    held = staged(met.join(blocks.filter("parts > 1"), "node").select("bucket", "block").distinct(), "held")
+    pairs = held.join(held.withColumnRenamed("block", "other"), "bucket").filter("block < other")
+    partners = pairs.select("block", "other").distinct().groupBy("block").agg(F.collect_list("other").alias("partners"))
+
+    one_set = F.struct("label", "registers", "hashes")
+    packed = own.drop("cluster").join(blocks, "node").groupBy("cluster", "block", "parts").agg(F.collect_list(one_set).alias("sets"))
     # Not stored as a table: its reader would load thousands of these large rows at once.
-    left, right = (packed.select("cluster", F.col("block").alias(f"{side}_block"), F.col("sets").alias(side)) for side in ("left", "right"))
-    return compared(left.join(right, "cluster").filter("left_block <= right_block"), percent)
+    slices = F.ceil(F.sqrt("parts"))
+    left = packed.join(partners, "block", "left").withColumn("slice", F.pmod("block", slices)).withColumnRenamed("sets", "left")
+    right = packed.select("cluster", F.col("block").alias("other"), F.col("sets").alias("right"), F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"))
+    return compared(left.join(right, ["cluster", "slice"]).filter("block = other or array_contains(partners, other)"), percent)
 
 
 def labelled(df: DataFrame, labels: DataFrame, column: str) -> DataFrame:
