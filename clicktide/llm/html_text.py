@@ -13,15 +13,19 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.llm.common import map_rows, read_table, staged
 
-TOKEN = re.compile(r"""<!--|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?][^>]*+>""")
+TOKEN = re.compile("<(?:!--|[!?]|/?(?=[a-zA-Z]))")
+NAME_END = re.compile(r"[\s/>]")
+QUOTE_OR_END = re.compile("[\"'>]")
 LABELS = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 ROLE = re.compile(r"""\b(?:role\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|dialog|form)|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE)
 VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
@@ -51,7 +55,9 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 class Page:
     """Containers (parent's number and path) and text blocks (container, text, characters in links).
 
-    The path is None in elements that are left out.
+    A path is a digest of the parent's path and the element's own tag and
+    classes, so deep nesting does not make it longer. It is None in elements
+    that are left out.
     """
 
     containers: list[tuple[int, str | None]] = field(default_factory=lambda: [(-1, "")])
@@ -101,13 +107,71 @@ def is_set_aside(attributes: str) -> bool:
     return bool(ROLE.search(attributes) or "hidden" in attributes.lower() and HIDDEN.search(VALUE.sub(" ", attributes)))
 
 
+class NextPlace:
+    """The next place of a pattern; calls with rising starts read the text only once."""
+
+    def __init__(self, pattern: re.Pattern, source: str) -> None:
+        self.pattern, self.source, self.start, self.place = pattern, source, 0, -1
+
+    def __call__(self, start: int) -> int:
+        """Where the pattern occurs first from ``start`` on, or the text's length."""
+        if not self.start <= start <= self.place:
+            found = self.pattern.search(self.source, start)
+            self.start, self.place = start, found.start() if found else len(self.source)
+        return self.place
+
+
+def tokens_of(source: str) -> Callable[[int], tuple[int, int, str, str, str]]:
+    """A function that finds the next tag, comment or declaration from a place on.
+
+    It returns start, end, opening characters (``<``, ``</`` or those of a
+    comment or declaration), tag and attributes; past the last one, the start
+    is the text's length. A tag without an end is text. Time grows with the
+    length of the text, also if quotes or tags are never closed.
+    """
+    name_end, first_stop = NextPlace(NAME_END, source), NextPlace(QUOTE_OR_END, source)
+    closing = NextPlace(re.compile(">"), source)
+    # Quotes from which no end of a tag can be reached.
+    dead: set[int] = set()
+
+    def end_of_tag(start: int) -> int:
+        passed, place = [], first_stop(start)
+        while place < len(source) and place not in dead:
+            if source[place] == ">":
+                return place
+            passed.append(place)
+            place = source.find(source[place], place + 1)
+            found = QUOTE_OR_END.search(source, place + 1) if place >= 0 else None
+            place = found.start() if found else len(source)
+        dead.update(passed)
+        return -1
+
+    def following(at: int) -> tuple[int, int, str, str, str]:
+        while found := TOKEN.search(source, at):
+            start, at, kind = found.start(), found.end(), found[0]
+            if kind == "<!--":
+                return start, at, kind, "", ""
+            if kind in ("<!", "<?"):
+                if closing(at) < len(source):
+                    return start, closing(at) + 1, kind, "", ""
+                continue
+            end = end_of_tag(name_end(at))
+            if end >= 0:
+                return start, end + 1, kind, source[at : name_end(at)].lower(), source[name_end(at) : end]
+        return len(source), len(source), "", "", ""
+
+    return following
+
+
 def read_page(source: str) -> Page:
     """Parse a page as browsers would roughly do: broken nesting never loses text."""
     page, marks = Page(), Marks()
     # Open elements: tag, the container around their text, whether their text is left out, and the marked element around it.
     stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked, links, at = 0, 0, 0
+    following = tokens_of(source)
 
     def end_block() -> None:
         nonlocal linked
@@ -123,39 +187,35 @@ def read_page(source: str) -> Page:
         if any(tag in BLOCKS for tag, *_ in stack[depth:]):
             end_block()
         links -= sum(tag == "a" for tag, *_ in stack[depth:])
+        opened.subtract(tag for tag, *_ in stack[depth:])
         del stack[depth:]
 
     while at < len(source):
-        token = TOKEN.search(source, at)
-        text = source[at : token.start() if token else len(source)]
+        start, end, kind, tag, attributes = following(at)
+        text = source[at:start]
         if text and not stack[-1][2]:
             parts.append(text)
             linked += len(text) if links else 0
-        if not token:
-            break
-        at = token.end()
-        if token[0] == "<!--":
-            end = source.find("-->", token.start() + 2)
+        at = end
+        if kind == "<!--":
+            end = source.find("-->", start + 2)
             at = end + 3 if end >= 0 else len(source)
+        if not tag:
             continue
-        if not token[2]:
-            continue
-        tag = token[2].lower()
-        if token[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth:
-                close(depth)
+        if kind == "</":
+            if opened[tag]:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
             continue
         if tag in RAW:
             end = re.compile(f"</{tag}[\\s/>]", re.IGNORECASE).search(source, at)
             at = source.find(">", end.start()) + 1 or len(source) if end else len(source)
             continue
         if tag in BLOCKS and not stack[-1][2]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == "p" or stack[k][0] in CONTAINERS), 0)
+            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == "p" or stack[k][0] in CONTAINERS), 0) if opened["p"] else 0
             if depth and stack[depth][0] == "p":
                 close(depth)
             end_block()
-        if tag in ENDS:
+        if tag in ENDS and any(opened[other] for other in ENDS[tag]):
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] in ENDS[tag] or stack[k][0] in ("ul", "ol", "dl", "table")), 0)
             if depth and stack[depth][0] in ENDS[tag]:
                 close(depth)
@@ -165,21 +225,23 @@ def read_page(source: str) -> Page:
             continue
         _, container, left_out, mark = stack[-1]
         if not left_out:
-            names = [] if tag == "body" and container == 0 or tag == "html" else [LETTERS.findall(name) for name in names_of(token[3])]
+            names = [] if tag == "body" and container == 0 or tag == "html" else [LETTERS.findall(name) for name in names_of(attributes)]
             words = [word for name in names for word in name]
             marked = tag not in ("html", "body") and not BOILERPLATE.isdisjoint(words)
-            left_out = tag in LEFT_OUT or tag not in ("html", "body") and bool(token[3]) and is_set_aside(token[3]) or marked and tag not in BLOCKS
+            left_out = tag in LEFT_OUT or tag not in ("html", "body") and bool(attributes) and is_set_aside(attributes) or marked and tag not in BLOCKS
             if marked and not left_out:
                 marks.elements.append((mark, any(name and BOILERPLATE.issuperset(name) for name in names)))
                 mark = len(marks.elements) - 1
             if tag in CONTAINERS and not left_out:
-                page.containers.append((container, f"{page.containers[container][1]}/{'.'.join([tag, *words])}"))
+                above = xxhash.xxh3_128_hexdigest((page.containers[container][1] or "").encode("utf-8", "replace"))
+                page.containers.append((container, f"{above}/{'.'.join([tag, *words])}"))
                 marks.containers.append(mark)
                 container = len(page.containers) - 1
         if left_out and not stack[-1][2]:
             end_block() if tag in BLOCKS or tag in LEFT_OUT else None
         links += tag == "a"
         stack.append((tag, container, left_out, mark))
+        opened[tag] += 1
     end_block()
     return without_marked(page, marks)
 
@@ -202,10 +264,12 @@ def best_container(page: Page) -> tuple[int, float]:
     score = scores[best]
     sizes = [[0, 0] for _ in page.containers]
     for container, text, linked in page.blocks:
-        while container >= 0:
-            sizes[container][0] += len(text)
-            sizes[container][1] += linked
-            container = page.containers[container][0]
+        sizes[container][0] += len(text)
+        sizes[container][1] += linked
+    # Containers come after those around them.
+    for k in range(len(sizes) - 1, 0, -1):
+        parent = page.containers[k][0]
+        sizes[parent] = [whole + part for whole, part in zip(sizes[parent], sizes[k], strict=True)]
     above = best
     while above > 0 and not ARTICLE.search(page.containers[best][1] or ""):
         above = page.containers[above][0]
