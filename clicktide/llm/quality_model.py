@@ -33,7 +33,7 @@ PAIR_BINS = 8
 PAIRS = 6
 ROUNDS = 150
 LEARNING_RATE = 0.15
-LEAST_WEIGHT = 2.0
+LEAST_WEIGHT = 0.2
 
 
 def features_of(text: str, hashes: WordHashes) -> list[float]:
@@ -41,7 +41,9 @@ def features_of(text: str, hashes: WordHashes) -> list[float]:
     codes = word_codes(text, hashes)
     if not len(codes):
         return [0.0] * len(FEATURES)
-    n, data = len(codes), np.frombuffer(text.encode("latin-1", "replace"), np.uint8)
+    n, points = len(codes), np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    # All characters beyond Latin-1 count as one of its letters.
+    data = np.minimum(points, 255).astype(np.uint8)
     counts = np.bincount(data, minlength=256)
     letters = max(1, len(data) - int(counts[[9, 10, 11, 12, 13, 32]].sum()))
     ordered = np.sort(codes)
@@ -66,7 +68,15 @@ class AdditiveModel:
     pair_tables: np.ndarray
 
     def bins(self, x: np.ndarray) -> np.ndarray:
-        return np.stack([np.searchsorted(e, x[:, j], "right") for j, e in enumerate(self.edges)], axis=1)
+        return np.stack([np.searchsorted(e, x[:, j], "left") for j, e in enumerate(self.edges)], axis=1)
+
+    def cells(self, bins: np.ndarray, i: int, j: int) -> np.ndarray:
+        """Cell of a pair table: both features in coarser bins.
+
+        The lowest bin stays alone, as it often stands for zero; the others in use share the rest.
+        """
+        first, second = (-(-bins[:, k] * (PAIR_BINS - 1) // max(1, len(self.edges[k]))) for k in (i, j))
+        return first * PAIR_BINS + second
 
     def score(self, x: np.ndarray) -> np.ndarray:
         b = self.bins(x)
@@ -74,13 +84,22 @@ class AdditiveModel:
         for j, table in enumerate(self.tables):
             total += table[b[:, j]]
         for (i, j), table in zip(self.pairs, self.pair_tables, strict=True):
-            total += table[pair_cell(b, i, j)]
+            total += table[self.cells(b, i, j)]
         return 1 / (1 + np.exp(-total))
 
 
-def pair_cell(bins: np.ndarray, i: int, j: int) -> np.ndarray:
-    """Cell of a pair table: both features in coarser bins."""
-    return bins[:, i] * PAIR_BINS // BINS * PAIR_BINS + bins[:, j] * PAIR_BINS // BINS
+def bin_edges(values: np.ndarray) -> np.ndarray:
+    """Upper ends of all bins but the last.
+
+    Half of them are quantiles of all values, half of the distinct ones, so a
+    feature that is zero in nearly all texts still tells its other values apart.
+    """
+    if not len(values):
+        return np.empty(0)
+    distinct = np.unique(values)
+    shares = np.arange(1, BINS) / BINS
+    ends = np.concatenate([np.quantile(values, shares[1::2], method="lower"), np.quantile(distinct, shares[::2], method="lower")])
+    return np.unique(ends[ends < distinct[-1]])
 
 
 def small_tree(gradient: np.ndarray, weight: np.ndarray, depth: int) -> np.ndarray:
@@ -113,7 +132,7 @@ def cell_tree(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
 def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
     """Learn the tables from features and 0/1 labels; without rows every score is 0.5."""
     width = x.shape[1]
-    edges = [np.unique(np.quantile(x[:, j], np.linspace(0, 1, BINS + 1)[1:-1])) if len(x) else np.empty(0) for j in range(width)]
+    edges = [bin_edges(x[:, j]) for j in range(width)]
     rate = np.clip(y.mean(), 0.01, 0.99) if len(y) else 0.5
     model = AdditiveModel(edges, float(np.log(rate / (1 - rate))), np.zeros((width, BINS)), [], np.zeros((0, PAIR_BINS**2)))
     if len(np.unique(y)) < 2:
@@ -133,14 +152,14 @@ def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
     strength = {}
     for i in range(width):
         for j in range(i + 1, width):
-            cells = pair_cell(bins, i, j)
+            cells = model.cells(bins, i, j)
             g, w = np.bincount(cells, y - p, PAIR_BINS**2), np.bincount(cells, p * (1 - p), PAIR_BINS**2)
             strength[i, j] = float((g**2 / (w + 1)).sum())
     model.pairs = sorted(strength, key=lambda k: -strength[k])[:PAIRS]
     model.pair_tables = np.zeros((len(model.pairs), PAIR_BINS**2))
     for _ in range(ROUNDS // 5):
         for k, (i, j) in enumerate(model.pairs):
-            model.pair_tables[k] += step(pair_cell(bins, i, j), PAIR_BINS**2, cell_tree)
+            model.pair_tables[k] += step(model.cells(bins, i, j), PAIR_BINS**2, cell_tree)
     return model
 
 
