@@ -26,7 +26,10 @@ from pyspark.sql import functions as F
 from clicktide.llm.common import map_rows, read_table, staged
 
 TABLES = 8
+# Probes per table for vectors of 64 components. Nearest vectors lie at wider angles
+# when vectors are wider, so the number grows somewhat faster than the width.
 PROBES = 16
+PROBES_GROWTH = 1.25
 BLOCK_VECTORS = 4096
 QUERY_BLOCK = 1024
 # Vectors that every query is compared with if lengths differ.
@@ -131,11 +134,17 @@ def best_of_longest(questions: DataFrame, classes: DataFrame, width: int, keep:
     return questions.select("id", "vector").mapInArrow(rank, "question long, class_id long, score double")
 
 
-def find_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+def probes_for(width: int) -> int:
+    """How many axes a query probes per table, so that recall does not depend on the vectors' width."""
+    return max(PROBES, round(PROBES * (width / 64) ** PROBES_GROWTH))
+
+
+def find_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, tables: int = TABLES, probes: int | None = None) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the nearest vectors found.
 
     Queries are the rows whose ``vec_id`` is divisible by ``query_every``; each
-    is compared with every other row that its probes reach. Ties go to the
+    is compared with every other row that its probes reach (by default as many
+    as the vectors' width needs). Ties go to the
     smaller ``vec_id``. Vectors that are null, empty, zero or hold null or
     non-finite values take no part; rows repeated in full count once.
     """
@@ -153,7 +162,7 @@ def find_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, tabl
     questions = staged(queries.groupBy("vector").agg(F.min("vec_id").alias("id")), "questions")
 
     index = bucket_blocks(classes.select("id", "vector"), width, tables, 1, BLOCK_VECTORS)
-    asked = bucket_blocks(questions, width, tables, probes, QUERY_BLOCK)
+    asked = bucket_blocks(questions, width, tables, probes or probes_for(width), QUERY_BLOCK)
     pairs = staged(asked.withColumnsRenamed({"ids": "questions", "vectors": "asked"}), "asked").join(staged(index, "index"), "bucket")
     found = best_in_blocks(pairs, width, keep)
     if lengths_differ:
