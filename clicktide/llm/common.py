@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktide.session import fresh_dir
 
@@ -71,8 +70,3 @@ def text_blocks(rows: Iterable[dict], column: str = "text", chars: int = TEXT_BL
             block, size = [], 0
     if block:
         yield block
-
-
-def spread(df: DataFrame, *columns: str) -> DataFrame:
-    """Only the named columns, dealt evenly over the cluster's cores when the input has few splits."""
-    return df.select(*[F.col(f"`{c}`") for c in columns])

@@ -130,7 +130,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
         groups = -(-left // group_pieces)
         last = groups == 1 or (before is not None and left >= before)
         schema = pieces.schema.simpleString()[7:-1] + ",sequence_id:bigint,offset:bigint,opened:boolean"
-        key = F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups))
+        # By place in the stored table, as many pieces may share one id or have none.
+        key = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(turn)), F.lit(groups))
         packed = staged(rest.withColumn("pack_group", key).groupBy("pack_group").applyInArrow(group_packer(capacity, turn, last), schema), "packed")
         done.append(packed.filter(~F.col("opened")).drop("opened"))
         rest = packed.filter("opened").select(*columns)

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm.common import map_rows, read_table
+from clicktide.llm.common import map_rows, read_table, staged
 from clicktide.llm.tagger import Tagger, character_codes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -177,7 +177,10 @@ def training_windows(examples: list[tuple[str, list]]) -> tuple[np.ndarray, np.n
 
 
 def train_tagger(docs: DataFrame, windows: int = TRAINING_WINDOWS) -> Tagger | None:
-    """A tagger from at most ``windows`` example windows; None if the documents hold no base span."""
+    """A tagger from at most ``windows`` example windows; None if the documents hold no base span.
+
+    Up to two thirds of them hold personal data, however rare it is in the documents.
+    """
 
     def make(rows: Iterable[dict]) -> Iterator[dict]:
         for row in rows:
@@ -186,12 +189,15 @@ def train_tagger(docs: DataFrame, windows: int = TRAINING_WINDOWS) -> Tagger | N
             if not signal:
                 continue
             spans = base_spans(text)
-            middle = spans[row["doc_id"] % len(spans)][0] if spans else signal.start()
+            middle = spans[(row["doc_id"] or 0) % len(spans)][0] if spans else signal.start()
             window = text[max(0, middle - WINDOW // 2) : middle + WINDOW]
-            yield {"doc_id": row["doc_id"], "window": window}
+            yield {"doc_id": row["doc_id"], "window": window, "marked": bool(spans)}
 
-    found = map_rows(docs.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, window string")
-    examples = [(r.window, base_spans(r.window)) for r in found.orderBy(F.xxhash64("doc_id"), "window").limit(windows).collect()]
+    found = staged(map_rows(docs.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, window string, marked boolean"), "windows")
+    order = (F.xxhash64("doc_id"), "window")
+    marked = found.filter("marked").orderBy(*order).limit(windows * 2 // 3).collect()
+    others = found.filter("not marked").orderBy(*order).limit(windows // 3).collect()
+    examples = [(r.window, base_spans(r.window)) for r in marked + others]
     if not any(spans for _, spans in examples):
         return None
     tagger = Tagger(len(KINDS) + 1)

@@ -23,6 +23,8 @@ from clicktide.llm.files import new_file, open_storage
 from clicktide.session import fresh_dir
 
 RANGE_BYTES = 8 << 20
+# Ranges that one task reads, if there are enough for all cores.
+TASK_RANGES = 32
 CHUNK_BYTES = 1 << 18
 SIGNATURE = b"\x1f\x8b\x08"
 HEADER_END = b"\r\n\r\n"
@@ -36,14 +38,15 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """A compressed response record, or a revisit record that names an equal response."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
+    name = uuid.uuid4().urn if page_id is None else f"{PAGE_URN}{page_id}"
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <{PAGE_URN}{page_id}>",
+        f"WARC-Record-ID: <{name}>",
         "WARC-Date: 1970-01-01T00:00:00Z",
         f"WARC-Target-URI: {quote(url or 'about:blank', safe=':/?#[]@!$&()*+,;=%~')}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
@@ -76,7 +79,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     largest ``page_id`` becomes the response and the others revisit it. A null
-    ``html`` is an empty payload. The list names only archives of tasks that
+    ``html`` is an empty payload; a page without an id is always a response. The list names only archives of tasks that
     were completed, so files of lost attempts are never read.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
@@ -141,8 +144,9 @@ def parse_record(data: bytes) -> dict:
     own = fields["WARC-Type"] == "response"
     length = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length"))
     refers = fields.get("WARC-Refers-To")
+    name = fields["WARC-Record-ID"].strip("<>")
     return {
-        "page_id": int(fields["WARC-Record-ID"].strip("<>").removeprefix(PAGE_URN)),
+        "page_id": int(name.removeprefix(PAGE_URN)) if name.startswith(PAGE_URN) else None,
         "record_type": fields["WARC-Type"],
         "target": fields["WARC-Target-URI"],
         "payload_bytes": len(payload) if own else length,
@@ -168,7 +172,8 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES, with_payl
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long"))).alias("start")
     ranges = archives.filter("size > 0").select("path", "size", starts)
     schema = "page_id long, record_type string, target string, payload_bytes long, payload_digest string, refers_to long"
-    spread = ranges.repartition(archives.sparkSession.sparkContext.defaultParallelism * 2, "path", "start")
+    tasks = max(archives.sparkSession.sparkContext.defaultParallelism * 2, ranges.count() // TASK_RANGES)
+    spread = ranges.repartition(tasks, "path", "start")
     return map_rows(spread, make, schema + ", payload binary" * with_payload, 64 if with_payload else 4096)
 
 

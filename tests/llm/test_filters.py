@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from clicktide.llm import components, near_duplicates, personal_data, quality_model, quality_rules
@@ -65,6 +66,20 @@ def test_components_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [512, 5])
+def test_pages_with_a_common_template_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block)
+    chance = random.Random(3)
+    template, texts = sentence(chance).split(), []
+    for i in range(120):
+        words = list(template)
+        for _ in range(chance.choice([0, 1, 6, 12, 20])):
+            words[chance.randrange(60)] = sentence(chance, 1)
+        texts.append(" ".join(words))
+    rows = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame(spark, texts), 80, 2).collect()}
+    assert [rows[i] for i in range(120)] == brute_components(texts, 80, 2)
+
+
 def test_rules_count_exactly_and_use_group_fences(spark):
     chance = random.Random(5)
     clean = [sentence(chance) for _ in range(60)]
@@ -118,6 +133,56 @@ def test_classifier_separates_held_out_rows(spark):
     assert {r.score for r in unlabelled} == {0.5}
 
 
+def test_classifier_learns_rare_features_and_pairs():
+    values = np.random.default_rng(0)
+    x = np.zeros((4000, 4))
+    x[:, 0] = values.random(4000)
+    bad = values.random(4000) < 0.02
+    x[bad, 1] = values.random(bad.sum())
+    scores = quality_model.fit(x, (~bad).astype(float)).score(x)
+    assert scores[bad].max() < 0.3 < 0.9 < scores[~bad].min()
+    marks = values.random((4000, 2)) < 0.2
+    x[:, 2:] = marks * (values.random((4000, 2)) + 0.1)
+    same = marks[:, 0] == marks[:, 1]
+    scores = quality_model.fit(x, same.astype(float)).score(x)
+    assert np.mean((scores > 0.5) == same) > 0.99
+
+
+def test_letters_of_all_scripts_are_described():
+    found = dict(zip(quality_model.FEATURES, quality_model.features_of("これは 日本語 a", quality_model.WordHashes()), strict=True))
+    assert found["non_ascii"] == 6 / 7 and found["symbols"] == 0 and found["word_length"] == 7 / 3
+
+
+def test_empty_tables_and_null_ids(spark):
+    docs, labels = frame(spark, ["one"]), spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    empty = docs.limit(0)
+    assert quality_model.score_quality(empty, labels).count() == quality_rules.judge_quality(empty).count() == 0
+    assert personal_data.find_personal_data(empty, None).count() == 0
+    nameless = docs.selectExpr("cast(null as long) as doc_id", f"'{PRIVATE}' as text")
+    assert personal_data.train_tagger(nameless) is not None
+    assert [r.n_email for r in personal_data.find_personal_data(nameless, None).collect()] == [1]
+
+
+def test_pipeline_stages_judge_rows_without_or_with_repeated_ids(spark, scratch):
+    chance = random.Random(15)
+    good = [sentence(chance, 80) for _ in range(60)]
+    rows = [(i, text, "en", "s", "x", 80) for i, text in enumerate(good)]
+    rows += [(None, sentence(chance, 80), "en", "s", "alone", 80), (3, "too short", "en", "s", "x", 2), (None, "too short", "en", "s", "x", 2)]
+    rows += [rows[5]] * 3 + [(70, good[6] + " more", "en", "s", "x", 81), (None, good[7], None, None, None, None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = staged(stage(spark, docs, scratch), name.replace(" ", "-"))
+        assert docs.columns == ["doc_id", "text", "lang", "source", "label", "n_words"]
+    kept = docs.collect()
+    assert sorted(r.doc_id for r in kept if r.doc_id is not None) == list(range(60))
+    assert {r.text for r in kept if r.doc_id is not None} == set(good)
+    assert [r.label for r in kept if r.doc_id is None] == ["alone"]
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    assert len(packed) == 61 and all(r.length <= 4096 for r in packed)
+
+
 def test_pipeline_classifier_learns_from_documents_dropped_before(spark, scratch):
     chance = random.Random(9)
     docs = frame(spark, [sentence(chance) if i % 2 else " | ".join(sentence(chance).upper().split()) for i in range(300)])

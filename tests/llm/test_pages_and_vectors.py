@@ -1,5 +1,7 @@
 """Archives, page text and neighbour search on small rows made here."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -66,6 +68,38 @@ def test_heading_lead_and_short_sections_belong_to_the_article(inner, outer):
     assert html_text.main_text(page, None) == f"Flood\n\nA short lead.\n\n{LONG.strip()}"
 
 
+@pytest.mark.parametrize("part", ["<a b='x\"><i c=\"y>", "<a", "<a b=\">'<c ", "<!x", "<div class=x>text ", "<b>x<hr></i>", "<li>x<ul>"])
+def test_long_broken_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    html_text.main_text(part * (1_000_000 // len(part)), None)
+    assert time.process_time() - start < 20
+
+
+def test_tags_without_an_end_are_text():
+    assert html_text.main_text("<p>one <b two 'three", None) == "one <b two 'three"
+    assert html_text.main_text("<p title='a>b'>one</p>", None) == "one"
+
+
+def test_pages_without_an_id_and_empty_tables(spark):
+    pages = spark.createDataFrame([(None, "http://a.example/", "<p>one", "x", "y"), (None, None, "<p>one", "x", "y"), (3, None, "<p>one", "x", "y")], PAGES)
+    rows = warc.read_archives(warc.write_archives(pages, fresh_dir(spark, "warc"))).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to) for r in rows) == [(0, "response", None), (0, "response", None), (3, "response", None)]
+    assert [r.text for r in html_text.extract_text(pages).collect()] == ["one"] * 3
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+    assert neighbours.find_neighbours(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_recall_does_not_depend_on_the_width(spark):
+    values = np.random.default_rng(5).normal(size=(3000, 256))
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.find_neighbours(rows, query_every=60).collect()}
+    scores = values[::60] @ values.T
+    scores[np.arange(50), np.arange(0, 3000, 60)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([(60 * i, j) in found for i, near in enumerate(best.tolist()) for j in near]) >= 0.9
+
+
 def test_neighbours_have_high_recall_and_exact_scores(spark):
     random_values = np.random.default_rng(2)
     values = random_values.normal(size=(800, 16)) * random_values.uniform(0.5, 2, (800, 1))
