@@ -37,6 +37,8 @@ from clicktide.streaming.sinks import BatchTable
 
 IMPORT_RUN = 0
 WHOLE_LOG_DAYS = 36_500
+# Ending of the folder with a merge's new rows, beside the folder with its result.
+MEASURES = "-measures"
 STEPS = StructType(
     [StructField("run_id", LongType()), StructField("step", StringType()), StructField("rows", LongType()),
      StructField("path", StringType()), StructField("finished_at", TimestampType())]
@@ -179,25 +181,33 @@ class AnalyticsStore:
         whole = new.filter(start >= F.lit(cutoff))
         # At most one row per day of the retained log.
         days = [row["event_date"] for row in whole.select("event_date").distinct().collect()]
+        folder = f"{self.path}/runs/{run_id}/{name}-{uuid.uuid4().hex[:12]}"
         stored = self.table(name).filter(F.col(date).isin(days)).withColumn("change", F.lit(None).cast("string"))
-        fresh = self._fresh(name, whole, days) if days else stored
+        fresh = self._fresh(name, run_id, whole, days, f"{folder}{MEASURES}") if days else stored
         known = stored.select(*keys).distinct().withColumn("known", F.lit(True))
         marked = fresh.drop("change").join(known, keys, "left").withColumn("change", F.when(F.col("known"), "updated").otherwise("inserted"))
-        folder = f"{self.path}/runs/{run_id}/{name}-{uuid.uuid4().hex[:12]}"
         recovery.upsert(stored, marked, keys, keep).write.parquet(folder)
         return folder
 
-    def _fresh(self, name: str, touched: DataFrame, days: list[dt.date]) -> DataFrame:
-        """Rows of the touched hours or owner-days, from all their events in the log."""
+    def _fresh(self, name: str, run_id: int, touched: DataFrame, days: list[dt.date], path: str) -> DataFrame:
+        """Rows of the touched hours or owner-days, from all their events in the log.
+
+        A merge reads them several times, so they are computed once and written to
+        ``path``. Snapshots take the owner-days that the daily table's merge wrote.
+        """
+        if name == "snapshots":
+            per_day = self.spark.read.parquet(f"{self.done[run_id]['merge daily']['path']}{MEASURES}")
+            return rollups.as_snapshot_rows(per_day)
+        # Whole days are aggregated before the rest is dropped: joining the groups needs no shuffle of raw events.
         log = on_days(self.log(), days)
         if name == "hourly":
-            hour = F.date_trunc("hour", "event_time").alias("hour")
-            groups = touched.select("link_id", hour).distinct()
-            log = log.withColumn("hour", hour).join(groups, ["link_id", "hour"], "left_semi")
-            return rollups.hourly_link_rollup(log).withColumn("hour_date", F.to_date("hour"))
-        groups = touched.select("user_id", "event_date").distinct()
-        per_day = rollups.owner_day_aggregates(log.join(groups, ["user_id", "event_date"], "left_semi"))
-        return rollups.as_daily_rows(per_day) if name == "daily" else rollups.as_snapshot_rows(per_day)
+            groups = touched.select("link_id", F.date_trunc("hour", "event_time").alias("hour")).distinct()
+            rows = rollups.hourly_link_rollup(log).join(groups, ["link_id", "hour"], "left_semi")
+            rows.withColumn("hour_date", F.to_date("hour")).write.parquet(path)
+            return self.spark.read.parquet(path)
+        groups = touched.select("user_id", F.col("event_date").alias("date")).distinct()
+        rollups.owner_day_aggregates(log).join(groups, ["user_id", "date"], "left_semi").write.parquet(path)
+        return rollups.as_daily_rows(self.spark.read.parquet(path))
 
     def _read_merged(self, name: str, folder: str) -> DataFrame:
         return self.spark.read.schema(StructType([*ROLLUPS[name][0].fields, StructField("change", StringType())])).parquet(folder)

@@ -111,13 +111,16 @@ class KeyIndex:
         self._replace(keys.select(KEY).withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def _replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong to."""
+        """Replace the partitions that ``rows`` belong to.
+
+        Rows are dealt by key as the buckets are, so each bucket is one file however many tasks made the rows.
+        """
         # insertInto follows the session setting, not a write option; set it for this write only.
         conf = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(conf)
         self.spark.conf.set(conf, "dynamic")
         try:
-            rows.write.insertInto(self.table, overwrite=True)
+            rows.repartition(self.buckets, KEY).write.insertInto(self.table, overwrite=True)
         finally:
             self.spark.conf.set(conf, previous)
 

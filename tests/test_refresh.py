@@ -6,6 +6,7 @@ import pytest
 
 from clicktide.plans import batch_jobs, refresh
 from clicktide.schemas import CLICK_LOG, LINK_CATALOG, OWNER_DAILY_STATS, TRACK_REQUESTS
+from clicktide.sources.key_index import KeyIndex
 
 AS_OF = "2026-06-06 12:00:00"
 CUTOFF = dt.datetime(2026, 3, 8, 12)
@@ -85,6 +86,22 @@ def test_run_equals_a_run_stopped_after_every_piece_of_work(spark, tables, scrat
     assert content(later)[:-1] == before
 
 
+def test_owner_days_are_computed_once_for_both_tables(spark, tables, scratch, monkeypatch):
+    compute, calls = refresh.rollups.owner_day_aggregates, []
+    monkeypatch.setattr(refresh.rollups, "owner_day_aggregates", lambda log: calls.append(log) or compute(log))
+    store, _ = run(spark, scratch, tables)
+    assert len(calls) == 1
+    rows = {(r.user_id, str(r.snapshot_date)): (r.total_clicks, r.source_event_max_id) for r in store.table("snapshots").collect()}
+    assert rows == {(10, "2026-06-01"): (2, 101), (10, "2026-06-02"): (1, 103), (20, "2026-06-01"): (2, 102)}
+
+
+def test_each_bucket_of_keys_is_one_file(spark, scratch):
+    index = KeyIndex(spark, f"{scratch}/keys", 4)
+    index.load_log(spark.range(0, 1000, 1, 10).selectExpr("concat('key-', id) AS idempotency_key"))
+    assert len(spark.table(index.table).inputFiles()) == 4
+    assert index.keys_except(0).distinct().count() == 1000
+
+
 def test_second_sweep_keeps_the_keys_of_events_accepted_since(spark, tables, scratch):
     log, _, links, requests = tables
     links.write.parquet(f"{scratch}/link_catalog.parquet")
