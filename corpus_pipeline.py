@@ -9,6 +9,7 @@ with the id of another are judged by themselves.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,17 @@ ROW = "pipeline_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a row number, stored so that every later reading sees the same numbers."""
+    """The documents with a row number that is the same in every later reading.
+
+    Rows read from files are numbered by their place there, so their texts need no
+    second copy. Documents without a place of their own are stored with a number.
+    """
+    try:
+        placed = docs.withColumn(ROW, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        placed = None
+    if placed is not None and placed.groupBy(ROW).count().filter("count > 1").isEmpty():
+        return placed
     return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 

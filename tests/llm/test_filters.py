@@ -183,6 +183,18 @@ def test_pipeline_stages_judge_rows_without_or_with_repeated_ids(spark, scratch)
     assert len(packed) == 61 and all(r.length <= 4096 for r in packed)
 
 
+def test_pipeline_numbers_stored_documents_without_a_second_copy(spark, scratch, monkeypatch):
+    copies = []
+    monkeypatch.setattr(corpus_pipeline, "staged", lambda rows, label: copies.append(label) or staged(rows, label))
+    frame(spark, ["one", "two", "two", None]).repartition(2).write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    first, again = ({r[corpus_pipeline.ROW] for r in corpus_pipeline._numbered(docs).collect()} for _ in range(2))
+    assert len(first) == 4 and first == again and copies == []
+    # Rows repeated after reading share a place in the files, but not a number.
+    twice = corpus_pipeline._numbered(docs.selectExpr("*", "explode(array(1, 2)) AS copy"))
+    assert twice.select(corpus_pipeline.ROW).distinct().count() == 8 and copies == ["numbered"]
+
+
 def test_pipeline_classifier_learns_from_documents_dropped_before(spark, scratch):
     chance = random.Random(9)
     docs = frame(spark, [sentence(chance) if i % 2 else " | ".join(sentence(chance).upper().split()) for i in range(300)])
