@@ -9,6 +9,9 @@ encoding of a shorter prefix, whose state lies higher on the same path.
 
 A token may follow another if byte-pair merging would never have joined pieces
 across their border; exactly one token ending at a position passes this test.
+
+Jobs that need nothing but ids take them from ``TokenIds``, which leaves the merging
+of each distinct word to the tokenizers library.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ import gc
 import hashlib
 import json
 import os
+import re
 import unicodedata
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache
@@ -38,6 +43,10 @@ CACHED_WORDS = 1_000_000
 # Below this character (Latin letters with accents), case and classes are the same in every
 # Unicode version; words beyond it are normalised and split by the tokenizers library.
 COMMON_LETTERS = "\u0250"
+# Printable characters that are their own normal form and whose small letters are in this range too.
+COMMON_TEXT = re.compile("[!-~\xa1-\xac\xae-\u012f\u0131-\u017f]+")
+# What they have of two classes that the standard library's patterns lack, after lower-casing.
+COMMON_CLASSES = {r"\p{L}": "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f", r"\p{N}": "0-9\xb2\xb3\xb9\xbc-\xbe"}
 
 
 def default_vocabulary() -> str:
@@ -64,13 +73,13 @@ def no_cycle_search() -> Iterator[None]:
             gc.enable()
 
 
-class WordEncoder:
-    """Encoder and decoder for one vocabulary file of the lower-casing word kind.
+def split_chunks(text: str) -> list[str]:
+    """The parts of a text between white space, as Unicode defines it."""
+    return SPACE.split(text) if any(s in text for s in SEPARATORS) else text.split()
 
-    ``encode`` returns ids as bytes (little-endian unsigned 32-bit), ``decode``
-    turns such bytes into the token strings joined by single spaces, which is
-    what a vocabulary file without a decoder section asks for.
-    """
+
+class WordSplitter:
+    """Splits text into words as one vocabulary file of the lower-casing word kind asks for."""
 
     def __init__(self, path: str):
         self.reader = Tokenizer.from_file(path)
@@ -79,16 +88,90 @@ class WordEncoder:
         model = spec["model"]
         if model["type"] != "BPE" or model["end_of_word_suffix"] != WORD_END or spec["decoder"]:
             raise ValueError(f"{path} is not a word-level BPE vocabulary")
-        vocab = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.piece_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.piece_pattern = regex.compile(pattern)
+        for name, characters in COMMON_CLASSES.items():
+            pattern = pattern.replace(name, characters)
+        self.common_pieces = re.compile(pattern).findall
+        self.bytes_of = {token: token.to_bytes(4, "little") for token in [*model["vocab"].values(), *self.special.values()]}
+        self.byte_table = "".join(byte_characters())
+        self._prepare(model)
+
+    def _prepare(self, model: dict) -> None:
+        """For subclasses that need the vocabulary and its merges."""
+
+    def split(self, chunk: str) -> list[str | int]:
+        """The words (in byte characters) and special ids of text without white space."""
+        if chunk.isascii() and chunk.isalpha():
+            return [chunk.lower()]
+        if COMMON_TEXT.fullmatch(chunk) and "<|" not in chunk:
+            words = self.common_pieces(chunk.lower())
+            return words if chunk.isascii() else self._in_bytes(words)
+        found: list[str | int] = []
+        for part in self.special_pattern.split(chunk):
+            if part in self.special:
+                found.append(self.special[part])
+            elif part and max(part) >= COMMON_LETTERS:
+                found.extend(w for w, _ in self.reader.pre_tokenizer.pre_tokenize_str(self.reader.normalizer.normalize_str(part)))
+            else:
+                found.extend(self._in_bytes(self.piece_pattern.findall(unicodedata.normalize("NFC", part).lower())))
+        return found
+
+    def _in_bytes(self, words: list[str]) -> list[str]:
+        """Words with the printable character of each of their bytes."""
+        return [charmap_decode(word.encode(), "strict", self.byte_table)[0] for word in words]
+
+
+class WordIds(dict):
+    """Ids of words (in byte characters) and of special ids, as bytes; the tokenizers library
+    merges a word when it is first asked for."""
+
+    def __init__(self, splitter: WordSplitter):
+        super().__init__()
+        self.merge, self.bytes_of = splitter.reader.model.tokenize, splitter.bytes_of
+
+    def __missing__(self, word: str | int) -> bytes:
+        bytes_of = self.bytes_of
+        ids = self[word] = bytes_of[word] if isinstance(word, int) else b"".join([bytes_of[token.id] for token in self.merge(word)])
+        return ids
+
+
+class TokenIds(dict):
+    """Ids of text without white space, as bytes, each put together when it is first asked for."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        splitter = WordSplitter(path)
+        self.split, self.words = splitter.split, WordIds(splitter)
+
+    def __missing__(self, chunk: str) -> bytes:
+        words = self.words
+        ids = self[chunk] = b"".join([words[word] for word in self.split(chunk)])
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as bytes (little-endian unsigned 32-bit)."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+            self.words.clear()
+        return b"".join(map(self.__getitem__, split_chunks(text)))
+
+
+class WordEncoder(WordSplitter):
+    """Encoder and decoder for one vocabulary file of the lower-casing word kind.
+
+    ``encode_batch`` returns ids as bytes (little-endian unsigned 32-bit), ``decode``
+    turns such bytes into the token strings joined by single spaces, which is
+    what a vocabulary file without a decoder section asks for.
+    """
+
+    def _prepare(self, model: dict) -> None:
+        vocab = model["vocab"]
         self.pieces = [""] * (max([*vocab.values(), *self.special.values()]) + 1)
         for text, token in [*vocab.items(), *self.special.items()]:
             self.pieces[token] = text
-        self.bytes_of = {token: token.to_bytes(4, "little") for token in range(len(self.pieces))}
-        self.byte_table = byte_characters()
-        self.latin = {code: "".join(self.byte_table[b] for b in chr(code).encode()) for code in range(128, ord(COMMON_LETTERS))}
 
         self.rank: dict[tuple[int, int], int] = {}
         born: dict[int, tuple[int, int, int]] = {}
@@ -213,35 +296,9 @@ class WordEncoder:
             good = self.follows[pair] = self._apart(left, right)
         return good
 
-    def _split(self, chunk: str) -> list[str | int]:
-        """The words (in byte characters) and special ids of text without white space."""
-        plain = chunk.isascii()
-        if plain and chunk.isalpha():
-            return [chunk.lower()]
-        lowered = (chunk if plain else unicodedata.normalize("NFC", chunk)).lower()
-        if chunk.isprintable() and "<|" not in chunk and (plain or max(lowered) < COMMON_LETTERS):
-            if lowered.isalpha():
-                words = [lowered]
-            elif lowered[:-1].isalpha() and not lowered[-1].isalnum():
-                words = [lowered[:-1], lowered[-1]]
-            else:
-                words = self.piece_pattern.findall(lowered)
-            return words if plain else [w if w.isascii() else w.translate(self.latin) for w in words]
-        found: list[str | int] = []
-        for part in self.special_pattern.split(chunk):
-            if part in self.special:
-                found.append(self.special[part])
-                continue
-            if part and max(part) >= COMMON_LETTERS:
-                found.extend(w for w, _ in self.reader.pre_tokenizer.pre_tokenize_str(self.reader.normalizer.normalize_str(part)))
-                continue
-            for piece in self.piece_pattern.findall(unicodedata.normalize("NFC", part).lower()):
-                found.append(piece if piece.isascii() and piece.isprintable() else "".join([self.byte_table[b] for b in piece.encode()]))
-        return found
-
     def encode_batch(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text; new words of all texts are encoded together."""
-        parts = [SPACE.split(t) if any(s in t for s in SEPARATORS) else t.split() for t in texts]
+        parts = list(map(split_chunks, texts))
         if len(self.cache) > CACHED_WORDS:
             self.cache, self.words = {}, {}
         with no_cycle_search():
@@ -252,7 +309,7 @@ class WordEncoder:
 
     def _learn(self, chunks: set[str]) -> None:
         """Put the ids of new pieces of text without white space into the cache."""
-        new = {chunk: self._split(chunk) for chunk in chunks}
+        new = {chunk: self.split(chunk) for chunk in chunks}
         self.words.update({token: self.bytes_of[token] for token in self.special.values()})
         self.words.update(self.encode_words(set().union(*new.values()) - self.words.keys()))
         ids = self.words.__getitem__
@@ -269,6 +326,12 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+@lru_cache(maxsize=2)
+def token_ids(path: str) -> TokenIds:
+    """The ids of a vocabulary file, loaded once per Python process."""
+    return TokenIds(path)
+
+
 def encoded_rows(rows: Iterable[dict], path: str, column: str = "text") -> Iterator[tuple[dict, bytes]]:
     """Each row with the ids of its text; a null text counts as empty."""
     bpe = encoder(path)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm.bpe import default_vocabulary, encoded_rows
+from clicktide.llm.bpe import default_vocabulary, token_ids
 from clicktide.llm.common import map_rows, read_table, staged
 
 SEQUENCE_TOKENS = 4096
@@ -76,9 +76,9 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOK
     cut at multiples of ``capacity``. A null text counts as empty."""
 
     def make(rows: Iterable[dict]) -> Iterator[dict]:
-        end = END_OF_DOCUMENT.to_bytes(4, "little")
-        for row, ids in encoded_rows(rows, vocabulary):
-            ids += end
+        encode, end = token_ids(vocabulary).encode, END_OF_DOCUMENT.to_bytes(4, "little")
+        for row in rows:
+            ids = encode(row["text"] or "") + end
             for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[start : start + 4 * capacity]
                 yield {"doc_id": row["doc_id"], "piece": piece, "start": start // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}

@@ -33,6 +33,17 @@ def test_ids_and_decoded_text_equal_the_library():
         assert mine.decode(ids) == reader.decode(want, skip_special_tokens=False)
 
 
+def test_ids_without_decoder_equal_the_library_and_merge_each_word_once():
+    reader, ids = Tokenizer.from_file(VOCABULARY), bpe.TokenIds(VOCABULARY)
+    merge, merged = ids.words.merge, []
+    ids.words.merge = lambda word: merged.append(word) or merge(word)
+    texts = [*odd_texts(), "Ⱥb ĸ9½ x²'S <|x", "word, Word WORD! <|endoftext|>word"]
+    for text in texts * 2:
+        want = reader.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.encode(text), "<u4").tolist() == want, text[:40]
+    assert len(merged) == len(set(merged)) and merged.count("word") == 1
+
+
 def test_null_repeated_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, None, "x", 1), (2, "two words", "x", 1), (2, "two words", "x", 1)], DOCS)
     rows = sorted(bpe.round_trip_digests(docs, VOCABULARY).collect())
