@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.bpe import default_vocabulary, encoded_rows
+from clicktide.llm.bpe import default_vocabulary, token_ids
 from clicktide.llm.common import map_rows, read_table, staged
 from clicktide.llm.files import new_file, open_storage
 from clicktide.session import fresh_dir
@@ -62,8 +62,9 @@ def cut_stream(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
     def make(rows: Iterable[dict]) -> Iterator[dict]:
         part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
         doc_ids: list[int] = []
-        for row, ids in encoded_rows(rows, vocabulary):
-            tokens = np.append(np.frombuffer(ids, "<u4"), END_OF_DOCUMENT).astype("<u2")
+        encode = token_ids(vocabulary).encode
+        for row in rows:
+            tokens = np.append(np.frombuffer(encode(row["text"] or ""), "<u4"), END_OF_DOCUMENT).astype("<u2")
             at = 0
             while at < len(tokens):
                 taken = tokens[at : at + length - size]

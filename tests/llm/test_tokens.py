@@ -126,3 +126,15 @@ def test_shards_read_back_from_any_slot(spark):
     assert [zlib.crc32(s.tobytes()) for s in read] == [r.tokens_crc32 for r in order]
     assert [s.tobytes() for s in training_order.read_slots(folder, 20, 30, 32, 16)] == [s.tobytes() for s in read[20:50]]
     assert {d for r in order for d in r.doc_ids} == {*range(200), 900}
+
+
+def test_shards_hold_the_ids_of_the_library(spark):
+    reader = Tokenizer.from_file(VOCABULARY)
+    texts = dict(enumerate(odd_texts()[:12]))
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, text in texts.items()], DOCS).coalesce(1)
+    folder = fresh_dir(spark, "order")
+    order = training_order.write_training_order(docs, VOCABULARY, folder, length=64, shard_sequences=8).collect()
+    read = np.concatenate(list(training_order.read_slots(folder, 0, len(order), 64, 8))).tolist()
+    want = [token for text in texts.values() for token in [*reader.encode(text, add_special_tokens=False).ids, 1]]
+    want += [1] * (-len(want) % 64)
+    assert sorted(read[i : i + 64] for i in range(0, len(read), 64)) == sorted(want[i : i + 64] for i in range(0, len(want), 64))
