@@ -8,14 +8,15 @@ the table cost time, not accuracy.
 Within a task, phrases are counted in a trie of word ids. Below its upper words
 hang containers, plain hash tables from the remaining words to a count; a
 container that grows too large bursts into one more level of the trie. When the
-trie is full, whole subtrees leave it as sorted runs. Spark then deals the runs to
-ranges of phrases, so each task merges the phrases of one range of prefixes, and a
-prefix with very many phrases is divided among several.
+trie is full, whole subtrees leave it as sorted runs. Spark then deals their phrases to
+tasks by a hash of the whole phrase, so a prefix with very many phrases is divided
+among all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -204,8 +205,11 @@ def in_table(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(docs: DataFrame, length: int, frequent: np.ndarray | None = None) -> DataFrame:
-    """``lang``, ``phrase`` and ``f`` (occurrences) of the phrases of ``length`` words; rows are stored."""
+def count_phrases(docs: DataFrame, length: int, frequent: np.ndarray | None = None, least: int = 1) -> DataFrame:
+    """``lang``, ``phrase`` and ``f`` (occurrences, at least ``least``) of the phrases of ``length`` words.
+
+    Rows are stored. Most phrases are rare, so leaving those out here saves writing them and every later reading.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, LanguageCounter] = {}
@@ -239,18 +243,22 @@ def count_phrases(docs: DataFrame, length: int, frequent: np.ndarray | None = No
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     runs = staged(texts.mapInArrow(count, "lang string, phrase binary, f long"), "phrase-runs")
-    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    merged = runs.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("f").alias("f")).filter(F.col("f") >= least)
     return staged(merged.withColumn("phrase", F.col("phrase").cast("string")), "phrases")
 
 
 def bit_table(phrases: DataFrame) -> np.ndarray:
-    """A table with the bit of every phrase set; its size does not depend on their number."""
+    """A table with the bit of every phrase set; its size does not depend on their number.
+
+    All phrases must have the same number of words.
+    """
 
     def make(rows: Iterable[dict]) -> Iterator[dict]:
-        for row in rows:
-            salt = xxhash.xxh3_64_intdigest(row["lang"].encode())
-            codes = [np.array([xxhash.xxh3_64_intdigest(word, salt)], np.uint64) for word in row["phrase"].encode().split(b" ")]
-            yield {"place": int(joined_codes(codes)[0]) & (BIT_TABLE - 1)}
+        for block in batched(rows, 4096):
+            salts = [xxhash.xxh3_64_intdigest(row["lang"].encode()) for row in block]
+            places = zip(*[row["phrase"].encode().split(b" ") for row in block], strict=True)
+            codes = [np.array(list(map(xxhash.xxh3_64_intdigest, words, salts)), np.uint64) for words in places]
+            yield from ({"place": place} for place in (joined_codes(codes) & np.uint64(BIT_TABLE - 1)).tolist())
 
     places = map_rows(phrases.select("lang", "phrase"), make, "place long", batch_rows=1 << 15)
     # Bit n of a bucket is bit n % 8 of its byte n / 8; numbering starts at 1.
@@ -308,7 +316,7 @@ def mine_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     phrases = {1: words.filter(F.col("f") >= least)}
     for length in range(2, longest + 1):
-        phrases[length] = count_phrases(docs, length, bit_table(phrases[length - 1])).filter(F.col("f") >= least)
+        phrases[length] = count_phrases(docs, length, bit_table(phrases[length - 1]), least)
     kept = scored(phrases, longest)
     for length in range(2, longest):
         found = scored(phrases, length).join(absorbed(phrases, length), ["lang", "phrase"], "left")

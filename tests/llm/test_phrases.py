@@ -70,6 +70,13 @@ def test_small_tries_burst_and_spill_without_loss(spark, monkeypatch):
     assert found == want and counter.trie.size == 0 and len(counter.ids) == 1
 
 
+def test_rare_phrases_are_not_stored(spark):
+    rows = [(i, "new york city" if i < 10 else "new york", "en", "x", 0, 0, 0) for i in range(15)]
+    stored = phrases.count_phrases(spark.createDataFrame(rows, DOCS), 2, least=11)
+    assert [tuple(r) for r in stored.collect()] == [("en", "new york", 15)]
+    assert spark.read.parquet(*stored.inputFiles()).count() == 1
+
+
 def test_products_beyond_64_bits(spark):
     counts = [("en", "a", 9 * 10**14), ("en", "b", 7 * 10**14), ("en", "a b", 6 * 10**14 + 1)]
     table = spark.createDataFrame(counts, "lang string, phrase string, f long")
