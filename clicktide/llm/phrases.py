@@ -8,9 +8,10 @@ the table cost time, not accuracy.
 Within a task, phrases are counted in a trie of word ids. Below its upper words
 hang containers, plain hash tables from the remaining words to a count; a
 container that grows too large bursts into one more level of the trie. When the
-trie is full, whole subtrees leave it as sorted runs. Spark then deals their phrases to
-tasks by a hash of the whole phrase, so a prefix with very many phrases is divided
-among all of them.
+trie is full, whole subtrees leave it as sorted runs. Phrases of a run that begin with
+the same word and occur equally often share one row, which takes about half the
+space of a row for each. Spark deals these rows to tasks by their first word; phrases
+that begin with a very common word are divided among several tasks.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ BURST_PHRASES = 4096
 BIT_TABLE = 1 << 27
 BLOCK_CHARS = 12_000_000
 BATCH_PHRASES = 1 << 15
+COMMON_SHARE = 1000
+SLOTS = 32
 
 BREAK = b"\xff"
 # A-Z become lower case, and the signs that end a piece become a byte that UTF-8 never holds.
@@ -193,10 +196,26 @@ class LanguageCounter:
             self.ids, self.codes = WordIds(), np.zeros(0, np.uint64)
 
 
-def as_batch(language: str, run: list[tuple[bytes, int]]) -> pa.RecordBatch:
-    phrases, counts = zip(*run, strict=True)
-    columns = [pa.array([language]).take(pa.array(np.zeros(len(run), np.int32))), pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f"])
+def packed(run: list[tuple[bytes, int]], length: int, spread: bool) -> list[tuple[bytes, int, int, bytes]]:
+    """``head``, ``slot``, ``f`` and ``tails`` of a run: phrases with the same three share a row, their other words a line each.
+
+    All phrases of a run of ``length`` 2 or more begin with the same word. If it is to be ``spread``, they are dealt to slots.
+    """
+    if length == 1:
+        return [(word, 0, count, b"") for word, count in run]
+    head = run[0][0].partition(b" ")[0]
+    start, tails = len(head) + 1, {}
+    for phrase, count in run:
+        tail = phrase[start:]
+        tails.setdefault((xxhash.xxh3_64_intdigest(tail) % SLOTS if spread else 0, count), []).append(tail)
+    return [(head, slot, count, b"\n".join(lines)) for (slot, count), lines in tails.items()]
+
+
+def as_batch(language: str, rows: list[tuple[bytes, int, int, bytes]]) -> pa.RecordBatch:
+    heads, slots, counts, tails = zip(*rows, strict=True)
+    languages = pa.array([language]).take(pa.array(np.zeros(len(rows), np.int32)))
+    columns = [languages, pa.array(heads, pa.binary()), pa.array(slots, pa.int32()), pa.array(counts, pa.int64()), pa.array(tails, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "head", "slot", "f", "tails"])
 
 
 def in_table(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -205,10 +224,13 @@ def in_table(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(docs: DataFrame, length: int, frequent: np.ndarray | None = None, least: int = 1) -> DataFrame:
+def count_phrases(
+    docs: DataFrame, length: int, frequent: np.ndarray | None = None, least: int = 1, common: frozenset[tuple[str, bytes]] = frozenset()
+) -> DataFrame:
     """``lang``, ``phrase`` and ``f`` (occurrences, at least ``least``) of the phrases of ``length`` words.
 
     Rows are stored. Most phrases are rare, so leaving those out here saves writing them and every later reading.
+    Phrases that begin with a ``common`` word (language and word) are divided among several tasks.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,12 +238,14 @@ def count_phrases(docs: DataFrame, length: int, frequent: np.ndarray | None = No
 
         def spilled(language: str, keep: int) -> Iterator[pa.RecordBatch]:
             """Runs as batches; short runs that follow each other share one."""
-            held: list[tuple[bytes, int]] = []
+            held: list[tuple[bytes, int, int, bytes]] = []
+            size = 0
             for run in counters[language].spill(keep):
-                held += run
-                if len(held) >= BATCH_PHRASES:
+                held += packed(run, length, (language, run[0][0].partition(b" ")[0]) in common)
+                size += len(run)
+                if size >= BATCH_PHRASES:
                     yield as_batch(language, held)
-                    held = []
+                    held, size = [], 0
             if held:
                 yield as_batch(language, held)
 
@@ -242,9 +266,21 @@ def count_phrases(docs: DataFrame, length: int, frequent: np.ndarray | None = No
             yield from spilled(language, 0)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    runs = staged(texts.mapInArrow(count, "lang string, phrase binary, f long"), "phrase-runs")
-    merged = runs.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("f").alias("f")).filter(F.col("f") >= least)
-    return staged(merged.withColumn("phrase", F.col("phrase").cast("string")), "phrases")
+    runs = staged(texts.mapInArrow(count, "lang string, head binary, slot int, f long, tails binary"), "phrase-runs")
+    dealt = runs.withColumns({name: F.col(name).cast("string") for name in ("head", "tails")}).repartition("lang", "head", "slot")
+    if length == 1:
+        merged, phrase = dealt.groupBy("lang", "head", "slot"), F.col("head")
+    else:
+        single = dealt.select("lang", "head", "slot", "f", F.explode(F.split("tails", "\n")).alias("tail"))
+        merged, phrase = single.groupBy("lang", "head", "slot", "tail"), F.concat_ws(" ", "head", "tail")
+    counted = merged.agg(F.sum("f").alias("f")).filter(F.col("f") >= least)
+    return staged(counted.select("lang", phrase.alias("phrase"), "f"), "phrases")
+
+
+def common_words(words: DataFrame) -> frozenset[tuple[str, bytes]]:
+    """Language and word of those that make up more than a ``COMMON_SHARE``-th of all words, so fewer than that many."""
+    total = words.agg(F.sum("f")).first()[0]
+    return frozenset((row["lang"], row["phrase"].encode()) for row in words.filter(F.col("f") * COMMON_SHARE > F.lit(total)).collect())
 
 
 def bit_table(phrases: DataFrame) -> np.ndarray:
@@ -315,8 +351,9 @@ def mine_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     words = count_phrases(docs, 1)
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     phrases = {1: words.filter(F.col("f") >= least)}
+    common = common_words(phrases[1])
     for length in range(2, longest + 1):
-        phrases[length] = count_phrases(docs, length, bit_table(phrases[length - 1]), least)
+        phrases[length] = count_phrases(docs, length, bit_table(phrases[length - 1]), least, common)
     kept = scored(phrases, longest)
     for length in range(2, longest):
         found = scored(phrases, length).join(absorbed(phrases, length), ["lang", "phrase"], "left")

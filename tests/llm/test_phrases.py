@@ -77,6 +77,28 @@ def test_rare_phrases_are_not_stored(spark):
     assert spark.read.parquet(*stored.inputFiles()).count() == 1
 
 
+def test_phrases_with_the_same_first_word_share_rows_until_they_are_merged(spark):
+    rows = [(i, ", ".join(f"the {k}, a {k} b" for k in range(500)), "en", "x", 0, 0, 0) for i in range(3)]
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1)
+    for length, tail in ((2, ""), (3, " b")):
+        found = phrases.count_phrases(docs, length, common=frozenset([("en", b"a")]))
+        want = {f"a {k}{tail}": 3 for k in range(500)}
+        if length == 2:
+            want |= {f"the {k}": 3 for k in range(500)} | {f"{k} b": 3 for k in range(500)}
+        assert {r.phrase: r.f for r in found.collect()} == want
+    run = [(b"the %d" % k, 1 + k % 2) for k in range(500)]
+    assert len(phrases.packed(run, 2, False)) == 2
+    spread = phrases.packed(run, 2, True)
+    assert len(spread) <= 2 * phrases.SLOTS and len({slot for _, slot, _, _ in spread}) == phrases.SLOTS
+    assert sorted((head + b" " + tail, f) for head, _, f, tails in spread for tail in tails.split(b"\n")) == sorted(run)
+
+
+def test_common_words_are_few(spark):
+    table = spark.createDataFrame([("en", "the", 5000), ("de", "é", 2000), *[("en", f"w{i}", 1) for i in range(2000)]], "lang string, phrase string, f long")
+    assert phrases.common_words(table) == {("en", b"the"), ("de", "é".encode())}
+    assert phrases.common_words(table.limit(0)) == frozenset()
+
+
 def test_products_beyond_64_bits(spark):
     counts = [("en", "a", 9 * 10**14), ("en", "b", 7 * 10**14), ("en", "a b", 6 * 10**14 + 1)]
     table = spark.createDataFrame(counts, "lang string, phrase string, f long")
