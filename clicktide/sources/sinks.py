stream_daily_stats: write each day of the stored tables as one file

Symptom: Most of the job's time went into writing and reading back small files; each task wrote its own file for every day.
Evidence: On 700,000 clicks over 92 days, 12 tasks spent 22 s writing the daily table and 20 s the snapshots, and reading the daily table took 276 tasks and 11 s.
Fix: Rows are rebalanced by date before they are written, so a day is one file; Spark still divides days that are large.
Effect: at 1 GB of input CPU 1208 -> 352 s, shuffle 0.33 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.65 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1613 -> 727 s, shuffle 2.12 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.91 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1197 -> 354 s, shuffle 0.33 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.65 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -32,6 +32,14 @@ def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...])
     )
 
 
+def gathered(df: DataFrame, column: str) -> DataFrame:
+    """Rows dealt by a partition column, so that a partition is written as one file and not as one per task.
+
+    Spark joins small partitions in one task and divides large ones among several.
+    """
+    return df.hint("rebalance", column)
+
+
 def empty_partition(spark: SparkSession, path: str, column: str, value: str, schema: StructType) -> None:
     """Leave partition ``column=value`` of the table at ``path`` without rows."""
     data_schema = StructType([f for f in schema.fields if f.name != column])

@@ -57,16 +57,17 @@ class RollupStream:
         events = on_days(self.read_log(), days)
         if self.keep_hourly:
             hourly = rollups.hourly_link_rollup(events).withColumn("hour_date", F.to_date("hour"))
-            sinks.replace_partitions(hourly, f"{self.out_dir}/hourly", ("hour_date",))
+            sinks.replace_partitions(sinks.gathered(hourly, "hour_date"), f"{self.out_dir}/hourly", ("hour_date",))
         if self.keep_daily:
             per_day = rollups.owner_day_aggregates(events).persist()
             try:
-                sinks.replace_partitions(rollups.as_daily_rows(per_day), f"{self.out_dir}/daily", ("date",))
+                daily = sinks.gathered(rollups.as_daily_rows(per_day), "date")
+                sinks.replace_partitions(daily, f"{self.out_dir}/daily", ("date",))
                 stored = self.snapshot_table().filter(F.col("snapshot_date").isin(days))
                 created = stored.select("user_id", "snapshot_date", F.col("created_at").alias("first_created"))
                 snapshots = rollups.as_snapshot_rows(per_day).join(created, ["user_id", "snapshot_date"], "left")
                 snapshots = snapshots.withColumn("created_at", F.coalesce("first_created", "created_at")).drop("first_created")
-                sinks.replace_partitions(snapshots, f"{self.out_dir}/snapshots", ("snapshot_date",))
+                sinks.replace_partitions(sinks.gathered(snapshots, "snapshot_date"), f"{self.out_dir}/snapshots", ("snapshot_date",))
             finally:
                 per_day.unpersist()
 

@@ -204,6 +204,23 @@ def test_late_clicks_count_with_their_visitors(spark, scratch):
     assert before == [spark_rows(t) for t in (job.hourly_table(), job.daily_table(), job.snapshot_table())]
 
 
+def test_each_stored_day_is_one_file(spark, scratch):
+    day = dt.datetime(2026, 5, 20, 9, 30)
+    rows = [_click(i, "abc"[i % 3], day + dt.timedelta(days=i % 5)) for i in range(400)]
+    users = F.when(F.col("id") % 7 > 0, F.col("id") % 40)
+    once = spark.createDataFrame(rows, CLICK_LOG).withColumn("user_id", users)
+    # Owners may be missing and events may come twice.
+    log = once.unionByName(once.filter("id < 50"))
+    job = RollupStream(spark, log, f"{scratch}/out")
+    for batch in range(2):
+        job.process(log, batch)
+        for table in (job.hourly_table(), job.daily_table(), job.snapshot_table()):
+            assert len(table.inputFiles()) == 5
+    _same(job.hourly_table(), rollup_ops.hourly_link_rollup(log), drop=("updated_at",))
+    _same(job.daily_table(), rollup_ops.daily_owner_rollup(log), drop=("updated_at",))
+    _same(job.snapshot_table(), rollup_ops.daily_snapshot_rollup(log), drop=("created_at",))
+
+
 def test_days_before_the_retained_log_stay_as_stored(spark, scratch):
     day = dt.datetime(2026, 5, 20, 9, 30)
     first = spark.createDataFrame([_click(1, "a", day), _click(2, "b", day)], CLICK_LOG)
