@@ -43,6 +43,10 @@ STEPS = StructType(
     [StructField("run_id", LongType()), StructField("step", StringType()), StructField("rows", LongType()),
      StructField("path", StringType()), StructField("finished_at", TimestampType())]
 )
+# Links and hours that got new events in a run, with the number of events.
+TOUCHED = StructType(
+    [StructField("user_id", LongType()), StructField("link_id", LongType()), StructField("hour", TimestampType()), StructField("events", LongType())]
+)
 # Stored tables with their schema, date column, keys, and columns that keep their first value.
 ROLLUPS = {
     "hourly": (HOURLY_STORED, "hour_date", HOURLY_KEYS, ()),
@@ -102,6 +106,7 @@ class AnalyticsStore:
         self.path = path.rstrip("/")
         self.links = links
         self.events = BatchTable(spark, f"{self.path}/events", EVENT_SCHEMA, ("event_date",), ("user_id", "id"))
+        self.touched = BatchTable(spark, f"{self.path}/touched", TOUCHED)
         self.audits = BatchTable(spark, f"{self.path}/worker_runs", WORKER_RUNS)
         self.done: dict[int, dict[str, dict]] = {}
 
@@ -155,7 +160,7 @@ class AnalyticsStore:
         self._step(run_id, "expire", lambda: sweep_retention(self.spark, self.path, as_of, days))
         self._step(run_id, "start", lambda: None)
         handled = self._step(run_id, "ingest", lambda: self._ingest(requests, run_id))
-        added = self._step(run_id, "count new", lambda: self.events.of(run_id).count())
+        added = self._step(run_id, "count new", lambda: self._count_new(run_id))
         cutoff = dt.datetime.fromisoformat(recovery.retention_cutoff(as_of, days) + "+00:00")
         seconds = (_utc(handled["finished_at"]) - _utc(self.done[run_id]["start"]["finished_at"])).total_seconds()
         result = {"expired": expired["rows"], "requests": handled["rows"], "new_events": added["rows"]}
@@ -173,14 +178,19 @@ class AnalyticsStore:
         self._ingestion().process(requests.observe(seen, F.count(F.lit(1)).alias("requests")), run_id)
         return seen.get["requests"]
 
+    def _count_new(self, run_id: int) -> int:
+        """Number of a run's new events, stored per link and hour so that merges need not read the events again."""
+        hour = F.date_trunc("hour", "event_time").alias("hour")
+        self.touched.write(self.events.of(run_id).groupBy("user_id", "link_id", hour).agg(F.count("*").alias("events")), run_id)
+        return self.touched.of(run_id).agg(F.sum("events")).first()[0] or 0
+
     def _merged(self, name: str, run_id: int, cutoff: dt.datetime) -> str:
         """Write the touched dates of a table with their new rows to a folder of the run; returns the folder."""
         schema, date, keys, keep = ROLLUPS[name]
-        new = self.events.of(run_id)
-        start = F.date_trunc("hour" if name == "hourly" else "day", "event_time")
-        whole = new.filter(start >= F.lit(cutoff))
+        start = F.date_trunc("hour" if name == "hourly" else "day", "hour")
+        whole = self.touched.of(run_id).filter(start >= F.lit(cutoff)).withColumn("date", F.to_date("hour"))
         # At most one row per day of the retained log.
-        days = [row["event_date"] for row in whole.select("event_date").distinct().collect()]
+        days = [row["date"] for row in whole.select("date").distinct().collect()]
         folder = f"{self.path}/runs/{run_id}/{name}-{uuid.uuid4().hex[:12]}"
         stored = self.table(name).filter(F.col(date).isin(days)).withColumn("change", F.lit(None).cast("string"))
         fresh = self._fresh(name, run_id, whole, days, f"{folder}{MEASURES}") if days else stored
@@ -201,11 +211,11 @@ class AnalyticsStore:
         # Whole days are aggregated before the rest is dropped: joining the groups needs no shuffle of raw events.
         log = on_days(self.log(), days)
         if name == "hourly":
-            groups = touched.select("link_id", F.date_trunc("hour", "event_time").alias("hour")).distinct()
+            groups = touched.select("link_id", "hour").distinct()
             rows = rollups.hourly_link_rollup(log).join(groups, ["link_id", "hour"], "left_semi")
             rows.withColumn("hour_date", F.to_date("hour")).write.parquet(path)
             return self.spark.read.parquet(path)
-        groups = touched.select("user_id", F.col("event_date").alias("date")).distinct()
+        groups = touched.select("user_id", "date").distinct()
         rollups.owner_day_aggregates(log).join(groups, ["user_id", "date"], "left_semi").write.parquet(path)
         return rollups.as_daily_rows(self.spark.read.parquet(path))
 

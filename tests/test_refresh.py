@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicktide.plans import batch_jobs, refresh
 from clicktide.schemas import CLICK_LOG, LINK_CATALOG, OWNER_DAILY_STATS, TRACK_REQUESTS
@@ -95,6 +96,21 @@ def test_owner_days_are_computed_once_for_both_tables(spark, tables, scratch, mo
     assert rows == {(10, "2026-06-01"): (2, 101), (10, "2026-06-02"): (1, 103), (20, "2026-06-01"): (2, 102)}
 
 
+def test_merges_do_not_read_the_new_events_again(spark, tables, scratch, monkeypatch):
+    log, daily, links, requests = tables
+    # The second link has no owner, so its events belong to no owner-day.
+    links = links.withColumn("user_id", F.when(F.col("id") != 2, F.col("user_id")))
+    store = refresh.AnalyticsStore(spark, scratch, lambda: links)
+    read, calls = store.events.of, []
+    monkeypatch.setattr(store.events, "of", lambda run_id: calls.append(run_id) or read(run_id))
+    store.import_tables(log, daily)
+    assert store.refresh(requests, 1, AS_OF)["new_events"] == 4 and calls == [1]
+    assert {(r.link_id, str(r.hour)): r.click_count for r in store.table("hourly").collect()} == {
+        (1, "2026-06-01 10:00:00"): 2, (2, "2026-06-01 10:00:00"): 1, (1, "2026-06-02 16:00:00"): 1, (1, "2026-03-08 13:00:00"): 1,
+    }
+    assert {(r.user_id, str(r.snapshot_date)) for r in store.table("snapshots").collect()} == {(10, "2026-06-01"), (10, "2026-06-02")}
+
+
 def test_each_bucket_of_keys_is_one_file(spark, scratch):
     index = KeyIndex(spark, f"{scratch}/keys", 4)
     index.load_log(spark.range(0, 1000, 1, 10).selectExpr("concat('key-', id) AS idempotency_key"))
